@@ -9,11 +9,18 @@ was stored, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.plans import exposure
+from seatledger import schemas
+from seatledger.plans import exposure, spending
+from seatledger.session import job_folder
+from seatledger.sources.csv_files import read_csv, write_csv, write_parquet
 from seatledger.sources.tables import read_table
 
+log = logging.getLogger("seatledger.jobs")
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
@@ -84,3 +91,104 @@ def people_at_several_tables(spark, tables_dir):
 def roster_reconciliation(spark, tables_dir):
     return exposure.roster_reconciliation(_t(spark, tables_dir, "attendees"),
                                           _t(spark, tables_dir, "seating"))
+
+
+# --- purchase analytics ------------------------------------------------------------
+
+def _small(spark, tables_dir):
+    return spending.small_purchases(_t(spark, tables_dir, "purchases"))
+
+
+def small_purchases(spark, tables_dir, out_dir: str | None = None):
+    """Store the small purchases as a CSV folder and return them as read back."""
+    out = out_dir or job_folder(spark, "small_purchases")
+    rows = write_csv(_small(spark, tables_dir), out)
+    log.info("small_purchases: %d rows written to %s", rows, out)
+    return read_csv(spark, out, schemas.PURCHASES)
+
+
+def small_purchases_csv_round_trip(spark, tables_dir, out_dir: str | None = None):
+    """Write the small purchases as CSV and read them back with the schema."""
+    return small_purchases(spark, tables_dir, out_dir)
+
+
+def basket_size_stats(spark, tables_dir):
+    return spending.basket_size_stats(_small(spark, tables_dir))
+
+
+def cohort_spend(spark, tables_dir, out_dir: str | None = None):
+    """Store the 18-21 cohort totals as a CSV folder and return them as read back."""
+    out = out_dir or job_folder(spark, "cohort_spend")
+    result = spending.cohort_spend(_small(spark, tables_dir), _t(spark, tables_dir, "customers"))
+    rows = write_csv(result, out)
+    log.info("cohort_spend: %d rows written to %s", rows, out)
+    return read_csv(spark, out, result.schema)
+
+
+def overspenders(spark, tables_dir):
+    return spending.overspenders(_small(spark, tables_dir), _t(spark, tables_dir, "customers"))
+
+
+def top_overspenders(spark, tables_dir):
+    return spending.top_overspenders(_small(spark, tables_dir),
+                                     _t(spark, tables_dir, "customers"))
+
+
+def overspenders_all_purchases(spark, tables_dir):
+    return spending.overspenders_all_purchases(_t(spark, tables_dir, "purchases"),
+                                               _t(spark, tables_dir, "customers"))
+
+
+def customer_spend_totals(spark, tables_dir):
+    return spending.customer_spend_totals(_t(spark, tables_dir, "purchases"))
+
+
+def monthly_customer_spend(spark, tables_dir):
+    return spending.monthly_customer_spend(_t(spark, tables_dir, "purchases"))
+
+
+def daily_purchase_totals(spark, tables_dir):
+    return spending.daily_purchase_totals(_t(spark, tables_dir, "purchases"))
+
+
+def approx_daily_distinct_customers(spark, tables_dir):
+    return spending.approx_daily_distinct_customers(_t(spark, tables_dir, "purchases"))
+
+
+def spend_by_age_band(spark, tables_dir):
+    return spending.spend_by_age_band(_t(spark, tables_dir, "purchases"),
+                                      _t(spark, tables_dir, "customers"))
+
+
+def top_customers_by_spend(spark, tables_dir):
+    return spending.top_customers_by_spend(_t(spark, tables_dir, "purchases"))
+
+
+def customer_purchase_share(spark, tables_dir):
+    return spending.customer_purchase_share(_t(spark, tables_dir, "purchases"))
+
+
+def basket_size_exact_median(spark, tables_dir):
+    return spending.basket_size_exact_median(_t(spark, tables_dir, "purchases"))
+
+
+def approx_spend_quartiles_by_age_band(spark, tables_dir):
+    return spending.approx_spend_quartiles_by_age_band(_t(spark, tables_dir, "purchases"),
+                                                       _t(spark, tables_dir, "customers"))
+
+
+def approx_customer_spend_quantiles(spark, tables_dir):
+    return spending.approx_customer_spend_quantiles(_t(spark, tables_dir, "purchases"))
+
+
+def distinct_purchases(spark, tables_dir, out_dir: str | None = None):
+    """Store the de-duplicated purchases as a Parquet table and return it as read back."""
+    out = out_dir or job_folder(spark, "distinct_purchases")
+    rows = write_parquet(spending.distinct_purchases(_t(spark, tables_dir, "purchases")), out)
+    log.info("distinct_purchases: %d rows written to %s", rows, out)
+    return spark.read.schema(schemas.PURCHASES).parquet(out)
+
+
+def orphan_purchases(spark, tables_dir):
+    return spending.orphan_purchases(_t(spark, tables_dir, "purchases"),
+                                     _t(spark, tables_dir, "customers"))
