@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from seatledger import schemas
-from seatledger.plans import exposure, spending
+from seatledger.plans import exposure, quality, spending, uploads
 from seatledger.session import job_folder
 from seatledger.sources.csv_files import read_csv, write_csv, write_parquet
 from seatledger.sources.tables import read_table
@@ -192,3 +192,56 @@ def distinct_purchases(spark, tables_dir, out_dir: str | None = None):
 def orphan_purchases(spark, tables_dir):
     return spending.orphan_purchases(_t(spark, tables_dir, "purchases"),
                                      _t(spark, tables_dir, "customers"))
+
+
+# --- uploads -----------------------------------------------------------------------
+
+def ingest_attendee_uploads(spark, tables_dir):
+    return uploads.ingest_attendee_uploads(_t(spark, tables_dir, "upload_lines")).rows
+
+
+def ingest_seating_uploads(spark, tables_dir):
+    return uploads.ingest_seating_uploads(_t(spark, tables_dir, "upload_lines")).rows
+
+
+def ingest_report_uploads(spark, tables_dir):
+    return uploads.ingest_report_uploads(_t(spark, tables_dir, "upload_lines")).rows
+
+
+def ingest_customer_uploads(spark, tables_dir):
+    return uploads.ingest_customer_uploads(_t(spark, tables_dir, "upload_lines")).rows
+
+
+def ingest_purchase_uploads(spark, tables_dir):
+    return uploads.ingest_purchase_uploads(_t(spark, tables_dir, "upload_lines")).rows
+
+
+def upload_file_profile(spark, tables_dir):
+    return uploads.upload_file_profile(_t(spark, tables_dir, "upload_lines"))
+
+
+def upload_table_status(spark, tables_dir):
+    return uploads.upload_table_status(_t(spark, tables_dir, "upload_lines"))
+
+
+def upload_exposed_by_reports(spark, tables_dir):
+    return uploads.upload_exposed_by_reports(_t(spark, tables_dir, "upload_lines"))
+
+
+# --- data quality ------------------------------------------------------------------
+
+def purchase_quality_report(spark, tables_dir):
+    return quality.purchase_quality_report(_t(spark, tables_dir, "purchases"),
+                                           _t(spark, tables_dir, "customers"))
+
+
+def customer_quality_report(spark, tables_dir):
+    return quality.customer_quality_report(_t(spark, tables_dir, "customers"))
+
+
+def customer_versions(spark, tables_dir):
+    return quality.customer_versions(_t(spark, tables_dir, "customers"))
+
+
+def customer_latest_version(spark, tables_dir):
+    return quality.customer_latest_version(_t(spark, tables_dir, "customers"))
