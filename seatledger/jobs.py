@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from seatledger import schemas
-from seatledger.plans import exposure, quality, spending, uploads
+from seatledger.plans import exposure, quality, regression, spending, uploads
 from seatledger.session import job_folder
 from seatledger.sources.csv_files import read_csv, write_csv, write_parquet
 from seatledger.sources.tables import read_table
@@ -245,3 +245,34 @@ def customer_versions(spark, tables_dir):
 
 def customer_latest_version(spark, tables_dir):
     return quality.customer_latest_version(_t(spark, tables_dir, "customers"))
+
+
+# --- regression --------------------------------------------------------------------
+
+def purchase_split(spark, tables_dir):
+    return regression.purchase_split(_t(spark, tables_dir, "purchases"))
+
+
+def purchase_total_regression(spark, tables_dir):
+    return regression.purchase_total_regression(_t(spark, tables_dir, "purchases"),
+                                                _t(spark, tables_dir, "customers"))
+
+
+def score_purchases(spark, tables_dir):
+    return regression.score_purchases(_t(spark, tables_dir, "purchases"),
+                                      _t(spark, tables_dir, "customers"))
+
+
+def regression_cross_validation(spark, tables_dir):
+    return regression.regression_cross_validation(_t(spark, tables_dir, "purchases"),
+                                                  _t(spark, tables_dir, "customers"))
+
+
+def regression_by_age_band(spark, tables_dir):
+    return regression.regression_by_age_band(_t(spark, tables_dir, "purchases"),
+                                             _t(spark, tables_dir, "customers"))
+
+
+def customer_spend_segments(spark, tables_dir):
+    return regression.customer_spend_segments(_t(spark, tables_dir, "purchases"),
+                                              _t(spark, tables_dir, "customers"))
