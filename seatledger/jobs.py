@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from seatledger import schemas
-from seatledger.plans import exposure, quality, regression, spending, uploads
+from seatledger.plans import exposure, networks, quality, regression, spending, uploads
 from seatledger.session import job_folder
 from seatledger.sources.csv_files import read_csv, write_csv, write_parquet
 from seatledger.sources.tables import read_table
@@ -276,3 +276,23 @@ def regression_by_age_band(spark, tables_dir):
 def customer_spend_segments(spark, tables_dir):
     return regression.customer_spend_segments(_t(spark, tables_dir, "purchases"),
                                               _t(spark, tables_dir, "customers"))
+
+
+# --- exposure networks ------------------------------------------------------------
+
+def contact_counts(spark, tables_dir):
+    return networks.contact_counts(_t(spark, tables_dir, "seating"))
+
+
+def multi_hop_exposure(spark, tables_dir):
+    return networks.multi_hop_exposure(_t(spark, tables_dir, "seating"),
+                                       _t(spark, tables_dir, "reports"))
+
+
+def exposure_hop_counts(spark, tables_dir):
+    return networks.exposure_hop_counts(_t(spark, tables_dir, "seating"),
+                                        _t(spark, tables_dir, "reports"))
+
+
+def seating_components(spark, tables_dir):
+    return networks.seating_components(_t(spark, tables_dir, "seating"))
