@@ -105,7 +105,12 @@ def spend_over_salary(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     Groups by (CustID, Salary, Address) of every matching customers row; amounts
     are compared and subtracted in cents.
     """
-    spent = per_customer_spend(purchases.where(F.col("TransTotal").isNotNull()))
+    return over_salary(per_customer_spend(purchases.where(F.col("TransTotal").isNotNull())),
+                       customers)
+
+
+def over_salary(spent: DataFrame, customers: DataFrame) -> DataFrame:
+    """Overspenders from per-customer spend (CustID, spent_cents) and every customers row."""
     salary_cents = to_cents("Salary")
     grouped = (spent.join(customers.select("CustID", "Salary", "Address"), "CustID")
                .groupBy("CustID", "Salary", "Address")

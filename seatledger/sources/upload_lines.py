@@ -56,17 +56,25 @@ def files_named(lines: DataFrame, file_name: str) -> DataFrame:
     return lines.where(F.col("source_file").endswith("/" + file_name))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``kind``: 'header' (equal to the file's trimmed line 1), 'blank' or 'data'."""
-    headers = (lines.where(F.col("line_no") == 1)
-               .select("source_file", strip_ws("value").alias("_header")))
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each file's trimmed line 1, as (source_file, _header)."""
+    return (lines.where(F.col("line_no") == 1)
+            .select("source_file", strip_ws("value").alias("_header")))
+
+
+def kind_of_line(with_header: DataFrame) -> DataFrame:
+    """Add ``kind`` to lines that carry their file's ``_header``."""
     trimmed = strip_ws("value")
     kind = (F.when(trimmed == F.col("_header"), F.lit(HEADER))
             .when(trimmed == F.lit(""), F.lit(BLANK))
             .otherwise(F.lit(DATA)))
-    return (lines.select("source_file", "line_no", "value")
-            .join(headers, "source_file", "left")
-            .select("source_file", "line_no", "value", kind.alias("kind")))
+    return with_header.select("source_file", "line_no", "value", kind.alias("kind"))
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add ``kind``: 'header' (equal to the file's trimmed line 1), 'blank' or 'data'."""
+    return kind_of_line(lines.select("source_file", "line_no", "value")
+                        .join(file_headers(lines), "source_file", "left"))
 
 
 def split_plain(value: str | Column = "value") -> Column:
@@ -148,7 +156,11 @@ def ingest_quoted(lines: DataFrame, file_name: str, fields: list[TypedField]) ->
     missing trailing fields and empty fields are null, extra fields are ignored,
     and text fields keep their characters exactly.
     """
-    classified = classify_lines(files_named(lines, file_name))
+    return judge_quoted(classify_lines(files_named(lines, file_name)), fields)
+
+
+def judge_quoted(classified: DataFrame, fields: list[TypedField]) -> Ingested:
+    """Parse classified lines of quoted CSV files (see ``ingest_quoted``)."""
     tokens = F.col("_fields")
     values, numbers_ok = [], F.lit(True)
     for i, spec in enumerate(fields):
