@@ -54,6 +54,23 @@ def exposed_by_reports(spark, tables_dir):
                                        _t(spark, tables_dir, "reports"))
 
 
+def roster_without_tests(spark, tables_dir, out_dir: str | None = None):
+    """Store the roster without test results as its own Parquet table; return it."""
+    out = out_dir or job_folder(spark, "roster_without_tests")
+    rows = write_parquet(exposure.roster_without_tests(_t(spark, tables_dir, "attendees")), out)
+    log.info("roster_without_tests: %d rows written to %s", rows, out)
+    return spark.read.schema(schemas.SEATING).parquet(out)
+
+
+def reports_from_tests(spark, tables_dir, out_dir: str | None = None):
+    """Store one positive report per sick roster row as its own Parquet table; return it."""
+    out = out_dir or job_folder(spark, "reports_from_tests")
+    result = exposure.reports_from_tests(_t(spark, tables_dir, "attendees"))
+    rows = write_parquet(result, out)
+    log.info("reports_from_tests: %d rows written to %s", rows, out)
+    return spark.read.schema(result.schema).parquet(out)
+
+
 def sick_prevalence(spark, tables_dir):
     return exposure.sick_prevalence(_t(spark, tables_dir, "attendees"))
 
