@@ -18,6 +18,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 WRITE_OPTIONS = {
     "header": "true",
+    "nullValue": "",
+    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -26,8 +28,17 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Spark's reader turns a field equal to ``nullValue`` into null, whether quoted or
+# not, so the default "" would also turn the empty string (written as a quoted "")
+# into null.  The parser hands an unquoted empty field over as ``nullValue`` itself,
+# so naming a NUL character here makes exactly the empty unquoted fields null; only
+# a text value consisting of a single NUL character would be misread.
+READ_NULL_VALUE = "\u0000"
+
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": READ_NULL_VALUE,
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
