@@ -45,25 +45,24 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_rounds: int | None =
     Levels spread breadth-first over bridge edges only.  Returns (pi_id, hops) for
     every reached person who is not a source (hops >= 1).
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint()
+    checkpoint_root(edges.sparkSession)
     bridges = bridge_edges(edges).checkpoint()
     source_ids = sources.select(PERSON).distinct().join(edges.select(PERSON).distinct(), PERSON,
                                                         "left_semi")
     frontier = (edges.join(source_ids, PERSON, "left_semi").select(TABLE).distinct()
                 .checkpoint())
-    levels = frontier.withColumn("level", F.lit(0)).checkpoint()
+    # Each level is checkpointed once; the visited set is the union of the levels.
+    levels = frontier.withColumn("level", F.lit(0))
     level = 0
     while max_rounds is None or level < max_rounds:
         reached_people = bridges.join(frontier, TABLE, "left_semi").select(PERSON).distinct()
         next_tables = (bridges.join(reached_people, PERSON, "left_semi").select(TABLE).distinct()
                        .join(levels.select(TABLE), TABLE, "left_anti")
                        .checkpoint())
-        if next_tables.limit(1).count() == 0:
+        if next_tables.isEmpty():
             break
         level += 1
-        levels = levels.unionByName(next_tables.withColumn("level", F.lit(level))).checkpoint()
+        levels = levels.unionByName(next_tables.withColumn("level", F.lit(level)))
         frontier = next_tables
     reached = (edges.join(levels, TABLE)
                .groupBy(PERSON).agg((F.min("level") + 1).alias("hops")))
@@ -79,7 +78,6 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
     their tables' label.  Returns (pi_id, component, component_size).
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
     bridges = bridge_edges(edges).checkpoint()
     labels = (edges.groupBy(TABLE).agg(F.min(PERSON).alias("label")).checkpoint())
     rounds = 0
@@ -94,7 +92,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
                            (F.col("proposed") < F.col("label")).alias("_changed"))
                    .checkpoint())
         labels = updated.select(TABLE, "label")
-        if updated.where(F.col("_changed")).limit(1).count() == 0:
+        if updated.where(F.col("_changed")).isEmpty():
             break
     person_component = (edges.join(labels, TABLE)
                         .groupBy(PERSON).agg(F.min("label").alias("component")))

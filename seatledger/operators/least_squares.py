@@ -2,8 +2,9 @@
 
 Pass 1 aggregates the normal-equation sums (n, sums of features and label, and
 their cross products) per group with an ordinary two-phase aggregation, so the
-data is never collected.  The small per-group systems are solved with numpy inside
-``applyInPandas`` (one row per group), in centred form for numerical stability.
+data is never collected.  The small per-group systems are then solved row by row
+with column expressions (a Cholesky factorisation of the standardised covariance),
+so the whole fit stays in the JVM.
 Pass 2 scores rows by joining each row to its group's coefficients (one row per
 group) and computing the prediction as a native expression.
 
@@ -16,14 +17,11 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _ONE = "_one_group"
-# A least-squares problem whose standardised design has a smallest eigenvalue below
+# A least-squares problem whose standardised design gives a Cholesky pivot below
 # this is treated as having no unique solution (collinear or constant features).
 SINGULAR_TOLERANCE = 1e-10
 
@@ -54,49 +52,82 @@ def sum_columns(features: list[str]) -> list[str]:
             + [f"sxx{i}_{j}" for i, j in _pairs(features)])
 
 
-def solve_sums(row: pd.Series, p: int) -> tuple[float | None, list[float | None]]:
-    """(intercept, coefficients) from one group's sums, or nulls when not unique."""
-    n = float(row["n"])
-    if not n or n < p + 1:
-        return None, [None] * p
-    sx = np.array([row[f"sx{i}"] for i in range(p)], dtype=float)
-    sxy = np.array([row[f"sxy{i}"] for i in range(p)], dtype=float)
-    sxx = np.zeros((p, p))
-    for i, j in _pairs(list(range(p))):
-        sxx[i, j] = sxx[j, i] = row[f"sxx{i}_{j}"]
-    mean_x, mean_y = sx / n, row["sy"] / n
-    cov = sxx / n - np.outer(mean_x, mean_x)
-    cross = sxy / n - mean_x * mean_y
-    scale = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-    if np.any(scale <= 1e-12 * np.maximum(1.0, np.abs(mean_x))):
-        return None, [None] * p
-    corr = cov / np.outer(scale, scale)
-    if np.linalg.eigvalsh(corr).min() < SINGULAR_TOLERANCE:
-        return None, [None] * p
-    beta = np.linalg.solve(corr, cross / scale) / scale
-    return float(mean_y - beta @ mean_x), [float(b) for b in beta]
+def _solve_expressions(sums: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
+    """Solve every group's system with column expressions (no Python, no collect).
+
+    Centre the sums into covariances, scale them to correlations, factor the
+    correlation matrix as L L^T (Cholesky) and substitute forwards and backwards.
+    A group has no unique solution when it has fewer than p + 1 rows, a feature is
+    constant, or a Cholesky pivot falls below ``SINGULAR_TOLERANCE``.
+    """
+    p = len(features)
+    n = F.col("n")
+    staged = sums.select(
+        *keys, "n",
+        (F.col("sy") / n).alias("my"),
+        *[(F.col(f"sx{i}") / n).alias(f"mx{i}") for i in range(p)],
+        *[F.col(f"sxy{i}") for i in range(p)],
+        *[F.col(f"sxx{i}_{j}") for i, j in _pairs(features)])
+    staged = staged.select(
+        *keys, "n", "my", *[f"mx{i}" for i in range(p)],
+        *[(F.col(f"sxy{i}") / n - F.col(f"mx{i}") * F.col("my")).alias(f"cxy{i}")
+          for i in range(p)],
+        *[(F.col(f"sxx{i}_{j}") / n - F.col(f"mx{i}") * F.col(f"mx{j}")).alias(f"c{i}_{j}")
+          for i, j in _pairs(features)])
+    staged = staged.select(
+        "*", *[F.sqrt(F.greatest(F.col(f"c{i}_{i}"), F.lit(0.0))).alias(f"sd{i}")
+               for i in range(p)])
+    corr = {(i, j): F.try_divide(F.col(f"c{i}_{j}"), F.col(f"sd{i}") * F.col(f"sd{j}"))
+            for i, j in _pairs(features)}
+    staged = staged.select("*", *[corr[(i, j)].alias(f"r{i}_{j}") for i, j in _pairs(features)],
+                           *[F.try_divide(F.col(f"cxy{i}"), F.col(f"sd{i}")).alias(f"q{i}")
+                             for i in range(p)])
+    # Cholesky factor, one column at a time so each expression stays small.
+    for j in range(p):
+        pivot = F.col(f"r{j}_{j}")
+        for k in range(j):
+            pivot = pivot - F.col(f"L{j}_{k}") * F.col(f"L{j}_{k}")
+        staged = staged.withColumn(f"piv{j}", pivot).withColumn(
+            f"L{j}_{j}", F.sqrt(F.greatest(F.col(f"piv{j}"), F.lit(0.0))))
+        for i in range(j + 1, p):
+            value = F.col(f"r{j}_{i}")
+            for k in range(j):
+                value = value - F.col(f"L{i}_{k}") * F.col(f"L{j}_{k}")
+            staged = staged.withColumn(f"L{i}_{j}", F.try_divide(value, F.col(f"L{j}_{j}")))
+    for i in range(p):
+        value = F.col(f"q{i}")
+        for k in range(i):
+            value = value - F.col(f"L{i}_{k}") * F.col(f"z{k}")
+        staged = staged.withColumn(f"z{i}", F.try_divide(value, F.col(f"L{i}_{i}")))
+    for i in reversed(range(p)):
+        value = F.col(f"z{i}")
+        for k in range(i + 1, p):
+            value = value - F.col(f"L{k}_{i}") * F.col(f"b{k}")
+        staged = staged.withColumn(f"b{i}", F.try_divide(value, F.col(f"L{i}_{i}")))
+    # Divisions above give null where a divisor is zero; such groups fail these tests.
+    unique = n >= F.lit(p + 1)
+    for i in range(p):
+        unique = unique & (F.col(f"sd{i}") > F.lit(1e-12) * F.greatest(F.lit(1.0),
+                                                                      F.abs(F.col(f"mx{i}"))))
+        unique = unique & F.coalesce(F.col(f"piv{i}") >= F.lit(SINGULAR_TOLERANCE),
+                                     F.lit(False))
+    coefficients = [F.try_divide(F.col(f"b{i}"), F.col(f"sd{i}")) for i in range(p)]
+    intercept = F.col("my")
+    for i in range(p):
+        intercept = intercept - coefficients[i] * F.col(f"mx{i}")
+    return staged.select(
+        *keys, n.cast("long").alias("n_rows"),
+        F.when(unique, intercept).alias("intercept"),
+        *[F.when(unique, coefficients[i]).alias(f"coef_{f}") for i, f in enumerate(features)])
 
 
 def fit_from_sums(sums: DataFrame, features: list[str],
                   group_cols: list[str] | None = None) -> DataFrame:
     """Solve each group's system from a table of ``normal_equation_sums`` columns."""
-    key_cols = list(group_cols or []) or [_ONE]
-    if _ONE in key_cols and _ONE not in sums.columns:
+    keys = list(group_cols or []) or [_ONE]
+    if _ONE in keys and _ONE not in sums.columns:
         sums = sums.withColumn(_ONE, F.lit(0))
-    out_schema = T.StructType(
-        [sums.schema[k] for k in key_cols]
-        + [T.StructField("n_rows", T.LongType()), T.StructField("intercept", T.DoubleType())]
-        + [T.StructField(f"coef_{f}", T.DoubleType()) for f in features])
-    p = len(features)
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        records = []
-        for _, row in pdf.iterrows():
-            intercept, beta = solve_sums(row, p)
-            records.append([row[k] for k in key_cols] + [int(row["n"]), intercept] + beta)
-        return pd.DataFrame.from_records(records, columns=out_schema.fieldNames())
-
-    return sums.groupBy(*key_cols).applyInPandas(solve, schema=out_schema)
+    return _solve_expressions(sums, features, keys)
 
 
 def fit_ols(df: DataFrame, features: list[str], label: str,

@@ -211,7 +211,7 @@ FROM purchases GROUP BY 1
 """
 
 
-def approx_daily_distinct_customers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct_customers(purchases: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per UTC date: exact purchase rows and a HyperLogLog++ estimate of distinct buyers."""
     return (purchases.groupBy(utc_date("TransTime").alias("purchase_date"))
             .agg(F.count(F.lit(1)).alias("num_purchases"),
