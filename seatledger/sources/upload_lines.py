@@ -133,7 +133,11 @@ def _finish(judged: DataFrame, values: list[Column]) -> Ingested:
 
 def ingest_plain(lines: DataFrame, file_name: str, columns: list[str]) -> Ingested:
     """Parse plain comma-separated files into text columns; short lines are quarantined."""
-    classified = classify_lines(files_named(lines, file_name))
+    return judge_plain(classify_lines(files_named(lines, file_name)), columns)
+
+
+def judge_plain(classified: DataFrame, columns: list[str]) -> Ingested:
+    """Split classified lines at every comma into trimmed text ``columns``."""
     judged = classified.withColumn("_fields", split_plain("value")).withColumn(
         "_outcome",
         F.when(F.col("kind") != F.lit(DATA), F.col("kind"))

@@ -12,16 +12,16 @@ from seatledger.streaming.sinks import table_stream
 from tests.support import assert_same_multiset, scale_dir, spark_rows
 
 PAIRS = [
-    ("run_sick_alerts", "sick_attendees"),
-    ("run_reported_attendees", "reported_attendees"),
-    ("run_exposure_alerts", "exposed_by_reports"),
-    ("run_table_status", "table_status"),
-    ("run_small_purchases_sink", "small_purchases"),
-    ("run_customer_running_spend", "customer_spend_totals"),
-    ("run_daily_purchase_totals", "daily_purchase_totals"),
-    ("run_overspender_alerts", "overspenders"),
-    ("run_purchase_upload_ingest", "ingest_purchase_uploads"),
-    ("run_dedup_purchases", "distinct_purchases"),
+    ("stream_sick_alerts", "sick_attendees"),
+    ("stream_reported_attendees", "reported_attendees"),
+    ("stream_exposure_alerts", "exposed_by_reports"),
+    ("stream_table_status", "table_status"),
+    ("stream_small_purchases_sink", "small_purchases"),
+    ("stream_customer_running_spend", "customer_spend_totals"),
+    ("stream_daily_purchase_totals", "daily_purchase_totals"),
+    ("stream_overspender_alerts", "overspenders"),
+    ("stream_purchase_upload_ingest", "ingest_purchase_uploads"),
+    ("stream_dedup_purchases", "distinct_purchases"),
 ]
 
 
@@ -59,6 +59,6 @@ def test_restart_does_not_double_count(spark, sf001):
 
 
 def test_hourly_totals_close_hours(spark, sf001):
-    hours = streams.run_hourly_totals(spark, sf001).collect()
+    hours = streams.stream_hourly_totals_with_watermark(spark, sf001).collect()
     assert hours, "closed hours are emitted"
     assert all(h.hour_end.timestamp() - h.hour_start.timestamp() == 3600 for h in hours)
