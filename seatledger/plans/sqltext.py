@@ -1,6 +1,6 @@
 """Shared pieces of the DuckDB SQL that states what several jobs return.
 
-The SQL constants beside each job are test references: the test suite runs them
+The SQL constants beside each job state its result: the test suite runs them
 in DuckDB over the same Parquet tables and compares the rows with the Spark job.
 """
 
@@ -31,7 +31,7 @@ def md5_prefix_sql(expr: str, seed: int = 42) -> str:
     return f"substr(md5('{seed}:' || CAST({expr} AS VARCHAR)), 1, 8)"
 
 
-# Trimmed views of the roster tables, used by the contact-tracing references.
+# Trimmed views of the roster tables, used by the contact-tracing SQL.
 ATTENDEES_TRIMMED = (
     f"(SELECT {strip_sql('pi_id')} AS pi_id, {strip_sql('pi_name')} AS pi_name, "
     f"{strip_sql('pi_table')} AS pi_table, {strip_sql('pi_test')} AS pi_test FROM attendees)"

@@ -3,9 +3,8 @@
 Each generator starts from ``spark.range`` and fills every column with a seeded
 draw keyed by the row id (``seatledger.functions.seeded``), so a table of any size
 is produced in parallel and is identical on any number of partitions.  The
-defaults reproduce the shape of the original course data sets: 5,000 attendees at
-100 tables with 5% sick, 50,000 customers and 5,000,000 purchases; the values
-follow the same distributions, not the same random sequence.
+defaults are 5,000 attendees at 100 tables with 5% sick, 50,000 customers and
+5,000,000 purchases.
 """
 
 from __future__ import annotations

@@ -1,5 +1,5 @@
 """A plain-Python, line-at-a-time reading of the upload rules, used as a brute-force
-reference for the Spark parsers on small inputs."""
+check of the Spark parsers on small inputs."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ def parse_number(text, kind):
     return True, float(t)
 
 
-def ingest_reference(rows, file_name, fields):
+def ingest_by_hand(rows, file_name, fields):
     """rows: (source_file, line_no, value); fields: [(name, kind)] -> accepted tuples."""
     files = [r for r in rows if r[0].endswith("/" + file_name)]
     headers = {r[0]: strip(r[2]) for r in files if r[1] == 1}

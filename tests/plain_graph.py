@@ -1,11 +1,11 @@
 """Plain-Python breadth-first search and union-find over seating rows, used as a
-brute-force reference for the Spark graph jobs on small inputs."""
+brute-force check of the Spark graph jobs on small inputs."""
 
 from __future__ import annotations
 
 from collections import defaultdict, deque
 
-from tests.csv_reference import strip
+from tests.plain_csv import strip
 
 
 def _edges(seating_rows):

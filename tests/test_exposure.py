@@ -1,4 +1,4 @@
-"""Contact-tracing jobs: DuckDB references over the tables, and hand-built edge cases."""
+"""Contact-tracing jobs: DuckDB SQL over the tables, and hand-built edge cases."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, scale, name, sql):
+def test_matches_duckdb(spark, scale, name, sql):
     tables = scale_dir(scale) if scale != "odd" else _odd_dir()
     assert_same_multiset(spark_rows(getattr(jobs, name)(spark, tables)),
                          duck_rows(duck_for(tables), sql))

@@ -9,7 +9,7 @@ import pytest
 from seatledger import jobs, schemas
 from seatledger.operators import graph
 from seatledger.plans import networks as N
-from tests import graph_reference as G
+from tests import plain_graph as G
 from tests.support import assert_same_multiset, duck_for, duck_rows, scale_dir, spark_rows
 
 

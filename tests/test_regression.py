@@ -37,7 +37,7 @@ def _close(a, b, tol=1e-6):
     return abs(a - b) <= tol * max(1.0, abs(b))
 
 
-def test_split_matches_reference(spark, sf001, duck001):
+def test_split_matches_duckdb(spark, sf001, duck001):
     assert_same_multiset(spark_rows(jobs.purchase_split(spark, sf001)),
                          duck_rows(duck001, R.PURCHASE_SPLIT_SQL))
 

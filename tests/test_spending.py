@@ -1,4 +1,4 @@
-"""Purchase analytics: references, ordering, exact money and approximate-result bounds."""
+"""Purchase analytics: DuckDB SQL, ordering, exact money and approximate-result bounds."""
 
 import math
 import os
@@ -29,7 +29,7 @@ def _dir(scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", UNORDERED + QUALITY)
-def test_matches_reference(spark, scale, name):
+def test_matches_duckdb(spark, scale, name):
     module = Q if name in QUALITY else S
     tables = _dir(scale)
     assert_same_multiset(spark_rows(getattr(jobs, name)(spark, tables)),
@@ -38,7 +38,7 @@ def test_matches_reference(spark, scale, name):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ORDERED)
-def test_matches_reference_in_order(spark, scale, name):
+def test_matches_duckdb_in_order(spark, scale, name):
     tables = _dir(scale)
     assert_same_sequence(spark_rows(getattr(jobs, name)(spark, tables)),
                          duck_rows(duck_for(tables), getattr(S, name.upper() + "_SQL")))

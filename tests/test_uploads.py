@@ -1,4 +1,4 @@
-"""Upload ingestion: references over the tables, a brute-force parser, and odd lines."""
+"""Upload ingestion: DuckDB SQL over the tables, a brute-force parser, and odd lines."""
 
 import os
 
@@ -7,7 +7,7 @@ import pytest
 
 from seatledger import jobs, schemas
 from seatledger.plans import uploads as U
-from tests.csv_reference import ingest_reference
+from tests.plain_csv import ingest_by_hand
 from tests.support import assert_same_multiset, duck_for, duck_rows, scale_dir, spark_rows
 
 PLAIN = ["ingest_attendee_uploads", "ingest_seating_uploads", "ingest_report_uploads",
@@ -21,7 +21,7 @@ def _dir(scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", PLAIN)
-def test_matches_reference(spark, scale, name):
+def test_matches_duckdb(spark, scale, name):
     tables = _dir(scale)
     assert_same_multiset(spark_rows(getattr(jobs, name)(spark, tables)),
                          duck_rows(duck_for(tables), getattr(U, name.upper() + "_SQL")))
@@ -35,7 +35,7 @@ def test_quoted_files_match_brute_force(spark, scale, name, file_name, fields):
     tables = _dir(scale)
     lines = duckdb.sql(f"SELECT source_file, line_no, value FROM "
                        f"'{tables}/upload_lines.parquet'").fetchall()
-    expected = ingest_reference(lines, file_name, [(f.name, f.kind) for f in fields])
+    expected = ingest_by_hand(lines, file_name, [(f.name, f.kind) for f in fields])
     assert_same_multiset(spark_rows(getattr(jobs, name)(spark, tables)), expected)
 
 
@@ -79,7 +79,7 @@ def test_quoted_parser_on_odd_lines(odd_lines):
     summary = result.summary.first()
     assert (summary.lines_read, summary.lines_dropped, summary.lines_quarantined,
             summary.lines_kept) == (11, 3, 3, 5)
-    expected = ingest_reference([(f, n, v) for _, f, n, v in ODD_LINES], U.PURCHASES_FILE,
+    expected = ingest_by_hand([(f, n, v) for _, f, n, v in ODD_LINES], U.PURCHASES_FILE,
                                 [(f.name, f.kind) for f in U.PURCHASE_FIELDS])
     assert_same_multiset([(r.source_file, r.line_no) + tuple(r)[2:]
                           for r in result.rows.collect()], expected)
