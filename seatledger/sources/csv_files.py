@@ -61,9 +61,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return int(observation.get["rows"])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder written by ``write_csv`` back with its explicit schema."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a CSV file or folder with a header.
+
+    With a ``schema`` (always preferred) nothing is guessed; without one, column
+    types are inferred, which costs an extra pass over the data.
+    """
+    reader = spark.read.options(**READ_OPTIONS)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> int:

@@ -101,3 +101,27 @@ def test_strip_keeps_null_and_empties(spark, value):
     df = spark.createDataFrame([(value,)], "s string")
     got = df.select(strip_ws("s").alias("t")).first().t
     assert got == (None if value is None else "")
+
+
+def test_keyed_split_is_disjoint_complete_and_stable(spark):
+    from seatledger.operators.splits import train_test_split
+    df = spark.range(10_000).withColumnRenamed("id", "TransID")
+    train, test = train_test_split(df, (0.8, 0.2), key="TransID")
+    n_train, n_test = train.count(), test.count()
+    assert n_train + n_test == 10_000 and train.join(test, "TransID").count() == 0
+    assert 7_700 < n_train < 8_300
+    from seatledger.functions.hashing import split_side
+    same = df.where(split_side("TransID") == "train")
+    assert sorted(r.TransID for r in same.collect()) == sorted(r.TransID for r in train.collect())
+    parts = train_test_split(df.repartition(7), (1, 1, 2), key="TransID")
+    assert sum(p.count() for p in parts) == 10_000
+
+
+def test_read_csv_infers_types_without_schema(spark, scratch):
+    import os
+    path = os.path.join(scratch, "c.csv")
+    with open(path, "w") as f:
+        f.write("CustID,Salary,Name\n1,10.5,a\n2,20.25,b\n")
+    from seatledger.sources.csv_files import read_csv
+    df = read_csv(spark, path)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "double", "string"]
