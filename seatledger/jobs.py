@@ -87,6 +87,11 @@ def first_reports(spark, tables_dir):
     return exposure.first_reports(_t(spark, tables_dir, "reports"))
 
 
+def exposure_timeline(spark, tables_dir):
+    return exposure.exposure_timeline(_t(spark, tables_dir, "seating"),
+                                      _t(spark, tables_dir, "reports"))
+
+
 def orphan_reports(spark, tables_dir):
     return exposure.orphan_reports(_t(spark, tables_dir, "reports"),
                                    _t(spark, tables_dir, "seating"))
@@ -172,6 +177,10 @@ def approx_daily_distinct_customers(spark, tables_dir):
     return spending.approx_daily_distinct_customers(_t(spark, tables_dir, "purchases"))
 
 
+def hourly_purchase_totals(spark, tables_dir):
+    return spending.hourly_purchase_totals(_t(spark, tables_dir, "purchases"))
+
+
 def spend_by_age_band(spark, tables_dir):
     return spending.spend_by_age_band(_t(spark, tables_dir, "purchases"),
                                       _t(spark, tables_dir, "customers"))

@@ -327,3 +327,37 @@ UNION ALL
    (SELECT pi_id, pi_name, pi_table FROM {SEATING_TRIMMED} s
     EXCEPT SELECT pi_id, pi_name, pi_table FROM {ATTENDEES_TRIMMED} a) y)
 """
+
+
+def exposure_timeline(seating: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per UTC date: unreported people first exposed by a report made that day.
+
+    A person's exposure time is the earliest report time of any reported person
+    seated at one of their tables.  It is found per table (the earliest report at
+    the table) and then per person, so no pair of people is formed.  The counts add
+    up to the number of distinct people in ``exposed_by_reports``.
+    """
+    roster = trimmed_seating(seating).select("pi_id", "pi_table").distinct()
+    first_report = (reports.select(strip_ws("pi_id").alias("pi_id"), "reported_at")
+                    .where(F.col("pi_id").isNotNull())
+                    .groupBy("pi_id").agg(F.min("reported_at").alias("reported_at")))
+    table_first = (roster.join(first_report, "pi_id")
+                   .groupBy("pi_table").agg(F.min("reported_at").alias("exposed_at")))
+    person_first = (roster.join(first_report.select("pi_id"), "pi_id", "left_anti")
+                    .join(table_first, "pi_table")
+                    .groupBy("pi_id").agg(F.min("exposed_at").alias("exposed_at")))
+    return (person_first.groupBy(utc_date("exposed_at").alias("exposure_date"))
+            .agg(F.count(F.lit(1)).alias("num_newly_exposed")))
+
+
+EXPOSURE_TIMELINE_SQL = f"""
+WITH s AS (SELECT DISTINCT pi_id, pi_table FROM {SEATING_TRIMMED} x),
+r AS (SELECT pi_id, min(reported_at) AS reported_at FROM {REPORTS_TRIMMED} y
+      WHERE pi_id IS NOT NULL GROUP BY pi_id),
+t AS (SELECT s.pi_table, min(r.reported_at) AS exposed_at FROM s JOIN r USING (pi_id)
+      GROUP BY s.pi_table),
+p AS (SELECT s.pi_id, min(t.exposed_at) AS exposed_at FROM s JOIN t USING (pi_table)
+      WHERE s.pi_id NOT IN (SELECT pi_id FROM r) GROUP BY s.pi_id)
+SELECT {utc_date_sql('exposed_at')} AS exposure_date, count(*) AS num_newly_exposed
+FROM p GROUP BY 1
+"""

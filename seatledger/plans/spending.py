@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatledger.functions.money import from_cents, sum_cents, to_cents
-from seatledger.functions.timeparts import utc_date, utc_month
+from seatledger.functions.timeparts import utc_date, utc_hour_start, utc_month
 from seatledger.operators.order_stats import exact_rank_value
 from seatledger.plans.sqltext import amount_sql, cents_sql, utc_date_sql
 from seatledger.schemas import PURCHASE_COLUMNS
@@ -347,3 +347,18 @@ ORPHAN_PURCHASES_SQL = """
 SELECT TransID, CustID, TransTotal, TransNumItems, TransDesc, TransTime FROM purchases p
 WHERE CustID IS NULL OR NOT EXISTS (SELECT 1 FROM customers c WHERE c.CustID = p.CustID)
 """
+
+
+def hourly_purchase_totals(purchases: DataFrame) -> DataFrame:
+    """Purchase rows and exact spend per UTC hour of purchase time, late rows included."""
+    return (purchases.groupBy(utc_hour_start("TransTime").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("num_purchases"), sum_cents("TransTotal").alias("cents"))
+            .select("hour_start", "num_purchases", from_cents("cents").alias("total_spent")))
+
+
+HOURLY_PURCHASE_TOTALS_SQL = f"""
+SELECT make_timestamp(CAST(floor(epoch_us(TransTime) / 3600000000) * 3600000000 AS BIGINT))
+         AS hour_start,
+       count(*) AS num_purchases, {amount_sql(f"sum({cents_sql('TransTotal')})")} AS total_spent
+FROM purchases GROUP BY 1
+"""

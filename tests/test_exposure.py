@@ -24,6 +24,7 @@ CASES = [
     ("people_at_several_tables", X.PEOPLE_AT_SEVERAL_TABLES_SQL),
     ("roster_reconciliation", X.ROSTER_RECONCILIATION_SQL),
     ("report_arrival_lag", X.REPORT_ARRIVAL_LAG_SQL),
+    ("exposure_timeline", X.EXPOSURE_TIMELINE_SQL),
 ]
 
 
@@ -126,3 +127,9 @@ def test_roster_laws(spark, sf001):
     assert jobs.reports_from_tests(spark, sf001).count() == jobs.sick_attendees(spark, sf001).count()
     total = jobs.test_value_profile(spark, sf001).agg(F.sum("num_rows")).first()[0]
     assert total == attendees.count()
+
+
+def test_timeline_adds_up_to_exposed_people(spark, sf001):
+    total = jobs.exposure_timeline(spark, sf001).agg(F.sum("num_newly_exposed")).first()[0]
+    exposed = jobs.exposed_by_reports(spark, sf001).select("pi_id").distinct().count()
+    assert total == exposed

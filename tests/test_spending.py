@@ -15,7 +15,7 @@ from tests.support import (assert_same_multiset, assert_same_sequence, duck_for,
                            scale_dir, spark_rows)
 
 UNORDERED = ["small_purchases", "cohort_spend", "customer_spend_totals", "monthly_customer_spend",
-             "daily_purchase_totals", "spend_by_age_band", "customer_purchase_share",
+             "daily_purchase_totals", "hourly_purchase_totals", "spend_by_age_band", "customer_purchase_share",
              "distinct_purchases", "orphan_purchases"]
 ORDERED = ["basket_size_stats", "overspenders", "top_overspenders", "overspenders_all_purchases",
            "top_customers_by_spend", "basket_size_exact_median"]

@@ -62,3 +62,11 @@ def test_hourly_totals_close_hours(spark, sf001):
     hours = streams.stream_hourly_totals_with_watermark(spark, sf001).collect()
     assert hours, "closed hours are emitted"
     assert all(h.hour_end.timestamp() - h.hour_start.timestamp() == 3600 for h in hours)
+
+
+def test_closed_hours_match_the_batch_totals(spark, sf001):
+    batch = {(r.hour_start, r.num_purchases, round(r.total_spent, 2))
+             for r in jobs.hourly_purchase_totals(spark, sf001).collect()}
+    streamed = {(r.hour_start, r.num_purchases, round(r.total_spent, 2))
+                for r in streams.stream_hourly_totals_with_watermark(spark, sf001).collect()}
+    assert streamed and streamed <= batch
