@@ -20,6 +20,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.operators.sizing import broadcast_if_small
+from seatledger.session import checkpoint_root
+
 _ONE = "_one_group"
 # A least-squares problem whose standardised design gives a Cholesky pivot below
 # this is treated as having no unique solution (collinear or constant features).
@@ -152,11 +155,14 @@ def score(df: DataFrame, coefficients: DataFrame, features: list[str],
           group_cols: list[str] | None = None) -> DataFrame:
     """Add ``prediction`` to each row from its group's coefficients (an equi-join on
     the group key; the coefficient table has one row per group)."""
+    checkpoint_root(df.sparkSession)
     keys = list(group_cols or [])
     if not keys:
         df, keys = df.withColumn(_ONE, F.lit(0)), [_ONE]
     coef_cols = ["intercept"] + [f"coef_{f}" for f in features]
-    joined = df.join(coefficients.select(*keys, *coef_cols), keys, "left")
+    # One row per group, computed once and broadcast when the group count allows.
+    table = broadcast_if_small(coefficients.select(*keys, *coef_cols).checkpoint())
+    joined = df.join(table, keys, "left")
     out = joined.withColumn("prediction", prediction("coef_", features)).drop(*coef_cols)
     return out.drop(_ONE) if _ONE in out.columns else out
 

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatledger.operators.sizing import broadcast_if_small
 from seatledger.session import checkpoint_root
 
 _V = "_value"
@@ -36,7 +37,7 @@ def _in_range(value: Column) -> Column:
 
 def _candidates(hist: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
     """Histogram rows of each group that lie inside the group's current range."""
-    h, s = hist.alias("h"), state.alias("s")
+    h, s = hist.alias("h"), broadcast_if_small(state).alias("s")
     return (h.join(s, _null_safe_on(h, s, keys))
             .select(*[F.col(f"h.{k}").alias(k) for k in keys], F.col(f"h.{_V}").alias(_V),
                     F.col(f"h.{_W}").alias(_W), "s.n", "s._k", "s._lo", "s._hi")
@@ -93,7 +94,7 @@ def exact_rank_value(df: DataFrame, group_cols: list[str], value_col: str,
         fractions = [i / cuts for i in range(1, cuts)]
         cut_points = cand.groupBy(*keys).agg(
             F.percentile_approx(_V, fractions, cuts * 20).alias("_cuts"))
-        c, p = cand.alias("c"), cut_points.alias("p")
+        c, p = cand.alias("c"), broadcast_if_small(cut_points.checkpoint()).alias("p")
         with_cuts = c.join(p, _null_safe_on(c, p, keys)).select("c.*", "p._cuts")
         bucket = F.size(F.filter(F.col("_cuts"), lambda x: x < F.col(_V)))
         per_bucket = (with_cuts.groupBy(*keys, bucket.alias("_b"))
