@@ -153,18 +153,24 @@ def prediction(coef_prefix: str, features: list[str]) -> Column:
 
 def score(df: DataFrame, coefficients: DataFrame, features: list[str],
           group_cols: list[str] | None = None) -> DataFrame:
-    """Add ``prediction`` to each row from its group's coefficients (an equi-join on
-    the group key; the coefficient table has one row per group)."""
-    checkpoint_root(df.sparkSession)
+    """Add ``prediction`` to each row from its group's coefficients.
+
+    A single model enters as one scalar subquery (no join at all).  Per-group models
+    are an equi-join on the group key against one row per group, broadcast when the
+    number of groups allows.
+    """
+    coef_cols = ["intercept"] + [f"coef_{f}" for f in features]
     keys = list(group_cols or [])
     if not keys:
-        df, keys = df.withColumn(_ONE, F.lit(0)), [_ONE]
-    coef_cols = ["intercept"] + [f"coef_{f}" for f in features]
-    # One row per group, computed once and broadcast when the group count allows.
+        model = coefficients.select(F.struct(*coef_cols).alias("m")).scalar()
+        total = model.getField("intercept")
+        for f in features:
+            total = total + model.getField(f"coef_{f}") * F.col(f).cast("double")
+        return df.withColumn("prediction", total)
+    checkpoint_root(df.sparkSession)
     table = broadcast_if_small(coefficients.select(*keys, *coef_cols).checkpoint())
     joined = df.join(table, keys, "left")
-    out = joined.withColumn("prediction", prediction("coef_", features)).drop(*coef_cols)
-    return out.drop(_ONE) if _ONE in out.columns else out
+    return joined.withColumn("prediction", prediction("coef_", features)).drop(*coef_cols)
 
 
 def error_metrics(scored: DataFrame, label: str, group_cols: list[str] | None = None) -> DataFrame:

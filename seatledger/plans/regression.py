@@ -75,24 +75,24 @@ def fit_purchase_model(rows: DataFrame) -> DataFrame:
 def purchase_total_regression(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Train on 80%, report the model and its held-out RMSE and MAE in one row."""
     rows = model_rows(purchases, customers).withColumn("split", split_side("TransID"))
-    model = fit_purchase_model(rows)
+    # One row, computed once; the test-side errors read it as a scalar subquery.
+    model = fit_purchase_model(rows).checkpoint()
     test = rows.where(F.col("split") == F.lit("test"))
-    metrics = error_metrics(score(test, model, FEATURES), LABEL)
-    key = F.lit(0)
-    return (model.withColumn("_k", key)
-            .join(metrics.withColumn("_k", key), "_k", "left")
-            .select(F.col("n_rows").alias("n_train"),
-                    F.coalesce(F.col("n_scored"), F.lit(0)).alias("n_test"),
-                    F.col("coef_Age").alias("coef_age"),
-                    F.col("coef_Salary").alias("coef_salary"),
-                    F.col("coef_TransNumItems").alias("coef_items"),
-                    "intercept", "rmse", "mae"))
+    errors = error_metrics(score(test, model, FEATURES), LABEL)
+    held_out = errors.select(F.struct("n_scored", "rmse", "mae").alias("e")).scalar()
+    return model.select(F.col("n_rows").alias("n_train"),
+                        F.coalesce(held_out.getField("n_scored"), F.lit(0)).alias("n_test"),
+                        F.col("coef_Age").alias("coef_age"),
+                        F.col("coef_Salary").alias("coef_salary"),
+                        F.col("coef_TransNumItems").alias("coef_items"),
+                        "intercept", held_out.getField("rmse").alias("rmse"),
+                        held_out.getField("mae").alias("mae"))
 
 
 def score_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Every joined row, train and test, with its split, label and model prediction."""
     rows = model_rows(purchases, customers).withColumn("split", split_side("TransID"))
-    model = fit_purchase_model(rows)
+    model = fit_purchase_model(rows).checkpoint()
     return score(rows, model, FEATURES).select(
         "TransID", "split", F.col(LABEL).alias("label"), "prediction")
 
@@ -105,11 +105,11 @@ def regression_cross_validation(purchases: DataFrame, customers: DataFrame,
     fold's model comes from the same single aggregation pass.
     """
     rows = model_rows(purchases, customers).withColumn("fold", hash_fold("TransID", folds))
-    per_fold = normal_equation_sums(rows, FEATURES, LABEL, ["fold"])
+    per_fold = normal_equation_sums(rows, FEATURES, LABEL, ["fold"]).checkpoint()
     cols = sum_columns(FEATURES)
-    totals = per_fold.agg(*[F.sum(c).alias(f"_t_{c}") for c in cols]).withColumn("_k", F.lit(0))
-    complement = (per_fold.withColumn("_k", F.lit(0)).join(totals, "_k")
-                  .select("fold", *[(F.col(f"_t_{c}") - F.col(c)).alias(c) for c in cols]))
+    totals = per_fold.select(F.struct(*[F.sum(c).alias(c) for c in cols]).alias("t")).scalar()
+    complement = per_fold.select(
+        "fold", *[(totals.getField(c) - F.col(c)).alias(c) for c in cols])
     models = fit_from_sums(complement, FEATURES, ["fold"])
     metrics = error_metrics(score(rows, models, FEATURES, ["fold"]), LABEL, ["fold"])
     all_folds = rows.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))

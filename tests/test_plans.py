@@ -3,21 +3,21 @@
 import pytest
 
 from seatledger import jobs
+from seatledger.__main__ import job_names
 
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", [
-    "sick_attendees", "exposed_attendees", "table_status", "exposed_by_reports",
-    "small_purchases_csv_round_trip", "overspenders", "cohort_spend", "spend_by_age_band",
-    "daily_purchase_totals", "ingest_purchase_uploads", "upload_exposed_by_reports",
-    "purchase_quality_report", "customer_purchase_share"])
+BATCH_JOBS = [name for name in job_names() if not name.startswith("stream_")]
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_and_no_cross_product(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
-    for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
-                "BroadcastNestedLoopJoin"]:
+    for bad in ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
+                "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert bad not in plan, f"{name} plan contains {bad}"
 
 
