@@ -73,13 +73,17 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_rounds: int | None =
 def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Each person's component: the smallest pi_id among everyone connected to them.
 
-    Tables are merged through bridge edges by min-label propagation (a table takes
-    the smallest label of the tables its bridge people sit at); people then take
-    their tables' label.  Returns (pi_id, component, component_size).
+    Tables are merged through bridge edges: every table seated with a bridge person
+    carries a label (a table id, initially its own).  Each round a table takes the
+    smallest label of the tables its bridge people sit at, then jumps to its label's
+    label (pointer jumping), which shortens long chains of tables much faster than
+    plain propagation.  Only tables with bridge people take part in the rounds.
+    Returns (pi_id, component, component_size).
     """
     checkpoint_root(edges.sparkSession)
     bridges = bridge_edges(edges).checkpoint()
-    labels = (edges.groupBy(TABLE).agg(F.min(PERSON).alias("label")).checkpoint())
+    labels = bridges.select(TABLE).distinct().select(TABLE, F.col(TABLE).alias("label"))
+    labels = labels.checkpoint()
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
@@ -87,18 +91,28 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
                         .groupBy(PERSON).agg(F.min("label").alias("label")))
         proposed = (bridges.join(person_label, PERSON)
                     .groupBy(TABLE).agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, TABLE, "left")
-                   .select(TABLE, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed"))
+        merged = (labels.join(proposed, TABLE, "left")
+                  .select(TABLE, "label",
+                          F.least("label", F.coalesce("proposed", "label")).alias("step")))
+        target = merged.select(F.col(TABLE).alias("_target"), F.col("step").alias("_jump"))
+        updated = (merged.join(target, merged["step"] == target["_target"], "left")
+                   .select(TABLE, F.least("step", F.coalesce("_jump", "step")).alias("new"),
+                           "label")
+                   .select(TABLE, F.col("new").alias("label"),
+                           (F.col("new") < F.col("label")).alias("_changed"))
                    .checkpoint())
         labels = updated.select(TABLE, "label")
         if updated.where(F.col("_changed")).isEmpty():
             break
-    person_component = (edges.join(labels, TABLE)
-                        .groupBy(PERSON).agg(F.min("label").alias("component")))
-    sizes = person_component.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return person_component.join(sizes, "component").select(PERSON, "component",
-                                                            "component_size")
+    table_label = (edges.select(TABLE).distinct().join(labels, TABLE, "left")
+                   .select(TABLE, F.coalesce("label", TABLE).alias("label")))
+    person_label = (edges.join(table_label, TABLE)
+                    .groupBy(PERSON).agg(F.min("label").alias("label")))
+    components = (person_label.groupBy("label")
+                  .agg(F.min(PERSON).alias("component"),
+                       F.count(F.lit(1)).alias("component_size")))
+    return person_label.join(components, "label").select(PERSON, "component",
+                                                         "component_size")
 
 
 def _table_subsets(tables: str) -> str:

@@ -16,8 +16,13 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Quoted fields may hold line breaks, so folders are read back with ``multiLine``,
+# which reads each file in one task; capping rows per file keeps that parallel.
+MAX_ROWS_PER_FILE = 2_000_000
+
 WRITE_OPTIONS = {
     "header": "true",
+    "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
     "nullValue": "",
     "emptyValue": '""',
     "quote": '"',
