@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.operators.skew import salted_join
 from seatledger.session import checkpoint_root
 
 PERSON, TABLE = "pi_id", "pi_table"
@@ -64,7 +65,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_rounds: int | None =
         level += 1
         levels = levels.unionByName(next_tables.withColumn("level", F.lit(level)))
         frontier = next_tables
-    reached = (edges.join(levels, TABLE)
+    reached = (salted_join(edges, levels, TABLE)
                .groupBy(PERSON).agg((F.min("level") + 1).alias("hops")))
     return (reached.join(source_ids, PERSON, "left_anti")
             .select(PERSON, F.col("hops").cast("int").alias("hops")))
@@ -106,7 +107,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
             break
     table_label = (edges.select(TABLE).distinct().join(labels, TABLE, "left")
                    .select(TABLE, F.coalesce("label", TABLE).alias("label")))
-    person_label = (edges.join(table_label, TABLE)
+    person_label = (salted_join(edges, table_label, TABLE)
                     .groupBy(PERSON).agg(F.min("label").alias("label")))
     components = (person_label.groupBy("label")
                   .agg(F.min(PERSON).alias("component"),
@@ -142,22 +143,31 @@ def contact_counts(edges: DataFrame, max_subset_tables: int = MAX_SUBSET_TABLES)
     heavy = per_person.where(F.col("num_tables") > max_subset_tables)
     heavy_edges = edges.join(heavy.select(PERSON), PERSON, "left_semi")
 
-    subsets = regular.select(PERSON, F.explode(F.expr(_table_subsets("_tables"))).alias("_s"))
-    head_counts = (edges.groupBy(TABLE).agg(F.count(F.lit(1)).alias("_c"))
-                   .select(F.array(TABLE).alias("_s"), "_c"))
-    shared_regular = (subsets.where(F.size("_s") >= 2)
-                      .groupBy("_s").agg(F.count(F.lit(1)).alias("_c")))
-    needed = subsets.where(F.size("_s") >= 2).select("_s").distinct()
+    head_counts = edges.groupBy(TABLE).agg(F.count(F.lit(1)).alias("_c"))
+    # Single tables (every regular person's own tables) join head counts by table
+    # name, salted for a hall; larger subsets come only from bridge people.
+    singles = (salted_join(edges.join(regular.select(PERSON), PERSON, "left_semi"),
+                           head_counts, TABLE)
+               .groupBy(PERSON).agg(F.sum("_c").alias("_single_sum")))
+    subsets = (regular.where(F.col("num_tables") >= 2)
+               .select(PERSON, F.explode(F.expr(_table_subsets("_tables"))).alias("_s"))
+               .where(F.size("_s") >= 2))
+    shared_regular = subsets.groupBy("_s").agg(F.count(F.lit(1)).alias("_c"))
+    needed = subsets.select("_s").distinct()
     shared_heavy = (needed.select("_s", F.explode("_s").alias(TABLE))
                     .join(heavy_edges, TABLE)
                     .groupBy("_s", PERSON).agg(F.count(F.lit(1)).alias("_hits"))
                     .where(F.col("_hits") == F.size("_s"))
                     .groupBy("_s").agg(F.count(F.lit(1)).alias("_c")))
-    together = (head_counts.unionByName(shared_regular).unionByName(shared_heavy)
+    together = (shared_regular.unionByName(shared_heavy)
                 .groupBy("_s").agg(F.sum("_c").alias("_c")))
     sign = F.when(F.size("_s") % 2 == 1, F.lit(1)).otherwise(F.lit(-1))
-    regular_counts = (subsets.join(together, "_s")
-                      .groupBy(PERSON).agg((F.sum(sign * F.col("_c")) - 1).alias("num_contacts")))
+    overlaps = (subsets.join(together, "_s")
+                .groupBy(PERSON).agg(F.sum(sign * F.col("_c")).alias("_overlap_sum")))
+    regular_counts = (singles.join(overlaps, PERSON, "left")
+                      .select(PERSON, (F.col("_single_sum")
+                                       + F.coalesce("_overlap_sum", F.lit(0)) - 1)
+                              .alias("num_contacts")))
 
     table_of_one = (edges.join(per_person.where(F.col("num_tables") == 1).select(PERSON),
                                PERSON, "left_semi")

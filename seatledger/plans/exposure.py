@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.text import label_when, strip_columns, strip_ws
 from seatledger.functions.timeparts import seconds_between, utc_date
+from seatledger.operators.skew import salted_join
 from seatledger.plans.sqltext import (ATTENDEES_TRIMMED, REPORTS_TRIMMED, SEATING_TRIMMED,
                                       strip_sql, utc_date_sql)
 from seatledger.schemas import ROSTER_COLUMNS, SEATING_COLUMNS
@@ -93,8 +94,7 @@ def exposed_attendees(attendees: DataFrame) -> DataFrame:
     """Distinct 'not-sick' rows seated at a table with at least one 'sick' row."""
     roster = trimmed_roster(attendees)
     exposed_tables = roster.where(is_sick()).select("pi_table").distinct()
-    return (roster.where(is_healthy())
-            .join(exposed_tables, "pi_table", "left_semi")
+    return (salted_join(roster.where(is_healthy()), exposed_tables, "pi_table", "left_semi")
             .select(*ROSTER_COLUMNS)
             .distinct())
 
@@ -209,8 +209,8 @@ def exposed_by_reports(seating: DataFrame, reports: DataFrame) -> DataFrame:
     reported = reported_ids(reports)
     exposed_tables = (roster.join(reported, "pi_id", "left_semi")
                       .select("pi_table").distinct())
-    return (roster.join(reported, "pi_id", "left_anti")
-            .join(exposed_tables, "pi_table", "left_semi")
+    unreported = roster.join(reported, "pi_id", "left_anti")
+    return (salted_join(unreported, exposed_tables, "pi_table", "left_semi")
             .select(*SEATING_COLUMNS)
             .distinct())
 
@@ -343,8 +343,8 @@ def exposure_timeline(seating: DataFrame, reports: DataFrame) -> DataFrame:
                     .groupBy("pi_id").agg(F.min("reported_at").alias("reported_at")))
     table_first = (roster.join(first_report, "pi_id")
                    .groupBy("pi_table").agg(F.min("reported_at").alias("exposed_at")))
-    person_first = (roster.join(first_report.select("pi_id"), "pi_id", "left_anti")
-                    .join(table_first, "pi_table")
+    unreported = roster.join(first_report.select("pi_id"), "pi_id", "left_anti")
+    person_first = (salted_join(unreported, table_first, "pi_table")
                     .groupBy("pi_id").agg(F.min("exposed_at").alias("exposed_at")))
     return (person_first.groupBy(utc_date("exposed_at").alias("exposure_date"))
             .agg(F.count(F.lit(1)).alias("num_newly_exposed")))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.hashing import hash_fold, split_side
 from seatledger.functions.money import from_cents, sum_cents
+from seatledger.operators.skew import salted_join
 from seatledger.operators.least_squares import (error_metrics, fit_from_sums, fit_ols,
                                                 normal_equation_sums, score, sum_columns)
 from seatledger.plans.sqltext import md5_prefix_sql
@@ -42,7 +43,8 @@ def model_rows(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     c = (customers.where(F.col("CustID").isNotNull() & F.col("Age").isNotNull()
                          & F.col("Salary").isNotNull())
          .select("CustID", "Age", "Salary"))
-    return p.join(c, "CustID").select("TransID", "Age", "Salary", "TransNumItems", "TransTotal")
+    return salted_join(p, c, "CustID").select("TransID", "Age", "Salary", "TransNumItems",
+                                              "TransTotal")
 
 
 MODEL_ROWS_SQL = """

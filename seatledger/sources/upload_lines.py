@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.text import UNICODE_WHITESPACE, field, split_fields, strip_ws
+from seatledger.operators.skew import salted_join
 
 HEADER, BLANK, DATA = "header", "blank", "data"
 
@@ -73,8 +74,8 @@ def kind_of_line(with_header: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind``: 'header' (equal to the file's trimmed line 1), 'blank' or 'data'."""
-    return kind_of_line(lines.select("source_file", "line_no", "value")
-                        .join(file_headers(lines), "source_file", "left"))
+    return kind_of_line(salted_join(lines.select("source_file", "line_no", "value"),
+                                    file_headers(lines), "source_file", "left"))
 
 
 def split_plain(value: str | Column = "value") -> Column:

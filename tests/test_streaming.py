@@ -65,8 +65,11 @@ def test_hourly_totals_close_hours(spark, sf001):
 
 
 def test_closed_hours_match_the_batch_totals(spark, sf001):
-    batch = {(r.hour_start, r.num_purchases, round(r.total_spent, 2))
-             for r in jobs.hourly_purchase_totals(spark, sf001).collect()}
-    streamed = {(r.hour_start, r.num_purchases, round(r.total_spent, 2))
-                for r in streams.stream_hourly_totals_with_watermark(spark, sf001).collect()}
+    def key(r):
+        return r.hour_start, r.num_purchases, None if r.total_spent is None else round(
+            r.total_spent, 2)
+
+    batch = {key(r) for r in jobs.hourly_purchase_totals(spark, sf001).collect()}
+    streamed = {key(r) for r in streams.stream_hourly_totals_with_watermark(spark, sf001)
+                .collect()}
     assert streamed and streamed <= batch
