@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT_BUCKETS = 32
+# Inputs the optimizer estimates below this size are joined plainly: a skewed key
+# in a join this small costs little, and looking for hot keys costs two jobs.  The
+# session setting ``seatledger.skew.minBytes`` overrides it.
+SKEW_MIN_BYTES = 256 * 1024 * 1024
 SAMPLE_FRACTION = 0.01
 # A key is hot when it holds at least this share of the sampled rows (so there are
 # at most 1 / HOT_SHARE hot keys) and at least HOT_MIN_SAMPLED rows of the sample.
@@ -42,11 +46,27 @@ def hot_keys(df: DataFrame, key: str, fraction: float = SAMPLE_FRACTION,
     return [row[0] for row in hot.limit(int(1 / share)).collect()]
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate for ``df`` (from file sizes; runs no job)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def _worth_salting(df: DataFrame) -> bool:
+    limit = int(df.sparkSession.conf.get("seatledger.skew.minBytes", str(SKEW_MIN_BYTES)))
+    size = estimated_bytes(df)
+    return size is None or size >= limit
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner",
                 hot: list | None = None, buckets: int = SALT_BUCKETS) -> DataFrame:
     """``left.join(right, on, how)`` with the hot keys of ``left`` spread over tasks."""
     if left.isStreaming or right.isStreaming:
         return left.join(right, on, how)
+    if hot is None and not _worth_salting(left):
+        return left.join(right, on, how)
     keys = hot_keys(left, on) if hot is None else hot
     if not keys:
         return left.join(right, on, how)

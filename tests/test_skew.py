@@ -22,11 +22,24 @@ def skewed(spark):
     return left, right
 
 
+@pytest.fixture
+def always_salt(spark):
+    spark.conf.set("seatledger.skew.minBytes", "0")
+    yield
+    spark.conf.unset("seatledger.skew.minBytes")
+
+
 def test_detects_only_the_hot_key(skewed):
     left, _ = skewed
     assert hot_keys(left, "pi_table") == ["hall"]
 
 
+def test_small_inputs_skip_detection(spark, sf001):
+    from seatledger.operators.skew import estimated_bytes
+    from seatledger.sources.tables import read_table
+    assert 0 < estimated_bytes(read_table(spark, sf001, "purchases")) < 256 * 1024 * 1024
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_equals_plain(skewed, how):
     left, right = skewed
@@ -34,7 +47,7 @@ def test_salted_equals_plain(skewed, how):
                          spark_rows(left.join(right, "pi_table", how)))
 
 
-def test_hot_key_is_spread_over_tasks(spark, skewed):
+def test_hot_key_is_spread_over_tasks(spark, skewed, always_salt):
     left, right = skewed
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -48,7 +61,7 @@ def test_hot_key_is_spread_over_tasks(spark, skewed):
     assert tasks > 1
 
 
-def test_jobs_on_a_skewed_roster_match_sql(spark, scratch):
+def test_jobs_on_a_skewed_roster_match_sql(spark, scratch, always_salt):
     from seatledger import jobs, schemas
     from seatledger.plans import exposure as X
     from seatledger.plans import networks as N
