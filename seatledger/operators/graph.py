@@ -136,11 +136,14 @@ def contact_counts(edges: DataFrame, max_subset_tables: int = MAX_SUBSET_TABLES)
     seated only at one of their tables are summed from head counts, and bridge
     people sharing a table with them are counted distinct through a join.
     """
-    per_person = (edges.groupBy(PERSON)
-                  .agg(F.sort_array(F.collect_list(TABLE)).alias("_tables"))
-                  .withColumn("num_tables", F.size("_tables").cast("long")))
-    regular = per_person.where(F.col("num_tables") <= max_subset_tables)
+    per_person = edges.groupBy(PERSON).agg(F.count(F.lit(1)).alias("num_tables"))
     heavy = per_person.where(F.col("num_tables") > max_subset_tables)
+    # Table lists are gathered only for people at few tables, so no row grows large.
+    regular = (edges.join(per_person.where(F.col("num_tables") <= max_subset_tables),
+                          PERSON, "left_semi")
+               .groupBy(PERSON)
+               .agg(F.sort_array(F.collect_list(TABLE)).alias("_tables"),
+                    F.count(F.lit(1)).alias("num_tables")))
     heavy_edges = edges.join(heavy.select(PERSON), PERSON, "left_semi")
 
     head_counts = edges.groupBy(TABLE).agg(F.count(F.lit(1)).alias("_c"))
