@@ -192,8 +192,8 @@ def reported_attendees(seating: DataFrame, reports: DataFrame) -> DataFrame:
     report_rows = (reports.select(strip_ws("pi_id").alias("pi_id"),
                                   strip_ws("pi_test").alias("pi_test"))
                    .where(F.col("pi_id").isNotNull()))
-    return (trimmed_seating(seating)
-            .join(report_rows, "pi_id", "inner")
+    # Reports are the side where one id can repeat very often, so they are salted.
+    return (salted_join(report_rows, trimmed_seating(seating), "pi_id", "inner")
             .select("pi_id", "pi_name", "pi_table", "pi_test"))
 
 
@@ -246,9 +246,9 @@ FROM {REPORTS_TRIMMED} r WHERE pi_id IS NOT NULL GROUP BY pi_id
 def orphan_reports(reports: DataFrame, seating: DataFrame) -> DataFrame:
     """Report rows whose trimmed id is null or names nobody on the seating roster."""
     seated = trimmed_seating(seating).select("pi_id").distinct()
-    return (reports.select(strip_ws("pi_id").alias("pi_id"), strip_ws("pi_test").alias("pi_test"),
-                           "reported_at", "received_at")
-            .join(seated, "pi_id", "left_anti"))
+    report_rows = reports.select(strip_ws("pi_id").alias("pi_id"),
+                                 strip_ws("pi_test").alias("pi_test"), "reported_at", "received_at")
+    return salted_join(report_rows, seated, "pi_id", "left_anti")
 
 
 ORPHAN_REPORTS_SQL = f"""
