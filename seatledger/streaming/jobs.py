@@ -222,24 +222,39 @@ def start_daily_purchase_totals(purchases: DataFrame, out: str, checkpoint: str,
     """Per-day totals with distinct buyers, late rows counted in their own day.
 
     Distinct counts cannot be kept by a streaming aggregation, so each batch is
-    reduced to (date, CustID) partial sums and merged into a state table of such
-    pairs; the daily totals are recomputed from it after every batch.
+    reduced to (date, CustID) pairs.  Pairs seen for the first time (an anti join
+    against the pairs stored by earlier batches) are stored append-only, one folder
+    per batch, and counted as new buyers of their date; the per-date totals (one row
+    per date) are then advanced by the batch's counts, spend and new buyers.
     """
     partials = purchases.select(utc_date("TransTime").alias("purchase_date"), "CustID",
                                 to_cents("TransTotal").alias("cents"))
-    state = f"{out}/_pairs"
+    pairs_folder, totals_folder = f"{out}/_pairs", f"{out}/_totals"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         pairs = (batch.groupBy("purchase_date", "CustID")
-                 .agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("cents")))
-        merged = merge_batch(pairs, state, batch_id, ["purchase_date", "CustID"], ["n", "cents"])
-        daily = (merged.groupBy("purchase_date")
-                 .agg(F.sum("n").alias("num_purchases"),
-                      F.count("CustID").alias("num_customers"),
-                      F.sum("cents").alias("cents"))
-                 .select("purchase_date", "num_purchases", "num_customers",
-                         from_cents("cents").alias("total_spent")))
-        write_snapshot(daily, out, batch_id)
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("cents"))
+                 .checkpoint())
+        new_pairs = pairs.where(F.col("CustID").isNotNull()).select("purchase_date", "CustID")
+        if path_exists(spark, pairs_folder):
+            seen = spark.read.parquet(pairs_folder).where(F.col("batch") < batch_id)
+            new_pairs = new_pairs.join(seen.select("purchase_date", "CustID"),
+                                       ["purchase_date", "CustID"], "left_anti")
+        new_pairs.write.mode("overwrite").parquet(f"{pairs_folder}/batch={batch_id}")
+        stored = spark.read.parquet(f"{pairs_folder}/batch={batch_id}")
+        buyers = stored.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("new_buyers"))
+        deltas = (pairs.groupBy("purchase_date")
+                  .agg(F.sum("n").alias("n"), F.sum("cents").alias("cents"))
+                  .join(buyers, "purchase_date", "left")
+                  .select("purchase_date", "n", "cents",
+                          F.coalesce("new_buyers", F.lit(0)).alias("buyers")))
+        totals = merge_batch(deltas, totals_folder, batch_id, ["purchase_date"],
+                             ["n", "cents", "buyers"])
+        write_snapshot(totals.select("purchase_date", F.col("n").alias("num_purchases"),
+                                     F.col("buyers").alias("num_customers"),
+                                     from_cents("cents").alias("total_spent")),
+                       out, batch_id)
 
     writer = (partials.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(process))

@@ -73,3 +73,30 @@ def test_closed_hours_match_the_batch_totals(spark, sf001):
     streamed = {key(r) for r in streams.stream_hourly_totals_with_watermark(spark, sf001)
                 .collect()}
     assert streamed and streamed <= batch
+
+
+def test_daily_totals_over_several_batches(spark, sf001, scratch):
+    from seatledger.streaming.sinks import read_latest
+    purchases = jobs._t(spark, sf001, "purchases")
+    purchases.repartition(3, "TransID").write.parquet(f"{scratch}/purchases")
+    source = table_stream(spark, f"{scratch}/purchases", schemas.PURCHASES,
+                          max_files_per_trigger=1)
+    query = streams.start_daily_purchase_totals(source, f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert query.lastProgress is not None and query.lastProgress["batchId"] >= 2
+    schema = jobs.daily_purchase_totals(spark, sf001).schema
+    assert_same_multiset(spark_rows(read_latest(spark, f"{scratch}/out", schema)),
+                         spark_rows(jobs.daily_purchase_totals(spark, sf001)))
+
+
+def test_exposure_alerts_over_several_batches(spark, sf001, scratch):
+    from seatledger.streaming.sinks import read_latest
+    reports = jobs._t(spark, sf001, "reports")
+    reports.repartition(4).write.parquet(f"{scratch}/reports")
+    source = table_stream(spark, f"{scratch}/reports", schemas.REPORTS, max_files_per_trigger=1)
+    seating = jobs._t(spark, sf001, "seating")
+    streams.start_exposure_alerts(source, seating, f"{scratch}/out",
+                                  f"{scratch}/ckpt").awaitTermination()
+    expected = jobs.exposed_by_reports(spark, sf001)
+    assert_same_multiset(spark_rows(read_latest(spark, f"{scratch}/out", expected.schema)),
+                         spark_rows(expected))
