@@ -55,10 +55,11 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Write ``df`` as a folder of CSV part files with a header; return the row count.
 
     The count is gathered while writing (an ``Observation``), not by a second scan.
+    By default an existing folder is an error; jobs write to a fresh folder each run.
     """
     observation = Observation("csv_write")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
@@ -78,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.schema(schema).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Write ``df`` as a Parquet table; return the row count observed while writing."""
     observation = Observation("parquet_write")
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)

@@ -32,8 +32,8 @@ from seatledger.sources.csv_files import WRITE_OPTIONS, read_csv
 from seatledger.sources.tables import table_path
 from seatledger.sources.upload_lines import (file_headers, files_named, judge_quoted,
                                              kind_of_line)
-from seatledger.streaming.sinks import (merge_batch, path_exists, read_latest, table_stream,
-                                        write_snapshot)
+from seatledger.streaming.sinks import (merge_batch, read_latest, read_parts, table_stream,
+                                        write_part, write_snapshot)
 
 
 def _trigger(writer, trigger: dict | None):
@@ -237,12 +237,9 @@ def start_daily_purchase_totals(purchases: DataFrame, out: str, checkpoint: str,
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("cents"))
                  .checkpoint())
         new_pairs = pairs.where(F.col("CustID").isNotNull()).select("purchase_date", "CustID")
-        if path_exists(spark, pairs_folder):
-            seen = spark.read.parquet(pairs_folder).where(F.col("batch") < batch_id)
-            new_pairs = new_pairs.join(seen.select("purchase_date", "CustID"),
-                                       ["purchase_date", "CustID"], "left_anti")
-        new_pairs.write.mode("overwrite").parquet(f"{pairs_folder}/batch={batch_id}")
-        stored = spark.read.parquet(f"{pairs_folder}/batch={batch_id}")
+        seen = read_parts(spark, pairs_folder, new_pairs.schema, before=batch_id)
+        new_pairs = new_pairs.join(seen, ["purchase_date", "CustID"], "left_anti")
+        stored = spark.read.parquet(write_part(new_pairs, pairs_folder, batch_id))
         buyers = stored.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("new_buyers"))
         deltas = (pairs.groupBy("purchase_date")
                   .agg(F.sum("n").alias("n"), F.sum("cents").alias("cents"))
@@ -310,9 +307,8 @@ def start_purchase_upload_ingest(lines: DataFrame, out: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = judge_quoted(kind_of_line(batch), PURCHASE_FIELDS)
-        parsed.rows.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
-        parsed.quarantine.write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch={batch_id}")
+        write_part(parsed.rows, f"{out}/rows", batch_id)
+        write_part(parsed.quarantine, f"{out}/quarantine", batch_id)
 
     writer = with_header.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, trigger).start()
@@ -322,6 +318,4 @@ def stream_purchase_upload_ingest(spark, tables_dir):
     out, ckpt = _folders(spark, "stream_purchase_upload_ingest")
     _finish(start_purchase_upload_ingest(_stream(spark, tables_dir, "upload_lines"), out, ckpt))
     schema = uploads.ingest_purchase_uploads(_static(spark, tables_dir, "upload_lines")).rows.schema
-    if not path_exists(spark, f"{out}/rows"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out}/rows").select(*schema.fieldNames())
+    return read_parts(spark, f"{out}/rows", schema)

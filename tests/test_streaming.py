@@ -100,3 +100,15 @@ def test_exposure_alerts_over_several_batches(spark, sf001, scratch):
     expected = jobs.exposed_by_reports(spark, sf001)
     assert_same_multiset(spark_rows(read_latest(spark, f"{scratch}/out", expected.schema)),
                          spark_rows(expected))
+
+
+def test_replayed_batch_is_not_merged_twice(spark, scratch):
+    from seatledger.streaming.sinks import committed_parts, merge_batch, read_latest
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    folder = f"{scratch}/state"
+    merge_batch(df, folder, 0, ["k"], ["n"])
+    merge_batch(df, folder, 1, ["k"], ["n"])
+    merge_batch(df, folder, 1, ["k"], ["n"])
+    got = sorted(tuple(r) for r in read_latest(spark, folder, df.schema).collect())
+    assert got == [("a", 2), ("b", 4)]
+    assert len(committed_parts(spark, folder)) == 2
