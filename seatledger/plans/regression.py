@@ -162,7 +162,7 @@ def customer_spend_segments(purchases: DataFrame, customers: DataFrame, k: int =
                                 outputCol="_raw").transform(logged)
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True,
                             withStd=True).fit(assembled)
-    scaled = scaler.transform(assembled).persist()
+    scaled = scaler.transform(assembled).checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_cluster").fit(scaled)
     clustered = model.transform(scaled)
     # One row per cluster (k rows), so the unpartitioned window is over k rows only.
