@@ -28,6 +28,7 @@ from seatledger.operators.least_squares import (error_metrics, fit_from_sums, fi
                                                 normal_equation_sums, score, sum_columns)
 from seatledger.plans.sqltext import md5_prefix_sql
 from seatledger.plans.spending import age_band
+from seatledger.session import checkpoint_root
 
 FEATURES = ["Age", "Salary", "TransNumItems"]
 BAND_FEATURES = ["Salary", "TransNumItems"]
@@ -76,6 +77,7 @@ def fit_purchase_model(rows: DataFrame) -> DataFrame:
 
 def purchase_total_regression(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Train on 80%, report the model and its held-out RMSE and MAE in one row."""
+    checkpoint_root(purchases.sparkSession)
     rows = model_rows(purchases, customers).withColumn("split", split_side("TransID"))
     # One row, computed once; the test-side errors read it as a scalar subquery.
     model = fit_purchase_model(rows).checkpoint()
@@ -93,6 +95,7 @@ def purchase_total_regression(purchases: DataFrame, customers: DataFrame) -> Dat
 
 def score_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Every joined row, train and test, with its split, label and model prediction."""
+    checkpoint_root(purchases.sparkSession)
     rows = model_rows(purchases, customers).withColumn("split", split_side("TransID"))
     model = fit_purchase_model(rows).checkpoint()
     return score(rows, model, FEATURES).select(
@@ -106,6 +109,7 @@ def regression_cross_validation(purchases: DataFrame, customers: DataFrame,
     Training sums for fold k are the total sums minus fold k's sums, so every
     fold's model comes from the same single aggregation pass.
     """
+    checkpoint_root(purchases.sparkSession)
     rows = model_rows(purchases, customers).withColumn("fold", hash_fold("TransID", folds))
     per_fold = normal_equation_sums(rows, FEATURES, LABEL, ["fold"]).checkpoint()
     cols = sum_columns(FEATURES)
@@ -162,6 +166,7 @@ def customer_spend_segments(purchases: DataFrame, customers: DataFrame, k: int =
                                 outputCol="_raw").transform(logged)
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True,
                             withStd=True).fit(assembled)
+    checkpoint_root(purchases.sparkSession)
     scaled = scaler.transform(assembled).checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_cluster").fit(scaled)
     clustered = model.transform(scaled)

@@ -27,7 +27,7 @@ from seatledger.functions.money import from_cents, sum_cents, to_cents
 from seatledger.functions.timeparts import utc_date
 from seatledger.plans import exposure, spending, uploads
 from seatledger.plans.uploads import PURCHASE_FIELDS, PURCHASES_FILE
-from seatledger.session import job_folder
+from seatledger.session import checkpoint_root, job_folder
 from seatledger.sources.csv_files import WRITE_OPTIONS, read_csv
 from seatledger.sources.tables import table_path
 from seatledger.sources.upload_lines import (file_headers, files_named, judge_quoted,
@@ -227,6 +227,7 @@ def start_daily_purchase_totals(purchases: DataFrame, out: str, checkpoint: str,
     per batch, and counted as new buyers of their date; the per-date totals (one row
     per date) are then advanced by the batch's counts, spend and new buyers.
     """
+    checkpoint_root(purchases.sparkSession)
     partials = purchases.select(utc_date("TransTime").alias("purchase_date"), "CustID",
                                 to_cents("TransTotal").alias("cents"))
     pairs_folder, totals_folder = f"{out}/_pairs", f"{out}/_totals"
