@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seatledger import schemas
 from seatledger.functions.money import from_cents, sum_cents, to_cents
 from seatledger.functions.timeparts import utc_date
+from seatledger.operators.skew import salted_join
 from seatledger.plans import exposure, spending, uploads
 from seatledger.plans.uploads import PURCHASE_FIELDS, PURCHASES_FILE
 from seatledger.session import checkpoint_root, job_folder
@@ -268,18 +269,37 @@ def stream_daily_purchase_totals(spark, tables_dir):
 
 def start_exposure_alerts(reports: DataFrame, seating: DataFrame, out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Keep the exposed, unreported contact list current as reports arrive.
+    """Keep the list of exposed, unreported contacts current as reports arrive.
 
-    Reported ids accumulate in a state table (merged per batch); after each batch the
-    list is rebuilt from the roster and all ids so far, so a person reported later
-    leaves the list.
+    Reported ids and exposed tables are kept append-only, each batch storing only
+    the ids and tables it sees first.  The list is then updated, not rebuilt:
+
+        new list = (old list without newly reported people)
+                   + (roster rows at newly exposed tables, without anyone reported)
+
+    which equals the roster rows at all exposed tables without all reported people,
+    because both the tables and the reported ids only grow.
     """
-    reported_state = f"{out}/_reported"
+    checkpoint_root(reports.sparkSession)
+    roster = exposure.trimmed_seating(seating)
+    ids_folder, tables_folder = f"{out}/_reported", f"{out}/_tables"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ids = exposure.reported_ids(batch).withColumn("n", F.lit(1).cast("long"))
-        everyone = merge_batch(ids, reported_state, batch_id, ["pi_id"], ["n"])
-        write_snapshot(exposure.exposed_by_reports(seating, everyone), out, batch_id)
+        spark = batch.sparkSession
+        batch_ids = exposure.reported_ids(batch)
+        seen_ids = read_parts(spark, ids_folder, batch_ids.schema, before=batch_id)
+        new_ids = spark.read.parquet(write_part(
+            batch_ids.join(seen_ids, "pi_id", "left_anti"), ids_folder, batch_id))
+        touched = roster.join(new_ids, "pi_id", "left_semi").select("pi_table").distinct()
+        seen_tables = read_parts(spark, tables_folder, touched.schema, before=batch_id)
+        new_tables = spark.read.parquet(write_part(
+            touched.join(seen_tables, "pi_table", "left_anti"), tables_folder, batch_id))
+        everyone = seen_ids.unionByName(new_ids)
+        previous = read_latest(spark, out, roster.schema, before=batch_id)
+        kept = previous.join(new_ids, "pi_id", "left_anti")
+        added = (salted_join(roster, new_tables, "pi_table", "left_semi")
+                 .join(everyone, "pi_id", "left_anti"))
+        write_snapshot(kept.unionByName(added.select(*roster.columns)).distinct(), out, batch_id)
 
     writer = reports.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, trigger).start()
