@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatledger import jobs, schemas
 from seatledger.sources.tables import table_path
@@ -112,3 +113,29 @@ def test_replayed_batch_is_not_merged_twice(spark, scratch):
     got = sorted(tuple(r) for r in read_latest(spark, folder, df.schema).collect())
     assert got == [("a", 2), ("b", 4)]
     assert len(committed_parts(spark, folder)) == 2
+
+
+def test_hourly_totals_over_arrival_ordered_batches(spark, sf001, scratch):
+    # The table is stored in arrival order; replay it as eight chunks written one
+    # after another, so that each chunk is one micro-batch and the watermark moves.
+    ordered = jobs._t(spark, sf001, "purchases").withColumn(
+        "_arrival", F.monotonically_increasing_id())
+    cuts = [None] + ordered.approxQuantile("_arrival", [i / 8 for i in range(1, 8)], 0.001) + [None]
+    for i in range(8):
+        part = ordered
+        if cuts[i] is not None:
+            part = part.where(F.col("_arrival") > cuts[i])
+        if cuts[i + 1] is not None:
+            part = part.where(F.col("_arrival") <= cuts[i + 1])
+        part.drop("_arrival").write.parquet(f"{scratch}/arrivals/{i:04d}")
+    source = table_stream(spark, f"{scratch}/arrivals/*", schemas.PURCHASES,
+                          max_files_per_trigger=1)
+    query = streams.start_hourly_totals(source, f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 8
+    emitted = spark.read.parquet(f"{scratch}/out")
+    assert emitted.count() == emitted.select("hour_start").distinct().count()
+    batch = {r.hour_start: r.num_purchases for r in jobs.hourly_purchase_totals(spark, sf001)
+             .collect()}
+    for r in emitted.collect():
+        assert r.num_purchases <= batch[r.hour_start]
