@@ -160,6 +160,8 @@ def customer_spend_segments(purchases: DataFrame, customers: DataFrame, k: int =
                     F.coalesce("num_purchases", F.lit(0)).alias("num_purchases"),
                     F.coalesce("total_items", F.lit(0)).cast("long").alias("total_items"),
                     from_cents(F.coalesce("cents", F.lit(0))).alias("total_spent")))
+    if base.isEmpty():
+        return base.select("CustID", F.lit(None).cast("int").alias("segment"), *SEGMENT_FEATURES)
     logged = base.select("*", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0)))
                                 .alias(f"_log_{c}") for c in SEGMENT_FEATURES])
     assembled = VectorAssembler(inputCols=[f"_log_{c}" for c in SEGMENT_FEATURES],
