@@ -37,8 +37,6 @@ def normal_equation_sums(df: DataFrame, features: list[str], label: str,
                          group_cols: list[str] | None = None) -> DataFrame:
     """Per group: n, sum of each feature and the label, cross products and label squares."""
     keys = list(group_cols or [])
-    if not keys:
-        df, keys = df.withColumn(_ONE, F.lit(0)), [_ONE]
     x = [F.col(f).cast("double") for f in features]
     y = F.col(label).cast("double")
     aggs = [F.count(F.lit(1)).cast("double").alias("n"), F.sum(y).alias("sy"),
@@ -46,6 +44,9 @@ def normal_equation_sums(df: DataFrame, features: list[str], label: str,
     aggs += [F.sum(x[i]).alias(f"sx{i}") for i in range(len(features))]
     aggs += [F.sum(x[i] * y).alias(f"sxy{i}") for i in range(len(features))]
     aggs += [F.sum(x[i] * x[j]).alias(f"sxx{i}_{j}") for i, j in _pairs(features)]
+    if not keys:
+        # A global aggregation gives one row even for no input (n = 0, no model).
+        return df.agg(*aggs).withColumn(_ONE, F.lit(0))
     return df.groupBy(*keys).agg(*aggs)
 
 

@@ -28,3 +28,9 @@ def test_job_on_empty_tables(spark, empty_tables, name):
     rows = job(spark, empty_tables).collect()
     if name not in ONE_ROW_OR_MORE:
         assert rows == []
+
+
+def test_regression_on_empty_tables_reports_one_empty_model(spark, empty_tables):
+    row = jobs.purchase_total_regression(spark, empty_tables).collect()
+    assert len(row) == 1 and (row[0].n_train, row[0].n_test) == (0, 0)
+    assert row[0].intercept is None and row[0].rmse is None
