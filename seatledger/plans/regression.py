@@ -7,11 +7,12 @@ split is the same on any number of partitions and in any engine.  Models are
 ordinary least squares with an intercept and no regularisation, fitted from
 aggregated normal-equation sums (``seatledger.operators.least_squares``).
 
-Scale notes: the row-level join is needed because every row carries its own
-features; the walk-in account's hot CustID is split by adaptive skew-join
-handling, and the customers side is broadcast only when measured small.  Fitting
-is one aggregation pass and scoring one more; cross-validation and per-band models
-fit all their folds or bands in those same two passes.
+Scale notes: models are fitted from per-customer purchase moments joined to the
+customers rows, which gives exactly the normal-equation sums of the row-level join
+without forming it, and takes the walk-in account's hot CustID out of the join.
+Rows are joined one by one only where each row is needed: scoring and the mean
+absolute error (that join is salted for hot keys).  Per-band models and their
+RMSE need no row-level pass at all.
 """
 
 from __future__ import annotations
@@ -56,6 +57,94 @@ WHERE c.Age IS NOT NULL AND c.Salary IS NOT NULL AND p.TransNumItems IS NOT NULL
 """
 
 
+# Features taken from the purchase row; the others come from the customers row.
+PURCHASE_SIDE = {"TransNumItems"}
+
+
+def purchase_moments(purchases: DataFrame, *keys: str) -> DataFrame:
+    """Per CustID (and ``keys``): purchase rows and sums of items, total and products.
+
+    Pre-aggregating purchases per customer before the join is exact for the
+    normal-equation sums: a customers row joined to a customer's purchases adds
+    its own feature values times these sums.  It also takes hot customers (the
+    walk-in register account) out of the join.
+    """
+    items = F.col("TransNumItems").cast("double")
+    total = F.col("TransTotal").cast("double")
+    return (purchases.where(F.col("CustID").isNotNull() & F.col("TransTotal").isNotNull()
+                            & F.col("TransNumItems").isNotNull())
+            .groupBy("CustID", *keys)
+            .agg(F.count(F.lit(1)).cast("double").alias("m_n"),
+                 F.sum(items).alias("m_i"), F.sum(items * items).alias("m_ii"),
+                 F.sum(total).alias("m_y"), F.sum(total * total).alias("m_yy"),
+                 F.sum(items * total).alias("m_iy")))
+
+
+def customer_features(customers: DataFrame) -> DataFrame:
+    """Customers rows with both features present (every row, repeats included)."""
+    return (customers.where(F.col("CustID").isNotNull() & F.col("Age").isNotNull()
+                            & F.col("Salary").isNotNull())
+            .select("CustID", "Age", "Salary"))
+
+
+def _x(feature: str):
+    if feature in PURCHASE_SIDE:
+        return F.col("m_i")
+    return F.col(feature).cast("double") * F.col("m_n")
+
+
+def _xy(feature: str):
+    if feature in PURCHASE_SIDE:
+        return F.col("m_iy")
+    return F.col(feature).cast("double") * F.col("m_y")
+
+
+def _xx(first: str, second: str):
+    if first in PURCHASE_SIDE and second in PURCHASE_SIDE:
+        return F.col("m_ii")
+    if first in PURCHASE_SIDE or second in PURCHASE_SIDE:
+        customer_side = second if first in PURCHASE_SIDE else first
+        return F.col(customer_side).cast("double") * F.col("m_i")
+    return F.col(first).cast("double") * F.col(second).cast("double") * F.col("m_n")
+
+
+def model_sums(joined: DataFrame, features: list[str], group_cols: list[str]) -> DataFrame:
+    """Normal-equation sums over joined rows, from purchase moments joined to customers.
+
+    Gives the same columns as ``normal_equation_sums`` over the row-level join.
+    """
+    p = len(features)
+    aggs = [F.coalesce(F.sum("m_n"), F.lit(0.0)).alias("n"), F.sum("m_y").alias("sy"),
+            F.sum("m_yy").alias("syy")]
+    aggs += [F.sum(_x(features[i])).alias(f"sx{i}") for i in range(p)]
+    aggs += [F.sum(_xy(features[i])).alias(f"sxy{i}") for i in range(p)]
+    aggs += [F.sum(_xx(features[i], features[j])).alias(f"sxx{i}_{j}")
+             for i in range(p) for j in range(i, p)]
+    if not group_cols:
+        return joined.agg(*aggs)
+    return joined.groupBy(*group_cols).agg(*aggs)
+
+
+def rmse_from_sums(sums: DataFrame, models: DataFrame, features: list[str],
+                   keys: list[str]) -> DataFrame:
+    """Root mean squared error of each group's model on its own rows, from the sums.
+
+    SSE = sum of (y - b0 - b.x)^2 expands into the sums already aggregated, so no
+    second pass over the rows is needed.
+    """
+    p = len(features)
+    b0 = F.col("intercept")
+    b = [F.col(f"coef_{f}") for f in features]
+    sse = F.col("syy") - F.lit(2.0) * b0 * F.col("sy") + b0 * b0 * F.col("n")
+    for i in range(p):
+        sse = sse - F.lit(2.0) * b[i] * F.col(f"sxy{i}") + F.lit(2.0) * b0 * b[i] * F.col(f"sx{i}")
+        for j in range(p):
+            name = f"sxx{min(i, j)}_{max(i, j)}"
+            sse = sse + b[i] * b[j] * F.col(name)
+    joined = models.join(sums, keys)
+    return joined.select(*keys, F.sqrt(F.greatest(sse, F.lit(0.0)) / F.col("n")).alias("rmse"))
+
+
 def purchase_split(purchases: DataFrame) -> DataFrame:
     """Each distinct TransID with its side of the 80/20 hash split."""
     return (purchases.select("TransID").distinct()
@@ -75,13 +164,22 @@ def fit_purchase_model(rows: DataFrame) -> DataFrame:
     return fit_ols(train, FEATURES, LABEL)
 
 
+def _split_sums(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    moments = purchase_moments(purchases.withColumn("split", split_side("TransID")), "split")
+    joined = moments.join(customer_features(customers), "CustID")
+    return model_sums(joined.where(F.col("split") == F.lit("train")), FEATURES, [])
+
+
 def purchase_total_regression(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """Train on 80%, report the model and its held-out RMSE and MAE in one row."""
+    """Train on 80%, report the model and its held-out RMSE and MAE in one row.
+
+    The model comes from per-customer moments (no row-level join); only the test
+    rows are joined row by row, because the mean absolute error needs each row.
+    """
     checkpoint_root(purchases.sparkSession)
-    rows = model_rows(purchases, customers).withColumn("split", split_side("TransID"))
     # One row, computed once; the test-side errors read it as a scalar subquery.
-    model = fit_purchase_model(rows).checkpoint()
-    test = rows.where(F.col("split") == F.lit("test"))
+    model = fit_from_sums(_split_sums(purchases, customers), FEATURES).checkpoint()
+    test = model_rows(purchases.where(split_side("TransID") == F.lit("test")), customers)
     errors = error_metrics(score(test, model, FEATURES), LABEL)
     held_out = errors.select(F.struct("n_scored", "rmse", "mae").alias("e")).scalar()
     return model.select(F.col("n_rows").alias("n_train"),
@@ -96,8 +194,8 @@ def purchase_total_regression(purchases: DataFrame, customers: DataFrame) -> Dat
 def score_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Every joined row, train and test, with its split, label and model prediction."""
     checkpoint_root(purchases.sparkSession)
+    model = fit_from_sums(_split_sums(purchases, customers), FEATURES).checkpoint()
     rows = model_rows(purchases, customers).withColumn("split", split_side("TransID"))
-    model = fit_purchase_model(rows).checkpoint()
     return score(rows, model, FEATURES).select(
         "TransID", "split", F.col(LABEL).alias("label"), "prediction")
 
@@ -106,17 +204,20 @@ def regression_cross_validation(purchases: DataFrame, customers: DataFrame,
                                 folds: int = FOLDS) -> DataFrame:
     """Five-fold cross-validation over hashed TransID folds: one row per held-out fold.
 
-    Training sums for fold k are the total sums minus fold k's sums, so every
-    fold's model comes from the same single aggregation pass.
+    Per-fold sums come from per-customer moments; training sums for fold k are the
+    total minus fold k's sums, so every fold's model comes from one small
+    aggregation.  The errors need each row, so rows are scored in one pass.
     """
     checkpoint_root(purchases.sparkSession)
-    rows = model_rows(purchases, customers).withColumn("fold", hash_fold("TransID", folds))
-    per_fold = normal_equation_sums(rows, FEATURES, LABEL, ["fold"]).checkpoint()
+    moments = purchase_moments(purchases.withColumn("fold", hash_fold("TransID", folds)), "fold")
+    joined = moments.join(customer_features(customers), "CustID")
+    per_fold = model_sums(joined, FEATURES, ["fold"]).checkpoint()
     cols = sum_columns(FEATURES)
     totals = per_fold.select(F.struct(*[F.sum(c).alias(c) for c in cols]).alias("t")).scalar()
     complement = per_fold.select(
         "fold", *[(totals.getField(c) - F.col(c)).alias(c) for c in cols])
     models = fit_from_sums(complement, FEATURES, ["fold"])
+    rows = model_rows(purchases, customers).withColumn("fold", hash_fold("TransID", folds))
     metrics = error_metrics(score(rows, models, FEATURES, ["fold"]), LABEL, ["fold"])
     all_folds = rows.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
     return (all_folds.join(models.select("fold", "n_rows"), "fold", "left")
@@ -126,12 +227,17 @@ def regression_cross_validation(purchases: DataFrame, customers: DataFrame,
 
 
 def regression_by_age_band(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """A separate model of TransTotal on Salary and TransNumItems per ten-year age band."""
-    rows = model_rows(purchases, customers).withColumn("age_band", age_band())
-    models = fit_ols(rows, BAND_FEATURES, LABEL, ["age_band"])
-    metrics = error_metrics(score(rows, models, BAND_FEATURES, ["age_band"]), LABEL,
-                            ["age_band"])
-    return (models.join(metrics, "age_band", "left")
+    """A separate model of TransTotal on Salary and TransNumItems per ten-year age band.
+
+    Fitted and evaluated entirely from per-customer moments joined to customers, so
+    no row-level join is needed: the RMSE on the band's own rows comes from the sums.
+    """
+    joined = (purchase_moments(purchases).join(customer_features(customers), "CustID")
+              .withColumn("age_band", age_band()))
+    sums = model_sums(joined, BAND_FEATURES, ["age_band"])
+    models = fit_from_sums(sums, BAND_FEATURES, ["age_band"])
+    errors = rmse_from_sums(sums, models, BAND_FEATURES, ["age_band"])
+    return (models.join(errors, "age_band", "left")
             .select("age_band", "n_rows",
                     F.col("coef_Salary").alias("coef_salary"),
                     F.col("coef_TransNumItems").alias("coef_items"), "intercept",
