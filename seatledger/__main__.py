@@ -22,6 +22,7 @@ from seatledger.session import build_session
 from seatledger.sources.csv_files import write_parquet
 from seatledger.sources.tables import read_table
 from seatledger.streaming import jobs as streams
+from seatledger.streaming.sinks import path_exists
 
 
 def job_names() -> list[str]:
@@ -56,6 +57,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     job = resolve(args.job)
     spark = build_session(f"seatledger-{args.job}", master=args.master)
+    if args.out and path_exists(spark, args.out):
+        spark.stop()
+        raise SystemExit(f"{args.out} already exists; results are never written over, "
+                         "so name a new folder")
     result = job(spark, args.tables)
     report = {"job": args.job}
     if args.out:
