@@ -16,6 +16,8 @@ import inspect
 import json
 import sys
 
+from pyspark.sql import SparkSession
+
 from seatledger import jobs
 from seatledger.plans import uploads
 from seatledger.session import build_session
@@ -56,9 +58,11 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     job = resolve(args.job)
+    started_here = SparkSession.getActiveSession() is None
     spark = build_session(f"seatledger-{args.job}", master=args.master)
     if args.out and path_exists(spark, args.out):
-        spark.stop()
+        if started_here:
+            spark.stop()
         raise SystemExit(f"{args.out} already exists; results are never written over, "
                          "so name a new folder")
     result = job(spark, args.tables)
@@ -76,7 +80,8 @@ def main(argv: list[str] | None = None) -> int:
             report["quarantined_to"] = args.out.rstrip("/") + "_quarantine"
             write_parquet(parsed.quarantine, report["quarantined_to"])
     print(json.dumps(report, default=str))
-    spark.stop()
+    if started_here:
+        spark.stop()
     return 0
 
 
