@@ -319,19 +319,34 @@ def start_purchase_upload_ingest(lines: DataFrame, out: str, checkpoint: str,
                                  trigger: dict | None = None) -> StreamingQuery:
     """Parse purchase upload lines as they arrive; rows and quarantine per batch.
 
-    A line needs its file's header (line 1) to be classified, so lines are joined to
-    header lines with a stream-stream join: a line waits in the join state until its
-    file's header has arrived.
+    A line needs its file's header (line 1) to be classified.  Headers seen so far
+    are kept append-only (one row per file); each batch parses the lines whose
+    file header is known and keeps the rest as pending lines, retried with the
+    next batch.  Pending lines are only those that arrive before their file's first
+    line, so the state stays small, unlike a stream-stream join, which would keep
+    every line.
     """
+    checkpoint_root(lines.sparkSession)
     purchase_lines = files_named(lines, PURCHASES_FILE).select("source_file", "line_no", "value")
-    with_header = purchase_lines.join(file_headers(purchase_lines), "source_file")
+    headers_folder, pending_folder = f"{out}/_headers", f"{out}/_pending"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = judge_quoted(kind_of_line(batch), PURCHASE_FIELDS)
+        spark = batch.sparkSession
+        arrived = batch.checkpoint()
+        write_part(file_headers(arrived), headers_folder, batch_id)
+        headers = read_parts(spark, headers_folder, file_headers(arrived).schema,
+                             before=batch_id + 1)
+        waiting = read_latest(spark, pending_folder, arrived.schema, before=batch_id)
+        candidates = salted_join(arrived.unionByName(waiting), headers, "source_file", "left")
+        ready = candidates.where(F.col("_header").isNotNull())
+        parsed = judge_quoted(kind_of_line(ready), PURCHASE_FIELDS)
         write_part(parsed.rows, f"{out}/rows", batch_id)
         write_part(parsed.quarantine, f"{out}/quarantine", batch_id)
+        write_snapshot(candidates.where(F.col("_header").isNull()).select(*arrived.columns),
+                       pending_folder, batch_id)
 
-    writer = with_header.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    writer = (purchase_lines.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(process))
     return _trigger(writer, trigger).start()
 
 

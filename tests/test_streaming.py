@@ -139,3 +139,29 @@ def test_hourly_totals_over_arrival_ordered_batches(spark, sf001, scratch):
              .collect()}
     for r in emitted.collect():
         assert r.num_purchases <= batch[r.hour_start]
+
+
+def test_upload_ingest_waits_for_late_headers(spark, scratch):
+    # Invented upload lines for the test: file B's header arrives in a later batch
+    # than its data lines, and file A repeats its header mid-file.
+    first = [(1, "up/b1/A/Purchases.csv", 1, "TransID,CustID,TransTotal,TransNumItems,TransDesc"),
+             (2, "up/b1/A/Purchases.csv", 2, "1,5,2.50,1,a"),
+             (3, "up/b1/B/Purchases.csv", 2, "2,6,3.50,2,b"),
+             (4, "up/b1/A/Purchases.csv", 3, "TransID,CustID,TransTotal,TransNumItems,TransDesc")]
+    second = [(5, "up/b1/B/Purchases.csv", 1, "TransID,CustID,TransTotal,TransNumItems,TransDesc"),
+              (6, "up/b1/B/Purchases.csv", 3, "3,7,N/A,1,c")]
+    spark.createDataFrame(first, schemas.UPLOAD_LINES).coalesce(1).write.parquet(
+        f"{scratch}/lines/0000")
+    spark.createDataFrame(second, schemas.UPLOAD_LINES).coalesce(1).write.parquet(
+        f"{scratch}/lines/0001")
+    source = table_stream(spark, f"{scratch}/lines/*", schemas.UPLOAD_LINES,
+                          max_files_per_trigger=1)
+    streams.start_purchase_upload_ingest(source, f"{scratch}/out",
+                                         f"{scratch}/ckpt").awaitTermination()
+    from seatledger.plans.uploads import ingest_purchase_uploads
+    from seatledger.streaming.sinks import read_parts
+    expected = ingest_purchase_uploads(
+        spark.createDataFrame(first + second, schemas.UPLOAD_LINES))
+    got = read_parts(spark, f"{scratch}/out/rows", expected.rows.schema)
+    assert_same_multiset(spark_rows(got), spark_rows(expected.rows))
+    assert sorted(r.line_no for r in got.collect()) == [2, 2]
