@@ -9,11 +9,14 @@ sink's content, which is what a batch job over the same rows returns.
 
 Scale notes: the stateless jobs (sick alerts, report joins, the small-purchase
 sink) keep no state.  Running totals keep one state row per key in the state
-store.  De-duplication keeps every TransID seen (no watermark, because a copy can
-arrive arbitrarily late); for large volumes run it with the RocksDB state store
-provider (``spark.sql.streaming.stateStore.providerClass``).  The hourly job is
-the one place a watermark applies: it emits each hour once it is closed and
-drops rows later than the allowed delay.
+store and publish a snapshot per micro-batch.  Jobs whose state Spark cannot keep
+(distinct buyers per day, the exposure list, upload headers) keep it in
+append-only tables written per micro-batch.  De-duplication keeps every TransID
+seen (no watermark, because a copy can arrive arbitrarily late); for large volumes
+run it with the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``).  The hourly job is the one
+place a watermark applies: it emits each hour once the watermark has passed its
+end, and drops rows for hours that were already closed.
 """
 
 from __future__ import annotations
