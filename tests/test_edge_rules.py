@@ -34,3 +34,28 @@ def test_report_lag_truncates_toward_zero(spark):
     row = exposure.report_arrival_lag(spark.createDataFrame(rows, schemas.REPORTS)).first()
     # Lags are 1, 86,400 and -1 seconds; only lags above one day count as late.
     assert (row.num_reports, row.max_lag_seconds, row.num_late) == (3, 86400, 0)
+
+
+def _purchases(spark, rows):
+    return spark.createDataFrame(
+        [(i, c, t, 1, "x", datetime(2026, 3, 2)) for i, (c, t) in enumerate(rows)],
+        schemas.PURCHASES)
+
+
+def test_purchase_share_threshold_is_inclusive(spark):
+    from seatledger.plans import spending
+    # Invented purchases for the test: 100 rows with a customer, customer 7 holds
+    # exactly one of them (exactly 1%), and one row has no customer.
+    rows = [(1, 1.0)] * 98 + [(7, 1.0), (8, 1.0), (None, 1.0)]
+    shares = {r.CustID: (r.num_purchases, r.share) for r in spending.customer_purchase_share(
+        _purchases(spark, rows)).collect()}
+    assert shares[7] == (1, 0.01) and shares[8] == (1, 0.01) and shares[1] == (98, 0.98)
+    assert None not in shares
+
+
+def test_top_spenders_break_ties_by_customer(spark):
+    from seatledger.plans import spending
+    rows = [(5, 10.10), (5, 20.10), (3, 30.20), (9, 30.20), (4, 1.0), (2, None)]
+    top = [tuple(r) for r in spending.top_customers_by_spend(_purchases(spark, rows), k=3)
+           .collect()]
+    assert top == [(1, 3, 30.2), (2, 5, 30.2), (3, 9, 30.2)]
