@@ -165,3 +165,28 @@ def test_upload_ingest_waits_for_late_headers(spark, scratch):
     got = read_parts(spark, f"{scratch}/out/rows", expected.rows.schema)
     assert_same_multiset(spark_rows(got), spark_rows(expected.rows))
     assert sorted(r.line_no for r in got.collect()) == [2, 2]
+
+
+@pytest.mark.parametrize("table,start,batch_job", [
+    ("purchases", "start_customer_running_spend", "customer_spend_totals"),
+    ("purchases", "start_overspender_alerts", "overspenders"),
+    ("attendees", "start_table_status", "table_status"),
+])
+def test_running_results_over_several_batches(spark, sf001, scratch, table, start, batch_job):
+    from seatledger.functions.money import from_cents
+    from seatledger.streaming.sinks import read_latest
+    jobs._t(spark, sf001, table).repartition(3).write.parquet(f"{scratch}/{table}")
+    source = table_stream(spark, f"{scratch}/{table}", schemas.TABLES[table],
+                          max_files_per_trigger=1)
+    args = [jobs._t(spark, sf001, "customers")] if start == "start_overspender_alerts" else []
+    query = getattr(streams, start)(source, *args, f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
+    expected = getattr(jobs, batch_job)(spark, sf001)
+    latest = spark.read.parquet(f"{scratch}/out/_manifest")
+    got = read_latest(spark, f"{scratch}/out", spark.read.parquet(
+        latest.orderBy(F.col("batch_id").desc()).first()["path"]).schema)
+    if start == "start_customer_running_spend":
+        got = got.select("CustID", "num_purchases", "total_items",
+                         from_cents("spent_cents").alias("total_spent"))
+    assert_same_multiset(spark_rows(got), spark_rows(expected))
