@@ -335,17 +335,16 @@ def start_purchase_upload_ingest(lines: DataFrame, out: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = batch.checkpoint()
-        write_part(file_headers(arrived), headers_folder, batch_id)
-        headers = read_parts(spark, headers_folder, file_headers(arrived).schema,
+        write_part(file_headers(batch), headers_folder, batch_id)
+        headers = read_parts(spark, headers_folder, file_headers(batch).schema,
                              before=batch_id + 1)
-        waiting = read_latest(spark, pending_folder, arrived.schema, before=batch_id)
-        candidates = salted_join(arrived.unionByName(waiting), headers, "source_file", "left")
+        waiting = read_latest(spark, pending_folder, batch.schema, before=batch_id)
+        candidates = salted_join(batch.unionByName(waiting), headers, "source_file", "left")
         ready = candidates.where(F.col("_header").isNotNull())
         parsed = judge_quoted(kind_of_line(ready), PURCHASE_FIELDS)
         write_part(parsed.rows, f"{out}/rows", batch_id)
         write_part(parsed.quarantine, f"{out}/quarantine", batch_id)
-        write_snapshot(candidates.where(F.col("_header").isNull()).select(*arrived.columns),
+        write_snapshot(candidates.where(F.col("_header").isNull()).select(*batch.columns),
                        pending_folder, batch_id)
 
     writer = (purchase_lines.writeStream.option("checkpointLocation", checkpoint)
