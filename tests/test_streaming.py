@@ -190,3 +190,17 @@ def test_running_results_over_several_batches(spark, sf001, scratch, table, star
         got = got.select("CustID", "num_purchases", "total_items",
                          from_cents("spent_cents").alias("total_spent"))
     assert_same_multiset(spark_rows(got), spark_rows(expected))
+
+
+def test_dedup_catches_copies_in_later_batches(spark, sf001, scratch):
+    purchases = jobs._t(spark, sf001, "purchases")
+    # Every batch file also carries a copy of the same first purchase, so copies of
+    # one transaction arrive in three different micro-batches.
+    first = purchases.orderBy("TransID").limit(1)
+    for i, part in enumerate(purchases.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        part.unionByName(first).coalesce(1).write.parquet(f"{scratch}/p/{i:04d}")
+    source = table_stream(spark, f"{scratch}/p/*", schemas.PURCHASES, max_files_per_trigger=1)
+    streams.start_dedup_purchases(source, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.count() == got.select("TransID").distinct().count()
+    assert_same_multiset(spark_rows(got), spark_rows(jobs.distinct_purchases(spark, sf001)))
