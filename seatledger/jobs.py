@@ -28,33 +28,34 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 # --- contact tracing ---------------------------------------------------------------
 
-def sick_attendees(spark, tables_dir):
+def sick_attendees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.sick_attendees(_t(spark, tables_dir, "attendees"))
 
 
-def preview_sick_attendees(spark, tables_dir):
+def preview_sick_attendees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.preview_sick_attendees(_t(spark, tables_dir, "attendees"))
 
 
-def reported_attendees(spark, tables_dir):
+def reported_attendees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.reported_attendees(_t(spark, tables_dir, "seating"),
                                        _t(spark, tables_dir, "reports"))
 
 
-def exposed_attendees(spark, tables_dir):
+def exposed_attendees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.exposed_attendees(_t(spark, tables_dir, "attendees"))
 
 
-def table_status(spark, tables_dir):
+def table_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.table_status(_t(spark, tables_dir, "attendees"))
 
 
-def exposed_by_reports(spark, tables_dir):
+def exposed_by_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.exposed_by_reports(_t(spark, tables_dir, "seating"),
                                        _t(spark, tables_dir, "reports"))
 
 
-def roster_without_tests(spark, tables_dir, out_dir: str | None = None):
+def roster_without_tests(spark: SparkSession, tables_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
     """Store the roster without test results as its own Parquet table; return it."""
     out = out_dir or job_folder(spark, "roster_without_tests")
     rows = write_parquet(exposure.roster_without_tests(_t(spark, tables_dir, "attendees")), out)
@@ -62,7 +63,8 @@ def roster_without_tests(spark, tables_dir, out_dir: str | None = None):
     return spark.read.schema(schemas.SEATING).parquet(out)
 
 
-def reports_from_tests(spark, tables_dir, out_dir: str | None = None):
+def reports_from_tests(spark: SparkSession, tables_dir: str,
+                       out_dir: str | None = None) -> DataFrame:
     """Store one positive report per sick roster row as its own Parquet table; return it."""
     out = out_dir or job_folder(spark, "reports_from_tests")
     result = exposure.reports_from_tests(_t(spark, tables_dir, "attendees"))
@@ -71,57 +73,57 @@ def reports_from_tests(spark, tables_dir, out_dir: str | None = None):
     return spark.read.schema(result.schema).parquet(out)
 
 
-def sick_prevalence(spark, tables_dir):
+def sick_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.sick_prevalence(_t(spark, tables_dir, "attendees"))
 
 
-def table_exposure_summary(spark, tables_dir):
+def table_exposure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.table_exposure_summary(_t(spark, tables_dir, "attendees"))
 
 
-def test_value_profile(spark, tables_dir):
+def test_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.test_value_profile(_t(spark, tables_dir, "attendees"))
 
 
-def first_reports(spark, tables_dir):
+def first_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.first_reports(_t(spark, tables_dir, "reports"))
 
 
-def exposure_timeline(spark, tables_dir):
+def exposure_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.exposure_timeline(_t(spark, tables_dir, "seating"),
                                       _t(spark, tables_dir, "reports"))
 
 
-def orphan_reports(spark, tables_dir):
+def orphan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.orphan_reports(_t(spark, tables_dir, "reports"),
                                    _t(spark, tables_dir, "seating"))
 
 
-def unreported_sick(spark, tables_dir):
+def unreported_sick(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.unreported_sick(_t(spark, tables_dir, "attendees"),
                                      _t(spark, tables_dir, "reports"))
 
 
-def report_arrival_lag(spark, tables_dir):
+def report_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.report_arrival_lag(_t(spark, tables_dir, "reports"))
 
 
-def people_at_several_tables(spark, tables_dir):
+def people_at_several_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.people_at_several_tables(_t(spark, tables_dir, "seating"))
 
 
-def roster_reconciliation(spark, tables_dir):
+def roster_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.roster_reconciliation(_t(spark, tables_dir, "attendees"),
                                           _t(spark, tables_dir, "seating"))
 
 
 # --- purchase analytics ------------------------------------------------------------
 
-def _small(spark, tables_dir):
+def _small(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.small_purchases(_t(spark, tables_dir, "purchases"))
 
 
-def small_purchases(spark, tables_dir, out_dir: str | None = None):
+def small_purchases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the small purchases as a CSV folder and return them as read back."""
     out = out_dir or job_folder(spark, "small_purchases")
     rows = write_csv(_small(spark, tables_dir), out)
@@ -129,16 +131,17 @@ def small_purchases(spark, tables_dir, out_dir: str | None = None):
     return read_csv(spark, out, schemas.PURCHASES)
 
 
-def small_purchases_csv_round_trip(spark, tables_dir, out_dir: str | None = None):
+def small_purchases_csv_round_trip(spark: SparkSession, tables_dir: str,
+                                   out_dir: str | None = None) -> DataFrame:
     """Write the small purchases as CSV and read them back with the schema."""
     return small_purchases(spark, tables_dir, out_dir)
 
 
-def basket_size_stats(spark, tables_dir):
+def basket_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.basket_size_stats(_small(spark, tables_dir))
 
 
-def cohort_spend(spark, tables_dir, out_dir: str | None = None):
+def cohort_spend(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the 18-21 cohort totals as a CSV folder and return them as read back."""
     out = out_dir or job_folder(spark, "cohort_spend")
     result = spending.cohort_spend(_small(spark, tables_dir), _t(spark, tables_dir, "customers"))
@@ -147,67 +150,68 @@ def cohort_spend(spark, tables_dir, out_dir: str | None = None):
     return read_csv(spark, out, result.schema)
 
 
-def overspenders(spark, tables_dir):
+def overspenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.overspenders(_small(spark, tables_dir), _t(spark, tables_dir, "customers"))
 
 
-def top_overspenders(spark, tables_dir):
+def top_overspenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.top_overspenders(_small(spark, tables_dir),
                                      _t(spark, tables_dir, "customers"))
 
 
-def overspenders_all_purchases(spark, tables_dir):
+def overspenders_all_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.overspenders_all_purchases(_t(spark, tables_dir, "purchases"),
                                                _t(spark, tables_dir, "customers"))
 
 
-def customer_spend_totals(spark, tables_dir):
+def customer_spend_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.customer_spend_totals(_t(spark, tables_dir, "purchases"))
 
 
-def monthly_customer_spend(spark, tables_dir):
+def monthly_customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.monthly_customer_spend(_t(spark, tables_dir, "purchases"))
 
 
-def daily_purchase_totals(spark, tables_dir):
+def daily_purchase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.daily_purchase_totals(_t(spark, tables_dir, "purchases"))
 
 
-def approx_daily_distinct_customers(spark, tables_dir):
+def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.approx_daily_distinct_customers(_t(spark, tables_dir, "purchases"))
 
 
-def hourly_purchase_totals(spark, tables_dir):
+def hourly_purchase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.hourly_purchase_totals(_t(spark, tables_dir, "purchases"))
 
 
-def spend_by_age_band(spark, tables_dir):
+def spend_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.spend_by_age_band(_t(spark, tables_dir, "purchases"),
                                       _t(spark, tables_dir, "customers"))
 
 
-def top_customers_by_spend(spark, tables_dir):
+def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.top_customers_by_spend(_t(spark, tables_dir, "purchases"))
 
 
-def customer_purchase_share(spark, tables_dir):
+def customer_purchase_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.customer_purchase_share(_t(spark, tables_dir, "purchases"))
 
 
-def basket_size_exact_median(spark, tables_dir):
+def basket_size_exact_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.basket_size_exact_median(_t(spark, tables_dir, "purchases"))
 
 
-def approx_spend_quartiles_by_age_band(spark, tables_dir):
+def approx_spend_quartiles_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.approx_spend_quartiles_by_age_band(_t(spark, tables_dir, "purchases"),
                                                        _t(spark, tables_dir, "customers"))
 
 
-def approx_customer_spend_quantiles(spark, tables_dir):
+def approx_customer_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.approx_customer_spend_quantiles(_t(spark, tables_dir, "purchases"))
 
 
-def distinct_purchases(spark, tables_dir, out_dir: str | None = None):
+def distinct_purchases(spark: SparkSession, tables_dir: str,
+                       out_dir: str | None = None) -> DataFrame:
     """Store the de-duplicated purchases as a Parquet table and return it as read back."""
     out = out_dir or job_folder(spark, "distinct_purchases")
     rows = write_parquet(spending.distinct_purchases(_t(spark, tables_dir, "purchases")), out)
@@ -215,110 +219,110 @@ def distinct_purchases(spark, tables_dir, out_dir: str | None = None):
     return spark.read.schema(schemas.PURCHASES).parquet(out)
 
 
-def orphan_purchases(spark, tables_dir):
+def orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.orphan_purchases(_t(spark, tables_dir, "purchases"),
                                      _t(spark, tables_dir, "customers"))
 
 
 # --- uploads -----------------------------------------------------------------------
 
-def ingest_attendee_uploads(spark, tables_dir):
+def ingest_attendee_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.ingest_attendee_uploads(_t(spark, tables_dir, "upload_lines")).rows
 
 
-def ingest_seating_uploads(spark, tables_dir):
+def ingest_seating_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.ingest_seating_uploads(_t(spark, tables_dir, "upload_lines")).rows
 
 
-def ingest_report_uploads(spark, tables_dir):
+def ingest_report_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.ingest_report_uploads(_t(spark, tables_dir, "upload_lines")).rows
 
 
-def ingest_customer_uploads(spark, tables_dir):
+def ingest_customer_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.ingest_customer_uploads(_t(spark, tables_dir, "upload_lines")).rows
 
 
-def ingest_purchase_uploads(spark, tables_dir):
+def ingest_purchase_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.ingest_purchase_uploads(_t(spark, tables_dir, "upload_lines")).rows
 
 
-def upload_file_profile(spark, tables_dir):
+def upload_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.upload_file_profile(_t(spark, tables_dir, "upload_lines"))
 
 
-def upload_table_status(spark, tables_dir):
+def upload_table_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.upload_table_status(_t(spark, tables_dir, "upload_lines"))
 
 
-def upload_exposed_by_reports(spark, tables_dir):
+def upload_exposed_by_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.upload_exposed_by_reports(_t(spark, tables_dir, "upload_lines"))
 
 
 # --- data quality ------------------------------------------------------------------
 
-def purchase_quality_report(spark, tables_dir):
+def purchase_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.purchase_quality_report(_t(spark, tables_dir, "purchases"),
                                            _t(spark, tables_dir, "customers"))
 
 
-def customer_quality_report(spark, tables_dir):
+def customer_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.customer_quality_report(_t(spark, tables_dir, "customers"))
 
 
-def customer_versions(spark, tables_dir):
+def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.customer_versions(_t(spark, tables_dir, "customers"))
 
 
-def customer_latest_version(spark, tables_dir):
+def customer_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.customer_latest_version(_t(spark, tables_dir, "customers"))
 
 
 # --- regression --------------------------------------------------------------------
 
-def purchase_split(spark, tables_dir):
+def purchase_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.purchase_split(_t(spark, tables_dir, "purchases"))
 
 
-def purchase_total_regression(spark, tables_dir):
+def purchase_total_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.purchase_total_regression(_t(spark, tables_dir, "purchases"),
                                                 _t(spark, tables_dir, "customers"))
 
 
-def score_purchases(spark, tables_dir):
+def score_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.score_purchases(_t(spark, tables_dir, "purchases"),
                                       _t(spark, tables_dir, "customers"))
 
 
-def regression_cross_validation(spark, tables_dir):
+def regression_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.regression_cross_validation(_t(spark, tables_dir, "purchases"),
                                                   _t(spark, tables_dir, "customers"))
 
 
-def regression_by_age_band(spark, tables_dir):
+def regression_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.regression_by_age_band(_t(spark, tables_dir, "purchases"),
                                              _t(spark, tables_dir, "customers"))
 
 
-def customer_spend_segments(spark, tables_dir):
+def customer_spend_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.customer_spend_segments(_t(spark, tables_dir, "purchases"),
                                               _t(spark, tables_dir, "customers"))
 
 
 # --- exposure networks ------------------------------------------------------------
 
-def contact_counts(spark, tables_dir):
+def contact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return networks.contact_counts(_t(spark, tables_dir, "seating"))
 
 
-def multi_hop_exposure(spark, tables_dir):
+def multi_hop_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return networks.multi_hop_exposure(_t(spark, tables_dir, "seating"),
                                        _t(spark, tables_dir, "reports"))
 
 
-def exposure_hop_counts(spark, tables_dir):
+def exposure_hop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return networks.exposure_hop_counts(_t(spark, tables_dir, "seating"),
                                         _t(spark, tables_dir, "reports"))
 
 
-def seating_components(spark, tables_dir):
+def seating_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return networks.seating_components(_t(spark, tables_dir, "seating"))

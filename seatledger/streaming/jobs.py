@@ -73,7 +73,7 @@ def start_sick_alerts(attendees: DataFrame, out: str, checkpoint: str,
     return _trigger(writer, trigger).start(out)
 
 
-def stream_sick_alerts(spark, tables_dir):
+def stream_sick_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_sick_alerts")
     _finish(start_sick_alerts(_stream(spark, tables_dir, "attendees"), out, ckpt))
     return spark.read.parquet(out)
@@ -87,7 +87,7 @@ def start_reported_attendees(reports: DataFrame, seating: DataFrame, out: str,
     return _trigger(writer, trigger).start(out)
 
 
-def stream_reported_attendees(spark, tables_dir):
+def stream_reported_attendees(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_reported_attendees")
     _finish(start_reported_attendees(_stream(spark, tables_dir, "reports"),
                                      _static(spark, tables_dir, "seating"), out, ckpt))
@@ -103,7 +103,7 @@ def start_small_purchases_sink(purchases: DataFrame, out: str, checkpoint: str,
     return _trigger(writer, trigger).start(out)
 
 
-def stream_small_purchases_sink(spark, tables_dir):
+def stream_small_purchases_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_small_purchases_sink")
     _finish(start_small_purchases_sink(_stream(spark, tables_dir, "purchases"), out, ckpt))
     return read_csv(spark, out, schemas.PURCHASES)
@@ -117,7 +117,7 @@ def start_dedup_purchases(purchases: DataFrame, out: str, checkpoint: str,
     return _trigger(writer, trigger).start(out)
 
 
-def stream_dedup_purchases(spark, tables_dir):
+def stream_dedup_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_dedup_purchases")
     _finish(start_dedup_purchases(_stream(spark, tables_dir, "purchases"), out, ckpt))
     return spark.read.parquet(out)
@@ -140,7 +140,7 @@ def start_hourly_totals(purchases: DataFrame, out: str, checkpoint: str,
     return _trigger(writer, trigger).start(out)
 
 
-def stream_hourly_totals_with_watermark(spark, tables_dir):
+def stream_hourly_totals_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_hourly_totals_with_watermark")
     _finish(start_hourly_totals(_stream(spark, tables_dir, "purchases"), out, ckpt))
     return spark.read.parquet(out)
@@ -165,7 +165,7 @@ def start_table_status(attendees: DataFrame, out: str, checkpoint: str,
     return _snapshot_sink(table_status_stream(attendees), out, checkpoint, "complete", trigger)
 
 
-def stream_table_status(spark, tables_dir):
+def stream_table_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_table_status")
     stream = _stream(spark, tables_dir, "attendees")
     _finish(start_table_status(stream, out, ckpt))
@@ -186,7 +186,7 @@ def start_customer_running_spend(purchases: DataFrame, out: str, checkpoint: str
     return _snapshot_sink(_running_spend(purchases), out, checkpoint, "complete", trigger)
 
 
-def stream_customer_running_spend(spark, tables_dir):
+def stream_customer_running_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_customer_running_spend")
     _finish(start_customer_running_spend(_stream(spark, tables_dir, "purchases"), out, ckpt))
     latest = read_latest(spark, out, _running_spend(_static(spark, tables_dir,
@@ -211,7 +211,7 @@ def start_overspender_alerts(purchases: DataFrame, customers: DataFrame, out: st
     return _trigger(writer, trigger).start()
 
 
-def stream_overspender_alerts(spark, tables_dir):
+def stream_overspender_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_overspender_alerts")
     customers = _static(spark, tables_dir, "customers")
     _finish(start_overspender_alerts(_stream(spark, tables_dir, "purchases"), customers,
@@ -263,7 +263,7 @@ def start_daily_purchase_totals(purchases: DataFrame, out: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def stream_daily_purchase_totals(spark, tables_dir):
+def stream_daily_purchase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_daily_purchase_totals")
     _finish(start_daily_purchase_totals(_stream(spark, tables_dir, "purchases"), out, ckpt))
     schema = spending.daily_purchase_totals(_static(spark, tables_dir, "purchases")).schema
@@ -308,7 +308,7 @@ def start_exposure_alerts(reports: DataFrame, seating: DataFrame, out: str, chec
     return _trigger(writer, trigger).start()
 
 
-def stream_exposure_alerts(spark, tables_dir):
+def stream_exposure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_exposure_alerts")
     seating = _static(spark, tables_dir, "seating")
     _finish(start_exposure_alerts(_stream(spark, tables_dir, "reports"), seating, out, ckpt))
@@ -352,7 +352,7 @@ def start_purchase_upload_ingest(lines: DataFrame, out: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def stream_purchase_upload_ingest(spark, tables_dir):
+def stream_purchase_upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_purchase_upload_ingest")
     _finish(start_purchase_upload_ingest(_stream(spark, tables_dir, "upload_lines"), out, ckpt))
     schema = uploads.ingest_purchase_uploads(_static(spark, tables_dir, "upload_lines")).rows.schema
