@@ -85,6 +85,10 @@ def test_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.test_value_profile(_t(spark, tables_dir, "attendees"))
 
 
+def report_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exposure.report_value_profile(_t(spark, tables_dir, "reports"))
+
+
 def first_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.first_reports(_t(spark, tables_dir, "reports"))
 

@@ -361,3 +361,16 @@ p AS (SELECT s.pi_id, min(t.exposed_at) AS exposed_at FROM s JOIN t USING (pi_ta
 SELECT {utc_date_sql('exposed_at')} AS exposure_date, count(*) AS num_newly_exposed
 FROM p GROUP BY 1
 """
+
+
+def report_value_profile(reports: DataFrame) -> DataFrame:
+    """Each raw reported result as stored (null included), its trimmed form and row count."""
+    return (reports.groupBy(F.col("pi_test").alias("raw_value"))
+            .agg(F.count(F.lit(1)).alias("num_rows"))
+            .select("raw_value", strip_ws("raw_value").alias("trimmed_value"), "num_rows"))
+
+
+REPORT_VALUE_PROFILE_SQL = f"""
+SELECT pi_test AS raw_value, {strip_sql('pi_test')} AS trimmed_value, count(*) AS num_rows
+FROM reports GROUP BY pi_test
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("orphan_reports", X.ORPHAN_REPORTS_SQL),
     ("unreported_sick", X.UNREPORTED_SICK_SQL),
     ("test_value_profile", X.TEST_VALUE_PROFILE_SQL),
+    ("report_value_profile", X.REPORT_VALUE_PROFILE_SQL),
     ("people_at_several_tables", X.PEOPLE_AT_SEVERAL_TABLES_SQL),
     ("roster_reconciliation", X.ROSTER_RECONCILIATION_SQL),
     ("report_arrival_lag", X.REPORT_ARRIVAL_LAG_SQL),
