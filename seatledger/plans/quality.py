@@ -1,7 +1,7 @@
 """Data-quality reports and customer record versions.
 
 Reports return one row per named check with the number of rows failing it, so a
-delivery can be judged before the spending jobs run.  Each report is a handful of
+delivery can be checked before the spending jobs run.  Each report is a handful of
 aggregations in one or two passes; results are stacked into (check, num_rows)
 rows with ``stack`` and combined with ``union``, never with a cross join.
 """

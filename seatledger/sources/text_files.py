@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.functions.text import strip_ws
-from seatledger.sources.upload_lines import BLANK, DATA, HEADER, Ingested, judge_plain
+from seatledger.sources.upload_lines import BLANK, DATA, HEADER, Ingested, parse_plain_lines
 
 
 def read_delimited_text(spark: SparkSession, path: str, columns: list[str]) -> Ingested:
@@ -26,7 +26,7 @@ def read_delimited_text(spark: SparkSession, path: str, columns: list[str]) -> I
     lines = spark.read.text(path).select(
         F.input_file_name().alias("source_file"), F.lit(None).cast("int").alias("line_no"),
         "value", kind.alias("kind"))
-    return judge_plain(lines, columns)
+    return parse_plain_lines(lines, columns)
 
 
 def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:

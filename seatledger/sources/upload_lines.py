@@ -117,14 +117,14 @@ def parse_decimal(text: Column) -> tuple[Column, Column]:
     return value, t.isNull() | (t == F.lit("")) | value.isNotNull()
 
 
-def _finish(judged: DataFrame, values: list[Column]) -> Ingested:
-    """Split lines judged with ``_outcome`` into rows, quarantine and a summary."""
+def _finish(assessed: DataFrame, values: list[Column]) -> Ingested:
+    """Split lines assessed with ``_outcome`` into rows, quarantine and a summary."""
     kept = F.col("_outcome") == F.lit("kept")
     is_data = F.col("kind") == F.lit(DATA)
-    rows = judged.where(kept).select("source_file", "line_no", *values)
-    quarantine = (judged.where(is_data & ~kept)
+    rows = assessed.where(kept).select("source_file", "line_no", *values)
+    quarantine = (assessed.where(is_data & ~kept)
                   .select("source_file", "line_no", "value", F.col("_outcome").alias("reason")))
-    summary = judged.agg(
+    summary = assessed.agg(
         F.count(F.lit(1)).alias("lines_read"),
         F.count_if(~is_data).alias("lines_dropped"),
         F.count_if(is_data & ~kept).alias("lines_quarantined"),
@@ -134,18 +134,18 @@ def _finish(judged: DataFrame, values: list[Column]) -> Ingested:
 
 def ingest_plain(lines: DataFrame, file_name: str, columns: list[str]) -> Ingested:
     """Parse plain comma-separated files into text columns; short lines are quarantined."""
-    return judge_plain(classify_lines(files_named(lines, file_name)), columns)
+    return parse_plain_lines(classify_lines(files_named(lines, file_name)), columns)
 
 
-def judge_plain(classified: DataFrame, columns: list[str]) -> Ingested:
+def parse_plain_lines(classified: DataFrame, columns: list[str]) -> Ingested:
     """Split classified lines at every comma into trimmed text ``columns``."""
-    judged = classified.withColumn("_fields", split_plain("value")).withColumn(
+    assessed = classified.withColumn("_fields", split_plain("value")).withColumn(
         "_outcome",
         F.when(F.col("kind") != F.lit(DATA), F.col("kind"))
          .when(F.size("_fields") >= len(columns), F.lit("kept"))
          .otherwise(F.lit("short line")))
     values = [field(F.col("_fields"), i).alias(name) for i, name in enumerate(columns)]
-    return _finish(judged, values)
+    return _finish(assessed, values)
 
 
 @dataclass
@@ -161,10 +161,10 @@ def ingest_quoted(lines: DataFrame, file_name: str, fields: list[TypedField]) ->
     missing trailing fields and empty fields are null, extra fields are ignored,
     and text fields keep their characters exactly.
     """
-    return judge_quoted(classify_lines(files_named(lines, file_name)), fields)
+    return parse_quoted_lines(classify_lines(files_named(lines, file_name)), fields)
 
 
-def judge_quoted(classified: DataFrame, fields: list[TypedField]) -> Ingested:
+def parse_quoted_lines(classified: DataFrame, fields: list[TypedField]) -> Ingested:
     """Parse classified lines of quoted CSV files (see ``ingest_quoted``)."""
     tokens = F.col("_fields")
     values, numbers_ok = [], F.lit(True)
@@ -179,7 +179,7 @@ def judge_quoted(classified: DataFrame, fields: list[TypedField]) -> Ingested:
             value, ok = parse_integer(raw, "long" if spec.kind == "long" else "int")
         values.append(value.alias(spec.name))
         numbers_ok = numbers_ok & ok
-    judged = (classified
+    assessed = (classified
               .withColumn("_valid", quoting_is_valid("value"))
               .withColumn("_fields", F.when(F.col("_valid"), split_quoted("value")))
               .withColumn("_outcome",
@@ -187,4 +187,4 @@ def judge_quoted(classified: DataFrame, fields: list[TypedField]) -> Ingested:
                            .when(~F.col("_valid"), F.lit("bad quoting"))
                            .when(~numbers_ok, F.lit("bad number"))
                            .otherwise(F.lit("kept"))))
-    return _finish(judged, values)
+    return _finish(assessed, values)

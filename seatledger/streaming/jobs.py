@@ -34,7 +34,7 @@ from seatledger.plans.uploads import PURCHASE_FIELDS, PURCHASES_FILE
 from seatledger.session import checkpoint_root, job_folder
 from seatledger.sources.csv_files import WRITE_OPTIONS, read_csv
 from seatledger.sources.tables import table_path
-from seatledger.sources.upload_lines import (file_headers, files_named, judge_quoted,
+from seatledger.sources.upload_lines import (file_headers, files_named, parse_quoted_lines,
                                              kind_of_line)
 from seatledger.streaming.sinks import (merge_batch, read_latest, read_parts, table_stream,
                                         write_part, write_snapshot)
@@ -341,7 +341,7 @@ def start_purchase_upload_ingest(lines: DataFrame, out: str, checkpoint: str,
         waiting = read_latest(spark, pending_folder, batch.schema, before=batch_id)
         candidates = salted_join(batch.unionByName(waiting), headers, "source_file", "left")
         ready = candidates.where(F.col("_header").isNotNull())
-        parsed = judge_quoted(kind_of_line(ready), PURCHASE_FIELDS)
+        parsed = parse_quoted_lines(kind_of_line(ready), PURCHASE_FIELDS)
         write_part(parsed.rows, f"{out}/rows", batch_id)
         write_part(parsed.quarantine, f"{out}/quarantine", batch_id)
         write_snapshot(candidates.where(F.col("_header").isNull()).select(*batch.columns),
