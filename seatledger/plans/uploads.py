@@ -25,22 +25,27 @@ PURCHASE_FIELDS = [TypedField("TransID", "long"), TypedField("CustID", "long"),
 
 
 def ingest_attendee_uploads(lines: DataFrame) -> Ingested:
+    """Roster-with-results upload lines as text rows; short lines quarantined."""
     return ingest_plain(lines, ROSTER_FILE, ["pi_id", "pi_name", "pi_table", "pi_test"])
 
 
 def ingest_seating_uploads(lines: DataFrame) -> Ingested:
+    """Roster-without-results upload lines as text rows; short lines quarantined."""
     return ingest_plain(lines, SEATING_FILE, ["pi_id", "pi_name", "pi_table"])
 
 
 def ingest_report_uploads(lines: DataFrame) -> Ingested:
+    """Illness-report upload lines as text rows; short lines quarantined."""
     return ingest_plain(lines, REPORTS_FILE, ["pi_id", "pi_test"])
 
 
 def ingest_customer_uploads(lines: DataFrame) -> Ingested:
+    """Quoted customer CSV upload lines as typed rows; unparseable lines quarantined."""
     return ingest_quoted(lines, CUSTOMERS_FILE, CUSTOMER_FIELDS)
 
 
 def ingest_purchase_uploads(lines: DataFrame) -> Ingested:
+    """Quoted purchase CSV upload lines as typed rows; unparseable lines quarantined."""
     return ingest_quoted(lines, PURCHASES_FILE, PURCHASE_FIELDS)
 
 

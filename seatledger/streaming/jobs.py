@@ -135,6 +135,7 @@ def hourly_totals(purchases: DataFrame, allowed_delay: str = "2 hours") -> DataF
 def start_hourly_totals(purchases: DataFrame, out: str, checkpoint: str,
                         allowed_delay: str = "2 hours",
                         trigger: dict | None = None) -> StreamingQuery:
+    """Append final hourly purchase totals once each hour closes (watermarked)."""
     writer = (hourly_totals(purchases, allowed_delay).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, trigger).start(out)
