@@ -34,8 +34,9 @@ CHARS_AT_ONCE = 4_000_000
 class WordEncoder:
     """Encode texts word by word, each distinct word once.
 
-    For tokenizers that never join characters across white space: the ids of a text are
-    then those of its words in order. The words met so far are kept up to a fixed number.
+    For tokenizers that lower-case, never join characters across white space, and take
+    letters and punctuation apart: the ids of a text are then those of its words in order.
+    The words met so far are kept up to a fixed number.
     """
 
     def __init__(self, path: str):
@@ -46,16 +47,17 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids start (one more entry than texts)."""
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():
+            # Without special tokens, which are told by their case, capitals and closing
+            # punctuation need not make words of their own.
+            texts = pc.replace_substring_regex(
+                pc.ascii_lower(texts), r"(\pL)([.,!?;:]+)(\s|$)", r"\1 \2\3")
         split = pc.ascii_split_whitespace(texts)
         coded = pc.list_flatten(split).dictionary_encode()
-        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.known) > WORDS_HELD:
             self.known.clear()
-        new = [word for word in words if word not in self.known]
-        for word, encoding in zip(new, self.tokenizer.encode_batch(
-                new, add_special_tokens=False)):
-            self.known[word] = encoding.ids
-        ids = [self.known[word] for word in words]
+        ids = self._ids(coded.dictionary)
+        codes = coded.indices.to_numpy()
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         table = np.fromiter(chain.from_iterable(ids), "<u4", int(sizes.sum()))
         begins = np.cumsum(sizes) - sizes
@@ -66,6 +68,24 @@ class WordEncoder:
         text_ends = np.concatenate([[0], np.cumsum(per_text)]).astype(np.int64)
         return table[at], np.concatenate([[0], ends])[text_ends]
 
+    def _ids(self, words: pa.Array) -> list[list[int]]:
+        """The ids of each word; new words of letters only are encoded many at a time."""
+        letters = pc.match_substring_regex(words, r"^\pL+$").to_pylist()
+        words = words.to_pylist()
+        new = [(word, plain) for word, plain in zip(words, letters) if word not in self.known]
+        together = [word for word, plain in new if plain]
+        for first in range(0, len(together), 1000):
+            some = together[first:first + 1000]
+            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids = encoding.ids
+            starts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)).tolist()
+            for word, start, end in zip(some, starts, starts[1:]):
+                self.known[word] = ids[start:end]
+        for word, plain in new:
+            if not plain:
+                self.known[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return [self.known[word] for word in words]
+
 
 def slices(texts: pa.Array, chars: int = CHARS_AT_ONCE) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``chars`` bytes of text, or one longer text."""

@@ -24,9 +24,12 @@ def id_and_text(documents: DataFrame, id_col: str = "doc_id",
                             F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def ascii_lower(text: Column) -> Column:
+def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    text = F.col(text) if isinstance(text, str) else text
+    only_ascii = F.octet_length(text) == F.length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
