@@ -9,10 +9,10 @@ and not only by its digest, so two texts with one digest would stay apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.llm.tables import ascii_lower, id_and_text, read_input
+from seatledger.llm.tables import ascii_lower, id_and_text, read_input, stored
 
 
 def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -32,13 +32,15 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     ).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = salted.groupBy("text_sha256", "text").agg(
         F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-    members = digested.select("doc_id", "text_sha256")
-    joined = members.join(groups.drop("text"), "text_sha256")
-    same_id = Window.partitionBy("text_sha256", "doc_id").orderBy("keep_id")
+    # Both sides of the join are plain shuffles, so a text with very many copies is split.
+    members = digested.groupBy("text_sha256", "doc_id").count()
+    joined = members.join(stored(groups.drop("text"), "text-groups"), "text_sha256")
     return joined.select(
+        "doc_id", "keep_id", "group_size", "text_sha256",
+        F.explode(F.sequence(F.lit(1), "count")).alias("copy"),
+    ).select(
         "doc_id", "keep_id", "group_size",
-        (F.col("doc_id").eqNullSafe(F.col("keep_id"))
-         & (F.row_number().over(same_id) == 1)).alias("kept"),
+        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
         "text_sha256")
 
 
