@@ -170,6 +170,22 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         "component_id")
 
 
+def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """One document of each group stays, with all its columns: the one with the smallest id.
+
+    If that id is on several rows, one of them stays; documents without an id stay only if
+    their whole group has none.
+    """
+    groups = near_duplicates(documents, id_col, text_col)
+    number = F.coalesce("doc_id", F.lit(-2**63))
+    staying = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
+        number.alias("id")).agg(F.min("fingerprint"))
+    rows = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("id"),
+                            F.struct("*").alias("row"))
+    return rows.join(staying, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
+
+
 def simhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints over three-word shingles nearly agree."""
     return near_duplicates(read_input(spark, tables_dir, "documents"))

@@ -275,9 +275,10 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     spans = spans.unionByName(mixed.join(repeated, ["anchor", "context"]).select(
         "id", "digest", "start", end.alias("stop")))
 
-    single = contents.groupBy("anchor").agg(
+    single = stored(contents.groupBy("anchor").agg(
         F.min("n").alias("fewest"),
-        F.ceil(F.count("*") / runs_per_block).alias("blocks")).where("fewest = 1")
+        F.ceil(F.count("*") / runs_per_block).alias("blocks")).where("fewest = 1"),
+        "anchors-to-sort")
     open_runs = stored(contents.join(single.drop("fewest"), "anchor").select(
         "anchor", "run.*", "blocks",
         F.pmod("context", "blocks").alias("block")), "open-runs")
