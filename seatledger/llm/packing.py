@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 STATE = ("block int, island int, pieces array<long>, lengths array<int>, "
          "packings array<array<int>>")
 WORDS_HELD = 500_000
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 2_000_000
 
 
 class WordEncoder:
@@ -43,7 +43,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew: ``known`` numbers the words, ``ends`` says where their ids end."""
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids start (one more entry than texts)."""
@@ -55,21 +60,19 @@ class WordEncoder:
         split = pc.ascii_split_whitespace(texts)
         coded = pc.list_flatten(split).dictionary_encode()
         if len(self.known) > WORDS_HELD:
-            self.known.clear()
-        ids = self._ids(coded.dictionary)
-        codes = coded.indices.to_numpy()
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        table = np.fromiter(chain.from_iterable(ids), "<u4", int(sizes.sum()))
-        begins = np.cumsum(sizes) - sizes
-        lengths = sizes[codes]
+            self._forget()
+        numbers = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
+        borders = np.array(self.ends)
+        begins, lengths = borders[numbers], borders[numbers + 1] - borders[numbers]
         ends = np.cumsum(lengths)
-        at = np.repeat(begins[codes] - ends + lengths, lengths) + np.arange(lengths.sum())
+        at = np.repeat(begins - ends + lengths, lengths) + np.arange(lengths.sum())
         per_text = pc.list_value_length(split).to_numpy(zero_copy_only=False)
         text_ends = np.concatenate([[0], np.cumsum(per_text)]).astype(np.int64)
-        return table[at], np.concatenate([[0], ends])[text_ends]
+        ids = np.array(self.ids, "<u4")[at]
+        return ids, np.concatenate([[0], ends])[text_ends]
 
-    def _ids(self, words: pa.Array) -> list[list[int]]:
-        """The ids of each word; new words of letters only are encoded many at a time."""
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The number of each word; new words of letters only are encoded many at a time."""
         letters = pc.match_substring_regex(words, r"^\pL+$").to_pylist()
         words = words.to_pylist()
         new = [(word, plain) for word, plain in zip(words, letters) if word not in self.known]
@@ -77,14 +80,18 @@ class WordEncoder:
         for first in range(0, len(together), 1000):
             some = together[first:first + 1000]
             encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids = encoding.ids
-            starts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)).tolist()
-            for word, start, end in zip(some, starts, starts[1:]):
-                self.known[word] = ids[start:end]
+            ends = np.searchsorted(encoding.word_ids, np.arange(1, len(some) + 1))
+            self._learn(some, encoding.ids, ends)
         for word, plain in new:
             if not plain:
-                self.known[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return [self.known[word] for word in words]
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+                self._learn([word], ids, np.array([len(ids)]))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def _learn(self, words: list[str], ids: list[int], ends: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ends.extend((ends + len(self.ids)).tolist())
+        self.ids.extend(ids)
 
 
 def slices(texts: pa.Array, chars: int = CHARS_AT_ONCE) -> Iterator[tuple[int, int]]:
