@@ -27,7 +27,7 @@ from seatledger.llm.tables import id_and_text, parts_for, read_input, stored
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 STATE = ("block int, island int, pieces array<long>, lengths array<int>, "
          "packings array<array<int>>")
-WORDS_HELD = 500_000
+WORDS_HELD = 700_000
 CHARS_AT_ONCE = 2_000_000
 
 
@@ -76,23 +76,24 @@ class WordEncoder:
         letters = pc.match_substring_regex(words, r"^\pL+$").to_pylist()
         words = words.to_pylist()
         new = [(word, plain) for word, plain in zip(words, letters) if word not in self.known]
+        alone = [word for word, plain in new if not plain]
         together = [word for word, plain in new if plain]
         for first in range(0, len(together), 1000):
             some = together[first:first + 1000]
             encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            if encoding.word_ids[-1] != len(some) - 1:
+                alone += some  # lower-casing put a mark that is no letter into a word
+                continue
             ends = np.searchsorted(encoding.word_ids, np.arange(1, len(some) + 1))
-            self._learn(some, encoding.ids, ends)
-        for word, plain in new:
-            if not plain:
-                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-                self._learn([word], ids, np.array([len(ids)]))
+            self.known.update(zip(some, range(len(self.known), len(self.known) + len(some))))
+            self.ends.extend((ends + len(self.ids)).tolist())
+            self.ids.extend(encoding.ids)
+        for word in alone:
+            self.known[word] = len(self.known)
+            self.ids.extend(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            self.ends.append(len(self.ids))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
-    def _learn(self, words: list[str], ids: list[int], ends: np.ndarray) -> None:
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ends.extend((ends + len(self.ids)).tolist())
-        self.ids.extend(ids)
-
 
 def slices(texts: pa.Array, chars: int = CHARS_AT_ONCE) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``chars`` bytes of text, or one longer text."""
