@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.operators.skew import salted_join
+from seatledger.operators.skew import balanced_join
 from seatledger.session import checkpoint_root
 
 PERSON, TABLE = "pi_id", "pi_table"
@@ -65,7 +65,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_rounds: int | None =
         level += 1
         levels = levels.unionByName(next_tables.withColumn("level", F.lit(level)))
         frontier = next_tables
-    reached = (salted_join(edges, levels, TABLE)
+    reached = (balanced_join(edges, levels, TABLE)
                .groupBy(PERSON).agg((F.min("level") + 1).alias("hops")))
     return (reached.join(source_ids, PERSON, "left_anti")
             .select(PERSON, F.col("hops").cast("int").alias("hops")))
@@ -107,7 +107,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
             break
     table_label = (edges.select(TABLE).distinct().join(labels, TABLE, "left")
                    .select(TABLE, F.coalesce("label", TABLE).alias("label")))
-    person_label = (salted_join(edges, table_label, TABLE)
+    person_label = (balanced_join(edges, table_label, TABLE)
                     .groupBy(PERSON).agg(F.min("label").alias("label")))
     components = (person_label.groupBy("label")
                   .agg(F.min(PERSON).alias("component"),
@@ -149,7 +149,7 @@ def contact_counts(edges: DataFrame, max_subset_tables: int = MAX_SUBSET_TABLES)
     head_counts = edges.groupBy(TABLE).agg(F.count(F.lit(1)).alias("_c"))
     # Single tables (every regular person's own tables) join head counts by table
     # name, salted for a hall; larger subsets come only from bridge people.
-    singles = (salted_join(edges.join(regular.select(PERSON), PERSON, "left_semi"),
+    singles = (balanced_join(edges.join(regular.select(PERSON), PERSON, "left_semi"),
                            head_counts, TABLE)
                .groupBy(PERSON).agg(F.sum("_c").alias("_single_sum")))
     subsets = (regular.where(F.col("num_tables") >= 2)

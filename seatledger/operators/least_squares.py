@@ -27,6 +27,9 @@ _ONE = "_one_group"
 # A least-squares problem whose standardised design gives a Cholesky pivot below
 # this is treated as having no unique solution (collinear or constant features).
 SINGULAR_TOLERANCE = 1e-10
+# A feature whose standard deviation is below this share of its mean counts as constant:
+# sums of squares in double precision cannot tell such a spread from rounding.
+LEAST_SPREAD = 3e-6
 
 
 def _pairs(features: list[str]) -> list[tuple[int, int]]:
@@ -111,8 +114,7 @@ def _solve_expressions(sums: DataFrame, features: list[str], keys: list[str]) ->
     # Divisions above give null where a divisor is zero; such groups fail these tests.
     unique = n >= F.lit(p + 1)
     for i in range(p):
-        unique = unique & (F.col(f"sd{i}") > F.lit(1e-12) * F.greatest(F.lit(1.0),
-                                                                      F.abs(F.col(f"mx{i}"))))
+        unique = unique & (F.col(f"sd{i}") > F.lit(LEAST_SPREAD) * F.abs(F.col(f"mx{i}")))
         unique = unique & F.coalesce(F.col(f"piv{i}") >= F.lit(SINGULAR_TOLERANCE),
                                      F.lit(False))
     coefficients = [F.try_divide(F.col(f"b{i}"), F.col(f"sd{i}")) for i in range(p)]

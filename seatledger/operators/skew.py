@@ -2,79 +2,27 @@
 
 A shuffle join sends every row of a key to one task, so a key holding a third of
 the rows (a standing hall table, the walk-in register account, one huge upload
-file) makes one task do a third of the work.  Adaptive execution can split such a
-partition only when both join inputs are plain shuffles, which is not the case
-when the small side is a de-duplicated key set.  ``salted_join`` therefore finds
-the hot keys of the large side from a small deterministic sample, spreads those
-keys' rows over ``buckets`` salt values (by a hash of the whole row, so retries
-are deterministic), and replicates only the matching rows of the small side once
-per salt value.  Keys that are not hot join as usual.  Results are identical to a
-plain join for inner, left outer, left semi and left anti joins.
+file) makes one task do a third of the work.  Adaptive execution splits such a
+partition by its measured size, but only when both join inputs are plain shuffles,
+which a de-duplicated or aggregated key set is not.  ``balanced_join`` therefore
+checkpoints the key set first.  Rows that are equal in every column are split like
+any others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-SALT_BUCKETS = 32
-# Inputs the optimizer estimates below this size are joined plainly: a skewed key
-# in a join this small costs little, and looking for hot keys costs two jobs.  The
-# session setting ``seatledger.skew.minBytes`` overrides it.
-SKEW_MIN_BYTES = 256 * 1024 * 1024
-SAMPLE_FRACTION = 0.01
-# A key is hot when it holds at least this share of the sampled rows (so there are
-# at most 1 / HOT_SHARE hot keys) and at least HOT_MIN_SAMPLED rows of the sample.
-HOT_SHARE = 0.001
-HOT_MIN_SAMPLED = 50
-_SALT = "_salt"
+from seatledger.session import checkpoint_root
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = SAMPLE_FRACTION,
-             share: float = HOT_SHARE, min_sampled: int = HOT_MIN_SAMPLED,
-             seed: int = 17) -> list:
-    """Keys of ``df`` holding a large share of its rows, from a seeded sample.
+def balanced_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """``left.join(right, on, how)`` for a large ``left`` that may hold hot keys.
 
-    The list is bounded by 1 / ``share`` entries, so it is safe to send to every
-    task as literal values.
+    ``how`` is one of inner, left, left_semi and left_anti.  Streams are joined as
+    they are, because a stream cannot be checkpointed this way.
     """
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = sample.agg(F.count(F.lit(1))).scalar()
-    hot = counts.where((F.col("_n") >= F.lit(share) * total)
-                       & (F.col("_n") >= F.lit(min_sampled)))
-    return [row[0] for row in hot.limit(int(1 / share)).collect()]
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate for ``df`` (from file sizes; runs no job)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def _worth_salting(df: DataFrame) -> bool:
-    limit = int(df.sparkSession.conf.get("seatledger.skew.minBytes", str(SKEW_MIN_BYTES)))
-    size = estimated_bytes(df)
-    return size is None or size >= limit
-
-
-def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner",
-                hot: list | None = None, buckets: int = SALT_BUCKETS) -> DataFrame:
-    """``left.join(right, on, how)`` with the hot keys of ``left`` spread over tasks."""
     if left.isStreaming or right.isStreaming:
         return left.join(right, on, how)
-    if hot is None and not _worth_salting(left):
-        return left.join(right, on, how)
-    keys = hot_keys(left, on) if hot is None else hot
-    if not keys:
-        return left.join(right, on, how)
-    is_hot = F.col(on).isin(keys)
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted_left = left.withColumn(
-        _SALT, F.when(is_hot, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
-    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = right.withColumn(_SALT, F.explode(spread))
-    joined = salted_left.join(salted_right, [on, _SALT], how)
-    return joined.drop(_SALT)
+    checkpoint_root(left.sparkSession)
+    return left.join(right.checkpoint(), on, how)

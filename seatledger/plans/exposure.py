@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.text import label_when, strip_columns, strip_ws
 from seatledger.functions.timeparts import seconds_between, utc_date
-from seatledger.operators.skew import salted_join
+from seatledger.operators.skew import balanced_join
 from seatledger.plans.sqltext import (ATTENDEES_TRIMMED, REPORTS_TRIMMED, SEATING_TRIMMED,
                                       strip_sql, utc_date_sql)
 from seatledger.schemas import ROSTER_COLUMNS, SEATING_COLUMNS
@@ -94,7 +94,7 @@ def exposed_attendees(attendees: DataFrame) -> DataFrame:
     """Distinct 'not-sick' rows seated at a table with at least one 'sick' row."""
     roster = trimmed_roster(attendees)
     exposed_tables = roster.where(is_sick()).select("pi_table").distinct()
-    return (salted_join(roster.where(is_healthy()), exposed_tables, "pi_table", "left_semi")
+    return (balanced_join(roster.where(is_healthy()), exposed_tables, "pi_table", "left_semi")
             .select(*ROSTER_COLUMNS)
             .distinct())
 
@@ -193,7 +193,7 @@ def reported_attendees(seating: DataFrame, reports: DataFrame) -> DataFrame:
                                   strip_ws("pi_test").alias("pi_test"))
                    .where(F.col("pi_id").isNotNull()))
     # Reports are the side where one id can repeat very often, so they are salted.
-    return (salted_join(report_rows, trimmed_seating(seating), "pi_id", "inner")
+    return (balanced_join(report_rows, trimmed_seating(seating), "pi_id", "inner")
             .select("pi_id", "pi_name", "pi_table", "pi_test"))
 
 
@@ -210,7 +210,7 @@ def exposed_by_reports(seating: DataFrame, reports: DataFrame) -> DataFrame:
     exposed_tables = (roster.join(reported, "pi_id", "left_semi")
                       .select("pi_table").distinct())
     unreported = roster.join(reported, "pi_id", "left_anti")
-    return (salted_join(unreported, exposed_tables, "pi_table", "left_semi")
+    return (balanced_join(unreported, exposed_tables, "pi_table", "left_semi")
             .select(*SEATING_COLUMNS)
             .distinct())
 
@@ -248,7 +248,7 @@ def orphan_reports(reports: DataFrame, seating: DataFrame) -> DataFrame:
     seated = trimmed_seating(seating).select("pi_id").distinct()
     report_rows = reports.select(strip_ws("pi_id").alias("pi_id"),
                                  strip_ws("pi_test").alias("pi_test"), "reported_at", "received_at")
-    return salted_join(report_rows, seated, "pi_id", "left_anti")
+    return balanced_join(report_rows, seated, "pi_id", "left_anti")
 
 
 ORPHAN_REPORTS_SQL = f"""
@@ -344,7 +344,7 @@ def exposure_timeline(seating: DataFrame, reports: DataFrame) -> DataFrame:
     table_first = (roster.join(first_report, "pi_id")
                    .groupBy("pi_table").agg(F.min("reported_at").alias("exposed_at")))
     unreported = roster.join(first_report.select("pi_id"), "pi_id", "left_anti")
-    person_first = (salted_join(unreported, table_first, "pi_table")
+    person_first = (balanced_join(unreported, table_first, "pi_table")
                     .groupBy("pi_id").agg(F.min("exposed_at").alias("exposed_at")))
     return (person_first.groupBy(utc_date("exposed_at").alias("exposure_date"))
             .agg(F.count(F.lit(1)).alias("num_newly_exposed")))

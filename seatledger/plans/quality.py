@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.operators.skew import salted_join
+from seatledger.operators.skew import balanced_join
 from seatledger.schemas import CUSTOMER_COLUMNS, PURCHASE_COLUMNS
 
 
@@ -45,7 +45,7 @@ PURCHASE_CHECKS = ["null_total", "negative_total", "null_customer", "unknown_cus
 def purchase_quality_report(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Purchase rows failing each check; every check reported, zeros included."""
     known = customers.select("CustID").distinct().withColumn("_known", F.lit(True))
-    flagged = salted_join(purchases, known, "CustID", "left")
+    flagged = balanced_join(purchases, known, "CustID", "left")
     counts = flagged.agg(
         F.count_if(F.col("TransTotal").isNull()).alias("null_total"),
         F.count_if(F.col("TransTotal") < 0).alias("negative_total"),

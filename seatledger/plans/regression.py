@@ -11,7 +11,7 @@ Scale notes: models are fitted from per-customer purchase moments joined to the
 customers rows, which gives exactly the normal-equation sums of the row-level join
 without forming it, and takes the walk-in account's hot CustID out of the join.
 Rows are joined one by one only where each row is needed: scoring and the mean
-absolute error (that join is salted for hot keys).  Per-band models and their
+absolute error (that join is balanced for hot keys).  Per-band models and their
 RMSE need no row-level pass at all.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.hashing import hash_fold, split_side
 from seatledger.functions.money import from_cents, sum_cents
-from seatledger.operators.skew import salted_join
+from seatledger.operators.skew import balanced_join
 from seatledger.operators.least_squares import (error_metrics, fit_from_sums, fit_ols,
                                                 normal_equation_sums, score, sum_columns)
 from seatledger.plans.sqltext import md5_prefix_sql
@@ -45,7 +45,7 @@ def model_rows(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     c = (customers.where(F.col("CustID").isNotNull() & F.col("Age").isNotNull()
                          & F.col("Salary").isNotNull())
          .select("CustID", "Age", "Salary"))
-    return salted_join(p, c, "CustID").select("TransID", "Age", "Salary", "TransNumItems",
+    return balanced_join(p, c, "CustID").select("TransID", "Age", "Salary", "TransNumItems",
                                               "TransTotal")
 
 
@@ -214,12 +214,14 @@ def regression_cross_validation(purchases: DataFrame, customers: DataFrame,
     per_fold = model_sums(joined, FEATURES, ["fold"]).checkpoint()
     cols = sum_columns(FEATURES)
     totals = per_fold.select(F.struct(*[F.sum(c).alias(c) for c in cols]).alias("t")).scalar()
-    complement = per_fold.select(
-        "fold", *[(totals.getField(c) - F.col(c)).alias(c) for c in cols])
+    # A fold without rows of its own is trained on all rows.
+    all_folds = purchases.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
+    complement = all_folds.join(per_fold, "fold", "left").select(
+        "fold", *[F.coalesce(totals.getField(c) - F.coalesce(c, F.lit(0.0)), F.lit(0.0)).alias(c)
+                  for c in cols])
     models = fit_from_sums(complement, FEATURES, ["fold"])
     rows = model_rows(purchases, customers).withColumn("fold", hash_fold("TransID", folds))
     metrics = error_metrics(score(rows, models, FEATURES, ["fold"]), LABEL, ["fold"])
-    all_folds = rows.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
     return (all_folds.join(models.select("fold", "n_rows"), "fold", "left")
             .join(metrics, "fold", "left")
             .select("fold", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_train"),

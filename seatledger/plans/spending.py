@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from seatledger.functions.money import from_cents, sum_cents, to_cents
 from seatledger.functions.timeparts import utc_date, utc_hour_start, utc_month
 from seatledger.operators.order_stats import exact_rank_value
-from seatledger.operators.skew import salted_join
+from seatledger.operators.skew import balanced_join
 from seatledger.plans.sqltext import amount_sql, cents_sql, utc_date_sql
 from seatledger.schemas import PURCHASE_COLUMNS
 
@@ -305,7 +305,7 @@ ORDER BY TransNumItems NULLS FIRST
 def approx_spend_quartiles_by_age_band(purchases: DataFrame, customers: DataFrame,
                                        accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per age band of the buyer: row count and approximate purchase-amount quartiles."""
-    joined = salted_join(
+    joined = balanced_join(
         purchases.where(F.col("TransTotal").isNotNull()).select("CustID", "TransTotal"),
         customers.select("CustID", age_band().alias("age_band")), "CustID")
     q = F.percentile_approx("TransTotal", [0.25, 0.5, 0.75], accuracy)
@@ -341,7 +341,7 @@ SELECT DISTINCT TransID, CustID, TransTotal, TransNumItems, TransDesc, TransTime
 def orphan_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Purchase rows whose CustID is null or names no customer."""
     known = customers.select("CustID").distinct()
-    return (salted_join(purchases.select(*PURCHASE_COLUMNS), known, "CustID", "left_anti")
+    return (balanced_join(purchases.select(*PURCHASE_COLUMNS), known, "CustID", "left_anti")
             .select(*PURCHASE_COLUMNS))
 
 

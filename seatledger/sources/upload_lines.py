@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.text import UNICODE_WHITESPACE, field, split_fields, strip_ws
-from seatledger.operators.skew import salted_join
+from seatledger.operators.skew import balanced_join
 
 HEADER, BLANK, DATA = "header", "blank", "data"
 
@@ -74,7 +74,7 @@ def kind_of_line(with_header: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind``: 'header' (equal to the file's trimmed line 1), 'blank' or 'data'."""
-    return kind_of_line(salted_join(lines.select("source_file", "line_no", "value"),
+    return kind_of_line(balanced_join(lines.select("source_file", "line_no", "value"),
                                     file_headers(lines), "source_file", "left"))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seatledger import schemas
 from seatledger.functions.money import from_cents, sum_cents, to_cents
 from seatledger.functions.timeparts import utc_date
-from seatledger.operators.skew import salted_join
+from seatledger.operators.skew import balanced_join
 from seatledger.plans import exposure, spending, uploads
 from seatledger.plans.uploads import PURCHASE_FIELDS, PURCHASES_FILE
 from seatledger.session import checkpoint_root, job_folder
@@ -301,7 +301,7 @@ def start_exposure_alerts(reports: DataFrame, seating: DataFrame, out: str, chec
         everyone = seen_ids.unionByName(new_ids)
         previous = read_latest(spark, out, roster.schema, before=batch_id)
         kept = previous.join(new_ids, "pi_id", "left_anti")
-        added = (salted_join(roster, new_tables, "pi_table", "left_semi")
+        added = (balanced_join(roster, new_tables, "pi_table", "left_semi")
                  .join(everyone, "pi_id", "left_anti"))
         write_snapshot(kept.unionByName(added.select(*roster.columns)).distinct(), out, batch_id)
 
@@ -340,7 +340,7 @@ def start_purchase_upload_ingest(lines: DataFrame, out: str, checkpoint: str,
         headers = read_parts(spark, headers_folder, file_headers(batch).schema,
                              before=batch_id + 1)
         waiting = read_latest(spark, pending_folder, batch.schema, before=batch_id)
-        candidates = salted_join(batch.unionByName(waiting), headers, "source_file", "left")
+        candidates = balanced_join(batch.unionByName(waiting), headers, "source_file", "left")
         ready = candidates.where(F.col("_header").isNotNull())
         parsed = parse_quoted_lines(kind_of_line(ready), PURCHASE_FIELDS)
         write_part(parsed.rows, f"{out}/rows", batch_id)

@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
@@ -129,6 +130,33 @@ def test_band_without_unique_solution_is_null(spark):
     assert models[20].intercept is None and models[20].n_rows == 2
 
 
+def test_any_constant_salary_gives_no_model(spark):
+    # Invented rows: 300 groups, each with one salary whose sums are not exact.
+    rng = np.random.default_rng(4)
+    rows = [(g, float(round(rng.uniform(1000, 10000), 2)), int(rng.integers(1, 15)),
+             float(rng.uniform(1, 99))) for g in range(300)]
+    rows = [(g, salary, int(rng.integers(1, 15)), total * k)
+            for g, salary, _, total in rows for k in range(1, 12)]
+    models = fit_ols(spark.createDataFrame(rows, "g int, Salary double, TransNumItems int, "
+                                                 "TransTotal double"),
+                     R.BAND_FEATURES, "TransTotal", ["g"])
+    assert models.where("intercept IS NOT NULL").count() == 0
+
+
+def test_empty_fold_is_trained_on_all_rows(spark):
+    from seatledger.functions.hashing import hash_fold
+    # Invented rows without any purchase in fold 3.
+    purchases = (spark.range(1, 60).select(
+        F.col("id").alias("TransID"), (F.col("id") % 7).alias("CustID"),
+        (F.col("id") * 1.5).alias("TransTotal"), (F.col("id") % 5 + 1).cast("int")
+        .alias("TransNumItems")).where(hash_fold("TransID", 5) != 3))
+    customers = spark.range(7).select(
+        F.col("id").alias("CustID"), (F.col("id") * 3 + 20).cast("int").alias("Age"),
+        (F.col("id") * F.col("id") * 100.0 + 1000).alias("Salary"))
+    found = {r.fold: r for r in R.regression_cross_validation(purchases, customers).collect()}
+    assert found[3].n_train == purchases.count() and found[3].n_test == 0
+
+
 def test_scores_cover_every_joined_row(spark, sf001, model_rows):
     scored = jobs.score_purchases(spark, sf001)
     assert scored.count() == len(model_rows[0])

@@ -1,9 +1,9 @@
-"""Salted joins give plain-join results and spread a hot key over many tasks."""
+"""Balanced joins give plain-join results and spread a hot key over many tasks."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from seatledger.operators.skew import hot_keys, salted_join
+from seatledger.operators.skew import balanced_join
 from tests.support import assert_same_multiset, spark_rows
 
 
@@ -23,45 +23,44 @@ def skewed(spark):
 
 
 @pytest.fixture
-def always_salt(spark):
-    spark.conf.set("seatledger.skew.minBytes", "0")
+def small_partitions(spark):
+    """Let adaptive execution treat the small test tables as it would large ones."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset("seatledger.skew.minBytes")
-
-
-def test_detects_only_the_hot_key(skewed):
-    left, _ = skewed
-    assert hot_keys(left, "pi_table") == ["hall"]
-
-
-def test_small_inputs_skip_detection(spark, sf001):
-    from seatledger.operators.skew import estimated_bytes
-    from seatledger.sources.tables import read_table
-    assert 0 < estimated_bytes(read_table(spark, sf001, "purchases")) < 256 * 1024 * 1024
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_equals_plain(skewed, how):
+def test_balanced_equals_plain(skewed, how, small_partitions):
     left, right = skewed
-    assert_same_multiset(spark_rows(salted_join(left, right, "pi_table", how, hot=["hall"])),
+    assert_same_multiset(spark_rows(balanced_join(left, right, "pi_table", how)),
                          spark_rows(left.join(right, "pi_table", how)))
 
 
-def test_hot_key_is_spread_over_tasks(spark, skewed, always_salt):
-    left, right = skewed
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = salted_join(left, right, "pi_table", "left_semi")
-        tasks = (joined.where(F.col("pi_table") == "hall")
-                 .select(F.spark_partition_id().alias("p")).distinct().count())
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert tasks > 1
+def test_equal_reports_of_one_person_are_spread(spark, small_partitions):
+    from seatledger.plans import exposure
+    # Invented rows: one person reported 40,000 times with nothing to tell the rows apart.
+    reports = spark.range(0, 44_000, 1, 8).select(
+        F.when(F.col("id") < 40_000, F.lit("7")).otherwise(F.col("id").cast("string"))
+        .alias("pi_id"), F.lit("sick").alias("pi_test"))
+    seating = spark.createDataFrame(
+        [("7", "Ann", "T1"), ("41000", "Bo", "T2"), ("5", "Cy", "T2")],
+        "pi_id string, pi_name string, pi_table string")
+    joined = balanced_join(reports, seating.distinct(), "pi_id")
+    tasks = joined.where("pi_id = '7'").select(F.spark_partition_id().alias("p")).distinct()
+    assert tasks.count() > 1
+    assert joined.count() == 40_001
+    assert exposure.reported_attendees(reports, seating).count() == 40_001
 
 
-def test_jobs_on_a_skewed_roster_match_sql(spark, scratch, always_salt):
+def test_jobs_on_a_skewed_roster_match_sql(spark, scratch, small_partitions):
     from seatledger import jobs, schemas
     from seatledger.plans import exposure as X
     from seatledger.plans import networks as N

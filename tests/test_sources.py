@@ -68,6 +68,16 @@ def test_read_delimited_text(spark, scratch):
     assert (s.lines_read, s.lines_dropped, s.lines_quarantined, s.lines_kept) == (6, 3, 1, 2)
 
 
+def test_each_file_brings_its_own_header(spark, scratch):
+    # Invented files whose header lines differ from the column names asked for.
+    for name, header in (("a", "id,name"), ("b", "number,who")):
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as f:
+            f.write(f"{header}\n1,Ann\n{header}\n2,Bo\n")
+    result = read_delimited_text(spark, scratch, ["pi_id", "pi_name"])
+    assert sorted(tuple(r)[2:] for r in result.rows.collect()) == [
+        ("1", "Ann"), ("1", "Ann"), ("2", "Bo"), ("2", "Bo")]
+
+
 def test_sql_over_views(spark):
     df = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, 4.0)], "k int, v double")
     got = sql_over(spark, "SELECT k, sum(v) AS s FROM t GROUP BY k ORDER BY k", t=df).collect()
