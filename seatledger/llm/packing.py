@@ -28,7 +28,7 @@ PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 STATE = ("block int, island int, pieces array<long>, lengths array<int>, "
          "packings array<array<int>>")
 WORDS_HELD = 700_000
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 8_000_000
 
 
 class WordEncoder:
@@ -75,9 +75,9 @@ class WordEncoder:
         """The number of each word; new words of letters only are encoded many at a time."""
         letters = pc.match_substring_regex(words, r"^\pL+$").to_pylist()
         words = words.to_pylist()
-        new = [(word, plain) for word, plain in zip(words, letters) if word not in self.known]
-        alone = [word for word, plain in new if not plain]
-        together = [word for word, plain in new if plain]
+        known = self.known
+        alone = [w for w, plain in zip(words, letters) if not plain and w not in known]
+        together = [w for w, plain in zip(words, letters) if plain and w not in known]
         for first in range(0, len(together), 1000):
             some = together[first:first + 1000]
             encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
