@@ -148,7 +148,7 @@ def contact_counts(edges: DataFrame, max_subset_tables: int = MAX_SUBSET_TABLES)
 
     head_counts = edges.groupBy(TABLE).agg(F.count(F.lit(1)).alias("_c"))
     # Single tables (every regular person's own tables) join head counts by table
-    # name, salted for a hall; larger subsets come only from bridge people.
+    # name, split for a hall; larger subsets come only from bridge people.
     singles = (balanced_join(edges.join(regular.select(PERSON), PERSON, "left_semi"),
                            head_counts, TABLE)
                .groupBy(PERSON).agg(F.sum("_c").alias("_single_sum")))

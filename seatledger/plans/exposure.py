@@ -192,7 +192,7 @@ def reported_attendees(seating: DataFrame, reports: DataFrame) -> DataFrame:
     report_rows = (reports.select(strip_ws("pi_id").alias("pi_id"),
                                   strip_ws("pi_test").alias("pi_test"))
                    .where(F.col("pi_id").isNotNull()))
-    # Reports are the side where one id can repeat very often, so they are salted.
+    # Reports are the side where one id can repeat very often, so they are the side to split.
     return (balanced_join(report_rows, trimmed_seating(seating), "pi_id", "inner")
             .select("pi_id", "pi_name", "pi_table", "pi_test"))
 

@@ -57,7 +57,7 @@ def test_equal_reports_of_one_person_are_spread(spark, small_partitions):
     tasks = joined.where("pi_id = '7'").select(F.spark_partition_id().alias("p")).distinct()
     assert tasks.count() > 1
     assert joined.count() == 40_001
-    assert exposure.reported_attendees(reports, seating).count() == 40_001
+    assert exposure.reported_attendees(seating, reports).count() == 40_001
 
 
 def test_jobs_on_a_skewed_roster_match_sql(spark, scratch, small_partitions):
