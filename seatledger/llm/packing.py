@@ -27,8 +27,8 @@ from seatledger.llm.tables import id_and_text, parts_for, read_input, stored
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 STATE = ("block int, island int, pieces array<long>, lengths array<int>, "
          "packings array<array<int>>")
-WORDS_HELD = 700_000
-CHARS_AT_ONCE = 8_000_000
+WORDS_HELD = 600_000
+CHARS_AT_ONCE = 6_000_000
 
 
 class WordEncoder:

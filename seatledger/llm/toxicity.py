@@ -42,7 +42,7 @@ DISGUISED = re.compile(
 SPACED = rf"(?:^|\s)(?:\pL|{SIGN})(?: +(?:\pL|{SIGN})){{2,}}(?:$|[\s.,!?;:])"
 SPACED_OUT = re.compile(rf"(?<!\S)(?:{LETTER}|{SIGN})(?: +(?:{LETTER}|{SIGN})){{2,}}(?!\w)")
 BEGINNINGS = (4, 5, 6)
-WORDS_HELD = 400_000
+WORDS_HELD = 250_000
 #: A word beginning must tell toxic from clean documents at least this well.
 LEAST_GAIN = 20.0
 
