@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ["attendees", "seating", "reports", "customers", "purchases", "upload_lines"]
+TABLE_NAMES = ["attendees", "seating", "reports", "customers", "purchases", "upload_lines",
+               "documents"]
 
 
 def data_root() -> str:
