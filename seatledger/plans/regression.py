@@ -218,7 +218,7 @@ def regression_cross_validation(purchases: DataFrame, customers: DataFrame,
     all_folds = purchases.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
     complement = all_folds.join(per_fold, "fold", "left").select(
         "fold", *[F.coalesce(totals.getField(c) - F.coalesce(c, F.lit(0.0)), F.lit(0.0)).alias(c)
-                  for c in cols])
+                  for c in cols]).where("n > 0")
     models = fit_from_sums(complement, FEATURES, ["fold"])
     rows = model_rows(purchases, customers).withColumn("fold", hash_fold("TransID", folds))
     metrics = error_metrics(score(rows, models, FEATURES, ["fold"]), LABEL, ["fold"])
