@@ -53,14 +53,17 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
 
 def fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = 3) -> DataFrame:
-    """``doc_id, bits`` for every document; ``bits`` holds the fingerprint as a long."""
+    """``doc_id, text_hash, bits`` for every document; ``bits`` is the fingerprint as a long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
             bits = np.array(values, np.uint64).view(np.int64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "bits": pa.array(bits)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
+                                   "bits": pa.array(bits)})
 
-    return id_and_text(documents, id_col, text_col).mapInArrow(run, "doc_id long, bits long")
+    return id_and_text(documents, id_col, text_col).withColumn(
+        "text_hash", F.xxhash64("text")).mapInArrow(
+        run, "doc_id long, text_hash long, bits long")
 
 
 def _variants():
@@ -139,16 +142,11 @@ def _links(table: pa.Table, distance: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    shingle_words: int = 3, distance: int = MAX_DISTANCE,
-                    rows_per_part: int = 400_000) -> DataFrame:
-    """One row per document: ``doc_id, fingerprint, component_id``.
+def _grouped(documents: DataFrame, id_col: str, text_col: str, shingle_words: int,
+             distance: int, rows_per_part: int) -> DataFrame:
+    """``doc_id, text_hash, bits, component, component_id`` for every document.
 
-    Documents are linked when their fingerprints differ in at most ``distance`` (0 to 3)
-    bits. ``component_id`` is the smallest id reachable over any number of links, the
-    document's own included. ``fingerprint`` is written as 16 hexadecimal digits. Null and
-    empty texts have fingerprint 0 and are linked like others. Rows that repeat an id are
-    rows of their own; null ids are never a ``component_id`` unless all ids are null.
+    ``component`` names the group by a fingerprint, so groups that share an id stay apart.
     """
     if not 0 <= distance <= MAX_DISTANCE:
         raise ValueError(f"distance must be from 0 to {MAX_DISTANCE}")
@@ -163,27 +161,46 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     named = distinct.join(components, distinct.bits == components.node, "left").select(
         "bits", "doc_id", F.coalesce("component", "bits").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = stored(named.join(smallest, "component").select("bits", "component_id"),
-                    "fingerprint-components")
-    return rows.join(labels, "bits").select(
+    labels = stored(named.join(smallest, "component").select(
+        "bits", "component", "component_id"), "fingerprint-components")
+    return rows.join(labels, "bits")
+
+
+def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    shingle_words: int = 3, distance: int = MAX_DISTANCE,
+                    rows_per_part: int = 400_000) -> DataFrame:
+    """One row per document: ``doc_id, fingerprint, component_id``.
+
+    Documents are linked when their fingerprints differ in at most ``distance`` (0 to 3)
+    bits. ``component_id`` is the smallest id reachable over any number of links, the
+    document's own included. ``fingerprint`` is written as 16 hexadecimal digits. Null and
+    empty texts have fingerprint 0 and are linked like others. Rows that repeat an id are
+    rows of their own; null ids are never a ``component_id`` unless all ids are null.
+    """
+    return _grouped(documents, id_col, text_col, shingle_words, distance, rows_per_part).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id",
-                         text_col: str = "text") -> DataFrame:
+                         text_col: str = "text", shingle_words: int = 3,
+                         distance: int = MAX_DISTANCE, rows_per_part: int = 400_000
+                         ) -> DataFrame:
     """One document of each group stays, with all its columns: the one with the smallest id.
 
-    If that id is on several rows, one of them stays; documents without an id stay only if
-    their whole group has none.
+    If that id is on several rows of the group, one of them stays. Rows that repeat an id
+    but belong to different groups are different documents, and each group keeps its own.
     """
-    groups = near_duplicates(documents, id_col, text_col)
-    number = F.coalesce("doc_id", F.lit(-2**63))
+    groups = _grouped(documents, id_col, text_col, shingle_words, distance, rows_per_part)
+    number = F.coalesce("doc_id", F.lit(-2**63)).alias("id")
     staying = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        number.alias("id")).agg(F.min("fingerprint"))
-    rows = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("id"),
-                            F.struct("*").alias("row"))
-    return rows.join(staying, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
+        "component").agg(F.min(F.struct(number, "text_hash")).alias("first")).select("first.*")
+    rows = documents.select(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("id"),
+        F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"),
+        F.struct("*").alias("row"))
+    keys = ["id", "text_hash"]
+    return rows.join(staying, keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def simhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

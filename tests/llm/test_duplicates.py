@@ -65,6 +65,13 @@ def test_near_duplicates(odd_documents, passages):
     assert kept.count() == len(set(component.values())) and kept.columns == odd_documents.columns
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    one, other = "many small boats left the harbour at dawn", "a train crossed the old iron bridge"
+    rows = [(5, one), (5, other), (5, other), (6, one), (7, other.upper()), (None, other)]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(5, other), (5, one)]
+
+
 def test_large_groups_of_close_fingerprints_lose_no_link():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**63, 3)
