@@ -5,8 +5,9 @@
     python -m seatledger run ingest_purchase_uploads --tables /data/uploads --out /data/out/p
 
 ``run`` prints one JSON line with the job name, the number of result rows and where
-they were written.  Upload ingestion jobs also write their quarantined lines next
-to the result and report how many lines were read, dropped, quarantined and kept.
+they were written.  Upload ingestion jobs store one folder per outcome (``outcome=kept``
+and one for each reason of the quarantine) and report how many lines were read, dropped,
+quarantined and kept.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from seatledger import jobs
 from seatledger.plans import uploads
-from seatledger.session import build_session
+from seatledger.session import build_session, job_folder
 from seatledger.sources.csv_files import write_parquet
 from seatledger.sources.tables import read_table
 from seatledger.streaming import jobs as streams
@@ -65,20 +66,17 @@ def main(argv: list[str] | None = None) -> int:
             spark.stop()
         raise SystemExit(f"{args.out} already exists; results are never written over, "
                          "so name a new folder")
-    result = job(spark, args.tables)
     report = {"job": args.job}
-    if args.out:
-        report["rows"] = write_parquet(result, args.out)
+    if args.job.startswith("ingest_"):
+        parsed = getattr(uploads, args.job)(read_table(spark, args.tables, "upload_lines"))
+        report["out"] = args.out or job_folder(spark, args.job)
+        report["lines"] = parsed.store(report["out"])[1]
+        report["rows"] = report["lines"]["lines_kept"]
+    elif args.out:
+        report["rows"] = write_parquet(job(spark, args.tables), args.out)
         report["out"] = args.out
     else:
-        report["rows"] = result.count()
-    ingest = getattr(uploads, args.job, None) if args.job.startswith("ingest_") else None
-    if ingest is not None:
-        parsed = ingest(read_table(spark, args.tables, "upload_lines"))
-        report["lines"] = parsed.summary.first().asDict()
-        if args.out:
-            report["quarantined_to"] = args.out.rstrip("/") + "_quarantine"
-            write_parquet(parsed.quarantine, report["quarantined_to"])
+        report["rows"] = job(spark, args.tables).count()
     print(json.dumps(report, default=str))
     if started_here:
         spark.stop()

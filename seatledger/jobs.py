@@ -230,24 +230,38 @@ def orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- uploads -----------------------------------------------------------------------
 
-def ingest_attendee_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.ingest_attendee_uploads(_t(spark, tables_dir, "upload_lines")).rows
+def _ingested(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None) -> DataFrame:
+    """Store the rows and the quarantine of an ingestion and report its line counts."""
+    out = out_dir or job_folder(spark, job)
+    parsed = getattr(uploads, job)(_t(spark, tables_dir, "upload_lines"))
+    stored, counts = parsed.store(out)
+    log.info("%s: %s, stored in %s", job, counts, out)
+    return stored.rows
 
 
-def ingest_seating_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.ingest_seating_uploads(_t(spark, tables_dir, "upload_lines")).rows
+def ingest_attendee_uploads(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    return _ingested(spark, tables_dir, "ingest_attendee_uploads", out_dir)
 
 
-def ingest_report_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.ingest_report_uploads(_t(spark, tables_dir, "upload_lines")).rows
+def ingest_seating_uploads(spark: SparkSession, tables_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    return _ingested(spark, tables_dir, "ingest_seating_uploads", out_dir)
 
 
-def ingest_customer_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.ingest_customer_uploads(_t(spark, tables_dir, "upload_lines")).rows
+def ingest_report_uploads(spark: SparkSession, tables_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    return _ingested(spark, tables_dir, "ingest_report_uploads", out_dir)
 
 
-def ingest_purchase_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.ingest_purchase_uploads(_t(spark, tables_dir, "upload_lines")).rows
+def ingest_customer_uploads(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    return _ingested(spark, tables_dir, "ingest_customer_uploads", out_dir)
+
+
+def ingest_purchase_uploads(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    return _ingested(spark, tables_dir, "ingest_purchase_uploads", out_dir)
 
 
 def upload_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,11 +269,14 @@ def upload_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_table_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.upload_table_status(_t(spark, tables_dir, "upload_lines"))
+    """Table head counts and health flags straight from uploaded roster files."""
+    return exposure.table_status(ingest_attendee_uploads(spark, tables_dir))
 
 
 def upload_exposed_by_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.upload_exposed_by_reports(_t(spark, tables_dir, "upload_lines"))
+    """Unreported contacts of reported people straight from uploaded files."""
+    return exposure.exposed_by_reports(ingest_seating_uploads(spark, tables_dir),
+                                       ingest_report_uploads(spark, tables_dir))
 
 
 # --- data quality ------------------------------------------------------------------

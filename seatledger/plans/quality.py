@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.operators.skew import balanced_join
 from seatledger.schemas import CUSTOMER_COLUMNS, PURCHASE_COLUMNS
 
 
@@ -38,24 +37,29 @@ def _repeat_checks(df: DataFrame, key: str, columns: list[str], conflict_check:
     return _stacked(one_row, ["repeated_row", conflict_check])
 
 
-PURCHASE_CHECKS = ["null_total", "negative_total", "null_customer", "unknown_customer",
-                   "null_items", "zero_items", "null_description"]
+PURCHASE_CHECKS = ["null_total", "negative_total", "null_customer", "null_items",
+                   "zero_items", "null_description"]
 
 
 def purchase_quality_report(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """Purchase rows failing each check; every check reported, zeros included."""
-    known = customers.select("CustID").distinct().withColumn("_known", F.lit(True))
-    flagged = balanced_join(purchases, known, "CustID", "left")
-    counts = flagged.agg(
+    """Purchase rows failing each check; every check reported, zeros included.
+
+    Only customer ids with their row counts are compared with the customers, so no other
+    column is shuffled for that and a busy customer is one row.
+    """
+    counts = purchases.agg(
         F.count_if(F.col("TransTotal").isNull()).alias("null_total"),
         F.count_if(F.col("TransTotal") < 0).alias("negative_total"),
         F.count_if(F.col("CustID").isNull()).alias("null_customer"),
-        F.count_if(F.col("CustID").isNotNull() & F.col("_known").isNull())
-        .alias("unknown_customer"),
         F.count_if(F.col("TransNumItems").isNull()).alias("null_items"),
         F.count_if(F.col("TransNumItems") == 0).alias("zero_items"),
         F.count_if(F.col("TransDesc").isNull()).alias("null_description"))
+    unknown = (purchases.where(F.col("CustID").isNotNull()).groupBy("CustID")
+               .agg(F.count(F.lit(1)).alias("_rows"))
+               .join(customers, "CustID", "left_anti")
+               .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("unknown_customer")))
     return _stacked(counts, PURCHASE_CHECKS).unionByName(
+        _stacked(unknown, ["unknown_customer"])).unionByName(
         _repeat_checks(purchases, "TransID", PURCHASE_COLUMNS, "conflicting_transid"))
 
 

@@ -1,11 +1,10 @@
-"""Jobs over raw CSV uploads: ingestion, file profiles and tracing straight from lines."""
+"""Ingestion and profiles of raw CSV uploads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.plans import exposure
 from seatledger.plans.sqltext import strip_sql
 from seatledger.sources.upload_lines import (BLANK, DATA, HEADER, Ingested, TypedField,
                                              classify_lines, ingest_plain, ingest_quoted)
@@ -96,11 +95,6 @@ FROM k GROUP BY source_file
 """
 
 
-def upload_table_status(lines: DataFrame) -> DataFrame:
-    """Table head counts and health flags straight from uploaded roster files."""
-    return exposure.table_status(ingest_attendee_uploads(lines).rows)
-
-
 UPLOAD_TABLE_STATUS_SQL = f"""
 SELECT pi_table, count(*) AS num_people,
        CASE WHEN bool_and(coalesce(pi_test = 'not-sick', false)) THEN 'healthy' ELSE 'concern' END
@@ -109,12 +103,6 @@ FROM ({INGEST_ATTENDEE_UPLOADS_SQL}) a GROUP BY pi_table
 """
 
 
-def upload_exposed_by_reports(lines: DataFrame) -> DataFrame:
-    """Unreported contacts of reported people straight from uploaded files."""
-    return exposure.exposed_by_reports(ingest_seating_uploads(lines).rows,
-                                       ingest_report_uploads(lines).rows)
-
-
 UPLOAD_EXPOSED_BY_REPORTS_SQL = f"""
 WITH s AS ({INGEST_SEATING_UPLOADS_SQL}), r AS ({INGEST_REPORT_UPLOADS_SQL})
 SELECT DISTINCT pi_id, pi_name, pi_table FROM s

@@ -21,13 +21,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seatledger.functions.text import UNICODE_WHITESPACE, field, split_fields, strip_ws
 from seatledger.operators.skew import balanced_join
 
 HEADER, BLANK, DATA = "header", "blank", "data"
+KEPT = "kept"
+#: The kind of a line whose file's header is still on its way (in a stream).
+PENDING = "pending"
 
 # One Java regex character class holding every Unicode white space character.
 _WS_CLASS = "[" + "".join(f"\\x{{{ord(c):X}}}" for c in UNICODE_WHITESPACE) + "]"
@@ -45,11 +48,50 @@ DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
 @dataclass
 class Ingested:
-    """Typed rows, quarantined lines and a count per line outcome, all lazy."""
+    """Parsed upload lines, each with its ``outcome``.
 
-    rows: DataFrame
-    quarantine: DataFrame
-    summary: DataFrame
+    ``lines`` holds ``source_file, line_no``, the typed ``columns`` (null unless the line is
+    kept), ``raw_line`` (null if it is kept) and ``outcome``: 'kept', the reason for the
+    quarantine, or the kind of a line that is not data.
+    """
+
+    lines: DataFrame
+    columns: list[str]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The typed rows of the lines that were kept."""
+        return self.lines.where(_is(KEPT)).select("source_file", "line_no", *self.columns)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """Lines that could not be read, with their raw text and the reason."""
+        return self.lines.where(~_is(*NOT_QUARANTINED)).select(
+            "source_file", "line_no", F.col("raw_line").alias("value"),
+            F.col("outcome").alias("reason"))
+
+    def store(self, path: str) -> tuple[Ingested, dict[str, int]]:
+        """Write rows and quarantine to the new folder ``path`` and count all lines.
+
+        Lines are parsed once: the write is partitioned by outcome, and the counts are
+        gathered while writing. Returns what was stored, read back, and the counts.
+        """
+        counts = Observation("upload_lines")
+        self.lines.observe(
+            counts, F.count(F.lit(1)).alias("lines_read"),
+            F.count_if(_is(HEADER, BLANK)).alias("lines_dropped"),
+            F.count_if(~_is(*NOT_QUARANTINED)).alias("lines_quarantined"),
+            F.count_if(_is(KEPT)).alias("lines_kept"),
+        ).where(~_is(HEADER, BLANK)).write.partitionBy("outcome").parquet(path)
+        stored = self.lines.sparkSession.read.schema(self.lines.schema).parquet(path)
+        return Ingested(stored, self.columns), dict(counts.get)
+
+
+NOT_QUARANTINED = (KEPT, HEADER, BLANK, PENDING)
+
+
+def _is(*outcomes: str) -> Column:
+    return F.col("outcome").isin(*outcomes)
 
 
 def files_named(lines: DataFrame, file_name: str) -> DataFrame:
@@ -63,10 +105,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
             .select("source_file", strip_ws("value").alias("_header")))
 
 
-def kind_of_line(with_header: DataFrame) -> DataFrame:
-    """Add ``kind`` to lines that carry their file's ``_header``."""
+def kind_of_line(with_header: DataFrame, wait: bool = False) -> DataFrame:
+    """Add ``kind`` to lines that carry their file's ``_header``.
+
+    Lines without one are blank or data, or 'pending' if they are to ``wait`` for it.
+    """
     trimmed = strip_ws("value")
-    kind = (F.when(trimmed == F.col("_header"), F.lit(HEADER))
+    kind = (F.when(F.col("_header").isNull() & F.lit(wait), F.lit(PENDING))
+            .when(trimmed == F.col("_header"), F.lit(HEADER))
             .when(trimmed == F.lit(""), F.lit(BLANK))
             .otherwise(F.lit(DATA)))
     return with_header.select("source_file", "line_no", "value", kind.alias("kind"))
@@ -117,19 +163,13 @@ def parse_decimal(text: Column) -> tuple[Column, Column]:
     return value, t.isNull() | (t == F.lit("")) | value.isNotNull()
 
 
-def _finish(assessed: DataFrame, values: list[Column]) -> Ingested:
-    """Split lines assessed with ``_outcome`` into rows, quarantine and a summary."""
-    kept = F.col("_outcome") == F.lit("kept")
-    is_data = F.col("kind") == F.lit(DATA)
-    rows = assessed.where(kept).select("source_file", "line_no", *values)
-    quarantine = (assessed.where(is_data & ~kept)
-                  .select("source_file", "line_no", "value", F.col("_outcome").alias("reason")))
-    summary = assessed.agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(~is_data).alias("lines_dropped"),
-        F.count_if(is_data & ~kept).alias("lines_quarantined"),
-        F.count_if(kept).alias("lines_kept"))
-    return Ingested(rows, quarantine, summary)
+def _finish(assessed: DataFrame, values: dict[str, Column]) -> Ingested:
+    """Lines assessed with ``_outcome``, with their values or their raw text."""
+    kept = F.col("_outcome") == F.lit(KEPT)
+    lines = assessed.select(
+        "source_file", "line_no", *[F.when(kept, v).alias(name) for name, v in values.items()],
+        F.when(~kept, F.col("value")).alias("raw_line"), F.col("_outcome").alias("outcome"))
+    return Ingested(lines, list(values))
 
 
 def ingest_plain(lines: DataFrame, file_name: str, columns: list[str]) -> Ingested:
@@ -142,9 +182,9 @@ def parse_plain_lines(classified: DataFrame, columns: list[str]) -> Ingested:
     assessed = classified.withColumn("_fields", split_plain("value")).withColumn(
         "_outcome",
         F.when(F.col("kind") != F.lit(DATA), F.col("kind"))
-         .when(F.size("_fields") >= len(columns), F.lit("kept"))
+         .when(F.size("_fields") >= len(columns), F.lit(KEPT))
          .otherwise(F.lit("short line")))
-    values = [field(F.col("_fields"), i).alias(name) for i, name in enumerate(columns)]
+    values = {name: field(F.col("_fields"), i) for i, name in enumerate(columns)}
     return _finish(assessed, values)
 
 
@@ -167,17 +207,17 @@ def ingest_quoted(lines: DataFrame, file_name: str, fields: list[TypedField]) ->
 def parse_quoted_lines(classified: DataFrame, fields: list[TypedField]) -> Ingested:
     """Parse classified lines of quoted CSV files (see ``ingest_quoted``)."""
     tokens = F.col("_fields")
-    values, numbers_ok = [], F.lit(True)
+    values, numbers_ok = {}, F.lit(True)
     for i, spec in enumerate(fields):
         raw = field(tokens, i)
         if spec.kind == "text":
-            values.append(raw.alias(spec.name))
+            values[spec.name] = raw
             continue
         if spec.kind == "double":
             value, ok = parse_decimal(raw)
         else:
             value, ok = parse_integer(raw, "long" if spec.kind == "long" else "int")
-        values.append(value.alias(spec.name))
+        values[spec.name] = value
         numbers_ok = numbers_ok & ok
     assessed = (classified
               .withColumn("_valid", quoting_is_valid("value"))
@@ -186,5 +226,5 @@ def parse_quoted_lines(classified: DataFrame, fields: list[TypedField]) -> Inges
                           F.when(F.col("kind") != F.lit(DATA), F.col("kind"))
                            .when(~F.col("_valid"), F.lit("bad quoting"))
                            .when(~numbers_ok, F.lit("bad number"))
-                           .otherwise(F.lit("kept"))))
+                           .otherwise(F.lit(KEPT))))
     return _finish(assessed, values)

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from seatledger import schemas
 from seatledger.functions.money import from_cents, sum_cents, to_cents
@@ -34,8 +35,8 @@ from seatledger.plans.uploads import PURCHASE_FIELDS, PURCHASES_FILE
 from seatledger.session import checkpoint_root, job_folder
 from seatledger.sources.csv_files import WRITE_OPTIONS, read_csv
 from seatledger.sources.tables import table_path
-from seatledger.sources.upload_lines import (file_headers, files_named, parse_quoted_lines,
-                                             kind_of_line)
+from seatledger.sources.upload_lines import (PENDING, Ingested, file_headers, files_named,
+                                             kind_of_line, parse_quoted_lines)
 from seatledger.streaming.sinks import (merge_batch, read_latest, read_parts, table_stream,
                                         write_part, write_snapshot)
 
@@ -328,33 +329,53 @@ def start_purchase_upload_ingest(lines: DataFrame, out: str, checkpoint: str,
     file header is known and keeps the rest as pending lines, retried with the
     next batch.  Pending lines are only those that arrive before their file's first
     line, so the state stays small, unlike a stream-stream join, which would keep
-    every line.
+    every line.  Each batch is parsed once and stored in one write, every line with
+    its outcome; ``ingested_purchases`` reads the result.
     """
     checkpoint_root(lines.sparkSession)
     purchase_lines = files_named(lines, PURCHASES_FILE).select("source_file", "line_no", "value")
-    headers_folder, pending_folder = f"{out}/_headers", f"{out}/_pending"
+    headers_folder, lines_folder = f"{out}/_headers", f"{out}/lines"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_part(file_headers(batch), headers_folder, batch_id)
         headers = read_parts(spark, headers_folder, file_headers(batch).schema,
                              before=batch_id + 1)
-        waiting = read_latest(spark, pending_folder, batch.schema, before=batch_id)
-        candidates = balanced_join(batch.unionByName(waiting), headers, "source_file", "left")
-        ready = candidates.where(F.col("_header").isNotNull())
-        parsed = parse_quoted_lines(kind_of_line(ready), PURCHASE_FIELDS)
-        write_part(parsed.rows, f"{out}/rows", batch_id)
-        write_part(parsed.quarantine, f"{out}/quarantine", batch_id)
-        write_snapshot(candidates.where(F.col("_header").isNull()).select(*batch.columns),
-                       pending_folder, batch_id)
+        waiting = _pending_lines(spark, out, before=batch_id)
+        with_header = balanced_join(batch.unionByName(waiting), headers, "source_file", "left")
+        write_part(parse_quoted_lines(kind_of_line(with_header, wait=True),
+                                      PURCHASE_FIELDS).lines, lines_folder, batch_id)
 
     writer = (purchase_lines.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(process))
     return _trigger(writer, trigger).start()
 
 
+def _parsed_schema(spark: SparkSession) -> StructType:
+    return uploads.ingest_purchase_uploads(
+        spark.createDataFrame([], schemas.UPLOAD_LINES)).lines.schema
+
+
+def _pending_lines(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Lines that still wait for their file's header, as of the newest batch."""
+    newest = read_latest(spark, f"{out}/lines", _parsed_schema(spark), before)
+    return newest.where(F.col("outcome") == F.lit(PENDING)).select(
+        "source_file", "line_no", F.col("raw_line").alias("value"))
+
+
+def ingested_purchases(spark: SparkSession, out: str) -> Ingested:
+    """What ``start_purchase_upload_ingest`` has stored, once no more input is expected.
+
+    Lines that still wait for a header belong to files without one, so they are data.
+    """
+    stored = read_parts(spark, f"{out}/lines", _parsed_schema(spark)).where(
+        F.col("outcome") != F.lit(PENDING))
+    headless = _pending_lines(spark, out).withColumn("_header", F.lit(None).cast("string"))
+    late = parse_quoted_lines(kind_of_line(headless), PURCHASE_FIELDS)
+    return Ingested(stored.unionByName(late.lines), late.columns)
+
+
 def stream_purchase_upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_purchase_upload_ingest")
     _finish(start_purchase_upload_ingest(_stream(spark, tables_dir, "upload_lines"), out, ckpt))
-    schema = uploads.ingest_purchase_uploads(_static(spark, tables_dir, "upload_lines")).rows.schema
-    return read_parts(spark, f"{out}/rows", schema)
+    return ingested_purchases(spark, out).rows

@@ -64,8 +64,8 @@ def test_read_delimited_text(spark, scratch):
     rows = sorted(tuple(r)[2:] for r in result.rows.collect())
     assert rows == [("007", "Ann", "T1", "sick"), ("9", "Cy", "T2", "not-sick")]
     assert result.quarantine.count() == 1
-    s = result.summary.first()
-    assert (s.lines_read, s.lines_dropped, s.lines_quarantined, s.lines_kept) == (6, 3, 1, 2)
+    assert result.store(os.path.join(scratch, "roster"))[1] == {
+        "lines_read": 6, "lines_dropped": 3, "lines_quarantined": 1, "lines_kept": 2}
 
 
 def test_each_file_brings_its_own_header(spark, scratch):

@@ -143,9 +143,10 @@ def test_hourly_totals_over_arrival_ordered_batches(spark, sf001, scratch):
 
 def test_upload_ingest_waits_for_late_headers(spark, scratch):
     # Invented upload lines for the test: file B's header arrives in a later batch
-    # than its data lines, and file A repeats its header mid-file.
+    # than its data lines, file A repeats its header mid-file, and C never has a header.
     first = [(1, "up/b1/A/Purchases.csv", 1, "TransID,CustID,TransTotal,TransNumItems,TransDesc"),
              (2, "up/b1/A/Purchases.csv", 2, "1,5,2.50,1,a"),
+             (7, "up/b1/C/Purchases.csv", 2, "4,8,4.50,1,d"),
              (3, "up/b1/B/Purchases.csv", 2, "2,6,3.50,2,b"),
              (4, "up/b1/A/Purchases.csv", 3, "TransID,CustID,TransTotal,TransNumItems,TransDesc")]
     second = [(5, "up/b1/B/Purchases.csv", 1, "TransID,CustID,TransTotal,TransNumItems,TransDesc"),
@@ -159,12 +160,12 @@ def test_upload_ingest_waits_for_late_headers(spark, scratch):
     streams.start_purchase_upload_ingest(source, f"{scratch}/out",
                                          f"{scratch}/ckpt").awaitTermination()
     from seatledger.plans.uploads import ingest_purchase_uploads
-    from seatledger.streaming.sinks import read_parts
     expected = ingest_purchase_uploads(
         spark.createDataFrame(first + second, schemas.UPLOAD_LINES))
-    got = read_parts(spark, f"{scratch}/out/rows", expected.rows.schema)
-    assert_same_multiset(spark_rows(got), spark_rows(expected.rows))
-    assert sorted(r.line_no for r in got.collect()) == [2, 2]
+    got = streams.ingested_purchases(spark, f"{scratch}/out")
+    assert_same_multiset(spark_rows(got.rows), spark_rows(expected.rows))
+    assert_same_multiset(spark_rows(got.quarantine), spark_rows(expected.quarantine))
+    assert sorted(r.line_no for r in got.rows.collect()) == [2, 2, 2]
 
 
 @pytest.mark.parametrize("table,start,batch_job", [

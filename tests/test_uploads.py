@@ -64,8 +64,8 @@ def odd_lines(spark):
     return spark.createDataFrame(ODD_LINES, schemas.UPLOAD_LINES)
 
 
-def test_quoted_parser_on_odd_lines(odd_lines):
-    result = U.ingest_purchase_uploads(odd_lines)
+def test_quoted_parser_on_odd_lines(odd_lines, scratch):
+    result, counts = U.ingest_purchase_uploads(odd_lines).store(f"{scratch}/odd_purchases")
     rows = {r.line_no: tuple(r)[2:] for r in result.rows.collect()}
     assert rows == {
         2: (1, 10, 5.5, 2, "a, b"),
@@ -76,9 +76,8 @@ def test_quoted_parser_on_odd_lines(odd_lines):
     }
     quarantined = {r.line_no: r.reason for r in result.quarantine.collect()}
     assert quarantined == {3: "bad number", 4: "bad quoting", 10: "bad quoting"}
-    summary = result.summary.first()
-    assert (summary.lines_read, summary.lines_dropped, summary.lines_quarantined,
-            summary.lines_kept) == (11, 3, 3, 5)
+    assert counts == {"lines_read": 11, "lines_dropped": 3, "lines_quarantined": 3,
+                      "lines_kept": 5}
     expected = ingest_by_hand([(f, n, v) for _, f, n, v in ODD_LINES], U.PURCHASES_FILE,
                                 [(f.name, f.kind) for f in U.PURCHASE_FIELDS])
     assert_same_multiset([(r.source_file, r.line_no) + tuple(r)[2:]
