@@ -3,11 +3,12 @@
     python -m seatledger list
     python -m seatledger run exposed_by_reports --tables /data/event --out /data/out/exposed
     python -m seatledger run ingest_purchase_uploads --tables /data/uploads --out /data/out/p
+    python -m seatledger sql "SELECT count(*) FROM purchases" --tables /data/event --out /data/out/n
 
 ``run`` prints one JSON line with the job name, the number of result rows and where
 they were written.  Upload ingestion jobs store one folder per outcome (``outcome=kept``
 and one for each reason of the quarantine) and report how many lines were read, dropped,
-quarantined and kept.
+quarantined and kept.  ``sql`` does the same for the result of a query over the tables.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ from seatledger import jobs
 from seatledger.plans import uploads
 from seatledger.session import build_session, job_folder
 from seatledger.sources.csv_files import write_parquet
-from seatledger.sources.tables import read_table
+from seatledger.sources.tables import path_exists, read_table, sql_over_tables
 from seatledger.streaming import jobs as streams
-from seatledger.streaming.sinks import path_exists
 
 
 def job_names() -> list[str]:
@@ -51,25 +51,32 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the job names")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
-    run.add_argument("--out", help="folder to write the result to as Parquet")
-    run.add_argument("--master", help="Spark master, for example local[8]")
+    sql = sub.add_parser("sql", help="run an SQL query over the tables")
+    sql.add_argument("query")
+    for command in (run, sql):
+        command.add_argument("--tables", required=True,
+                             help="folder holding <table>.parquet inputs")
+        command.add_argument("--out", help="folder to write the result to as Parquet")
+        command.add_argument("--master", help="Spark master, for example local[8]")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
-    job = resolve(args.job)
+    if args.command == "sql":
+        name, job = "sql", lambda spark, tables: sql_over_tables(spark, tables, args.query)
+    else:
+        name, job = args.job, resolve(args.job)
     started_here = SparkSession.getActiveSession() is None
-    spark = build_session(f"seatledger-{args.job}", master=args.master)
+    spark = build_session(f"seatledger-{name}", master=args.master)
     if args.out and path_exists(spark, args.out):
         if started_here:
             spark.stop()
         raise SystemExit(f"{args.out} already exists; results are never written over, "
                          "so name a new folder")
-    report = {"job": args.job}
-    if args.job.startswith("ingest_"):
-        parsed = getattr(uploads, args.job)(read_table(spark, args.tables, "upload_lines"))
-        report["out"] = args.out or job_folder(spark, args.job)
+    report = {"job": name}
+    if name.startswith("ingest_"):
+        parsed = getattr(uploads, name)(read_table(spark, args.tables, "upload_lines"))
+        report["out"] = args.out or job_folder(spark, name)
         report["lines"] = parsed.store(report["out"])[1]
         report["rows"] = report["lines"]["lines_kept"]
     elif args.out:

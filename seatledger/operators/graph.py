@@ -47,6 +47,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_rounds: int | None =
     every reached person who is not a source (hops >= 1).
     """
     checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
     bridges = bridge_edges(edges).checkpoint()
     source_ids = sources.select(PERSON).distinct().join(edges.select(PERSON).distinct(), PERSON,
                                                         "left_semi")
@@ -82,6 +83,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
     Returns (pi_id, component, component_size).
     """
     checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
     bridges = bridge_edges(edges).checkpoint()
     labels = bridges.select(TABLE).distinct().select(TABLE, F.col(TABLE).alias("label"))
     labels = labels.checkpoint()
@@ -94,7 +96,8 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
                     .groupBy(TABLE).agg(F.min("label").alias("proposed")))
         merged = (labels.join(proposed, TABLE, "left")
                   .select(TABLE, "label",
-                          F.least("label", F.coalesce("proposed", "label")).alias("step")))
+                          F.least("label", F.coalesce("proposed", "label")).alias("step"))
+                  .checkpoint())  # both sides of the jump are then plain shuffles
         target = merged.select(F.col(TABLE).alias("_target"), F.col("step").alias("_jump"))
         updated = (merged.join(target, merged["step"] == target["_target"], "left")
                    .select(TABLE, F.least("step", F.coalesce("_jump", "step")).alias("new"),
@@ -112,8 +115,8 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
     components = (person_label.groupBy("label")
                   .agg(F.min(PERSON).alias("component"),
                        F.count(F.lit(1)).alias("component_size")))
-    return person_label.join(components, "label").select(PERSON, "component",
-                                                         "component_size")
+    return balanced_join(person_label, components, "label").select(
+        PERSON, "component", "component_size")
 
 
 def _table_subsets(tables: str) -> str:

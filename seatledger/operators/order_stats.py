@@ -94,7 +94,7 @@ def exact_rank_value(df: DataFrame, group_cols: list[str], value_col: str,
         fractions = [i / cuts for i in range(1, cuts)]
         cut_points = cand.groupBy(*keys).agg(
             F.percentile_approx(_V, fractions, cuts * 20).alias("_cuts"))
-        c, p = cand.alias("c"), broadcast_if_small(cut_points.checkpoint()).alias("p")
+        c, p = cand.alias("c"), broadcast_if_small(cut_points.checkpoint(), cuts + len(keys)).alias("p")
         with_cuts = c.join(p, _null_safe_on(c, p, keys)).select("c.*", "p._cuts")
         bucket = F.size(F.filter(F.col("_cuts"), lambda x: x < F.col(_V)))
         per_bucket = (with_cuts.groupBy(*keys, bucket.alias("_b"))

@@ -4,7 +4,7 @@ Some joins pair a large table with a table of one row per group (model
 coefficients, per-group bounds).  When such a side is joined by a shuffle, every
 row of a group lands in one task, so it should be broadcast; but the number of
 groups is data, not a constant.  ``broadcast_if_small`` counts the side (cheap:
-it is small or already materialised) and broadcasts it only below a row limit,
+it is small or already materialised) and broadcasts it only below a size limit,
 leaving the shuffle join to adaptive execution beyond that.
 """
 
@@ -13,11 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+#: Numbers in all rows of a broadcast side together, about 32 MB.
+MAX_BROADCAST_VALUES = 4_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+def broadcast_if_small(df: DataFrame, values_per_row: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when all its rows together hold few enough values.
+
+    A row counts as one value for each column; give ``values_per_row`` if it holds arrays.
+    """
+    max_rows = MAX_BROADCAST_VALUES // (values_per_row or len(df.columns))
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -263,11 +263,14 @@ def customer_spend_segments(purchases: DataFrame, customers: DataFrame, k: int =
                   F.coalesce(F.sum("TransNumItems"), F.lit(0)).alias("total_items"),
                   F.coalesce(sum_cents("TransTotal"), F.lit(0)).alias("cents")))
     people = customers.where(F.col("CustID").isNotNull()).select("CustID").distinct()
+    checkpoint_root(purchases.sparkSession)
+    # Stored once, so the purchases are not summed again for each step below.
     base = (people.join(spend, "CustID", "left")
             .select("CustID",
                     F.coalesce("num_purchases", F.lit(0)).alias("num_purchases"),
                     F.coalesce("total_items", F.lit(0)).cast("long").alias("total_items"),
-                    from_cents(F.coalesce("cents", F.lit(0))).alias("total_spent")))
+                    from_cents(F.coalesce("cents", F.lit(0))).alias("total_spent"))
+            .checkpoint())
     if base.isEmpty():
         return base.select("CustID", F.lit(None).cast("int").alias("segment"), *SEGMENT_FEATURES)
     logged = base.select("*", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0)))
@@ -276,8 +279,7 @@ def customer_spend_segments(purchases: DataFrame, customers: DataFrame, k: int =
                                 outputCol="_raw").transform(logged)
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True,
                             withStd=True).fit(assembled)
-    checkpoint_root(purchases.sparkSession)
-    scaled = scaler.transform(assembled).checkpoint()
+    scaled = scaler.transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_cluster").fit(scaled)
     clustered = model.transform(scaled)
     # One row per cluster (k rows), so the unpartitioned window is over k rows only.

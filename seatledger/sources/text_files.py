@@ -1,10 +1,10 @@
-"""Reading comma-separated text files directly, and running SQL over DataFrames.
+"""Reading comma-separated text files directly.
 
 ``read_delimited_text`` is the file-based counterpart of the upload parsers: it
 reads every line of the files under ``path``, takes each file's first line as its
-header, drops lines equal to it (after trimming) and blank lines, splits at every comma with quotes meaning
-nothing, trims the fields and keeps ids as text.  Lines with too few fields go to
-quarantine.
+header, drops lines equal to it (after trimming) and blank lines, splits at every comma
+with quotes meaning nothing, trims the fields and keeps ids as text.  Lines with too few
+fields go to quarantine.
 """
 
 from __future__ import annotations
@@ -33,10 +33,3 @@ def read_delimited_text(spark: SparkSession, path: str, columns: list[str]) -> I
     return parse_plain_lines(balanced_join(lines, headers, "source_file").select(
         "source_file", F.lit(None).cast("int").alias("line_no"), "value", kind.alias("kind")),
         columns)
-
-
-def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Run ``query`` with each keyword DataFrame visible under its keyword as a view."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)

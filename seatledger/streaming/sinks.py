@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seatledger.sources.tables import path_exists
+
 MANIFEST = "_manifest"
 
 
@@ -64,14 +66,6 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the path's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def latest_part(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
     """The newest recorded attempt of the newest batch (optionally below ``before``)."""
     manifest = _manifest(spark, folder)

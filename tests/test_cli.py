@@ -29,3 +29,11 @@ def test_ingest_reports_line_counts(spark, sf001, capsys):
     assert lines["lines_read"] == (lines["lines_dropped"] + lines["lines_quarantined"]
                                    + lines["lines_kept"])
     assert report["rows"] == lines["lines_kept"]
+
+
+def test_runs_sql_over_the_tables(spark, sf001, scratch, capsys):
+    out = f"{scratch}/ids"
+    query = "SELECT DISTINCT CustID FROM customers WHERE CustID IS NOT NULL"
+    assert main(["sql", query, "--tables", sf001, "--out", out]) == 0
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert report == {"job": "sql", "rows": spark.read.parquet(out).count(), "out": out}

@@ -12,7 +12,8 @@ from seatledger.functions.timeparts import seconds_between, utc_date, utc_hour_s
 from seatledger.plans import exposure
 from seatledger.sources.synthetic import (generate_attendees, generate_customers,
                                           generate_purchases)
-from seatledger.sources.text_files import read_delimited_text, sql_over
+from seatledger.sources.tables import read_table, sql_over_tables
+from seatledger.sources.text_files import read_delimited_text
 from tests.support import assert_same_multiset, spark_rows
 
 
@@ -78,10 +79,13 @@ def test_each_file_brings_its_own_header(spark, scratch):
         ("1", "Ann"), ("1", "Ann"), ("2", "Bo"), ("2", "Bo")]
 
 
-def test_sql_over_views(spark):
-    df = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, 4.0)], "k int, v double")
-    got = sql_over(spark, "SELECT k, sum(v) AS s FROM t GROUP BY k ORDER BY k", t=df).collect()
-    assert [tuple(r) for r in got] == [(1, 5.0), (2, 4.0)]
+def test_sql_over_tables_leaves_the_session_alone(spark, sf001):
+    spark.range(3).createOrReplaceTempView("purchases")
+    got = sql_over_tables(spark, sf001, "SELECT count(TransID) AS n FROM purchases").first()
+    assert got.n == read_table(spark, sf001, "purchases").count()
+    assert spark.table("purchases").count() == 3
+    spark.catalog.dropTempView("purchases")
+    assert not spark.catalog.tableExists("customers")
 
 
 def test_column_functions(spark):
