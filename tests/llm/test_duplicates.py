@@ -128,6 +128,21 @@ def test_nearly_repeated_lines(spark):
     assert dict(left.collect())[2] == "something else"
 
 
+def test_lines_with_one_changed_word_are_found(spark):
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abcdefghijklmnop"), 6)) for _ in range(4000)]
+    rows = []
+    for length in [5, *range(8, 51)] * 3:  # made-up lines, each with a copy that differs in a word
+        line = rng.choice(words, length).tolist()
+        copy = line.copy()
+        copy[rng.integers(length)] = "change"
+        rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(copy))]
+    rows += [(1000, "colour"), (1001, "color")]
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.doc_id for row in found.collect() if row.n_removed} == {
+        doc_id for doc_id, _ in rows if doc_id % 2}
+
+
 def test_edit_distance():
     assert fuzzy_lines.edits("kitten", "sitting", 5) == 3
     assert fuzzy_lines.edits("kitten", "sitting", 2) > 2
