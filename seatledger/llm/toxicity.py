@@ -4,7 +4,8 @@ Writers hide words by swapping letters for look-alike signs, by spacing letters
 repeating them. Such spans are read as a noisy channel: every sign may stand for several
 letters or for none, and a Viterbi search picks the reading that a character language
 model, counted over all documents, finds likeliest. Words as written and as restored are
-then scored by a logistic regression over word beginnings, so that inflected forms count.
+then scored by a logistic regression over whole words and their beginnings, so that
+inflected forms count, also of words that differ from harmless ones only near their end.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ DISGUISED = re.compile(
 #: Three or more single signs with a space between each two.
 SPACED = rf"(?:^|\s)(?:\pL|{SIGN})(?: +(?:\pL|{SIGN})){{2,}}(?:$|[\s.,!?;:])"
 SPACED_OUT = re.compile(rf"(?<!\S)(?:{LETTER}|{SIGN})(?: +(?:{LETTER}|{SIGN})){{2,}}(?!\w)")
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = range(4, 11)
 WORDS_HELD = 250_000
 #: A word beginning must tell toxic from clean documents at least this well.
 LEAST_GAIN = 20.0
@@ -152,13 +153,17 @@ class Reader:
         self.known: dict[str, tuple] = {}
 
     def beginnings(self, word: str) -> tuple:
-        """The beginnings of a word as written and as restored; only wanted ones if given."""
+        """The beginnings of a word as written and as restored; only wanted ones if given.
+
+        The whole word is one of them, marked by a space at its end.
+        """
         found = self.known.get(word)
         if found is None:
             words = re.findall(rf"{LETTER}+", word)
             if DISGUISED.search(word):
                 words += self.letters.restore(word.strip(".,;:!?\"'()[]")).split()
             starts = {w[:n] for w in words for n in BEGINNINGS if len(w) >= n}
+            starts.update(w + " " for w in words)
             if self.wanted is not None:
                 starts = {self.wanted[s] for s in starts if s in self.wanted}
             found = self.known[word] = tuple(starts)
@@ -260,9 +265,11 @@ def _telling_beginnings(examples, counts, totals, most):
                 + F.when(b > 0, b * F.log(b / ((a + b) * (1 - share)))).otherwise(0))
     counted = examples.mapInArrow(run, "beginning string, toxic long, clean long").groupBy(
         "beginning").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    # Of equally telling ones, a beginning of about six letters also fits inflected forms.
     best = counted.where((a > 1) & (a / (a + b) > 2 * share)).withColumn("gain", gain).where(
         F.col("gain") >= LEAST_GAIN).orderBy(
-        F.desc("gain"), F.desc(F.length("beginning")), "beginning").limit(most)
+        F.desc("gain"), F.col("beginning").endswith(" "),
+        F.abs(F.length("beginning") - 6), "beginning").limit(most)
     return [row.beginning for row in best.collect()]
 
 

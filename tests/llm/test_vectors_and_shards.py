@@ -97,3 +97,19 @@ def test_toxic_words_are_found_in_disguise(spark):
     unlabelled = toxicity.train(rows, labels.where("false"))
     assert toxicity.drop_toxic(rows, unlabelled).count() == 600
     assert toxicity.score_documents(rows.where("false"), model).count() == 0
+
+
+def _judged(spark, texts, shown):
+    """Verdicts on ``shown`` after training on made-up ``texts`` with their labels."""
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(texts)], "doc_id long, toxic int")
+    model = toxicity.train(rows, labels)
+    new = spark.createDataFrame(list(enumerate(shown)), "doc_id long, text string")
+    found = toxicity.score_documents(new, model).orderBy("doc_id").collect()
+    return [row.predicted for row in found]
+
+
+def test_toxic_words_may_differ_from_clean_ones_near_their_end(spark):
+    texts = [(f"note {i} about the {'bramblefoul' if i % 4 == 0 else 'bramblefair'} hedge", int(i % 4 == 0))
+             for i in range(400)]
+    assert _judged(spark, texts, ["a bramblefoul", "a bramblefair", "bramblefouls"]) == [1, 0, 1]
