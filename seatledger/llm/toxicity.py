@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.llm.tables import id_and_text, read_input
+from seatledger.llm.tables import id_and_text, read_input, stored
 
 #: Letters the language model tells apart; 0 is a word border, 1 any other letter.
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüýßœ"
@@ -198,13 +198,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")), F.lit(0)) % 5 == 0
 
 
-def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
-          max_beginnings: int = 500) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000
+          ) -> ToxicityModel:
     """Fit the model on labelled documents that are not held out.
 
     The language model counts all documents. The classifier is fitted on at most
-    ``max_labelled`` labelled documents, chosen by the hash of their ids. Without labels of
-    both kinds, every document gets the same score, below one half.
+    ``max_labelled`` labelled documents, chosen by the hash of their ids; equal texts count
+    once, so copies cannot crowd out other words. Without labels of both kinds,
+    every document gets the same score, below one half.
     """
     counts = letter_counts(documents)
     sample = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()
@@ -212,12 +213,12 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
         F.max("toxic").cast("int").alias("toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     # At most max_labelled pairs of numbers, so this side is always small.
-    examples = id_and_text(documents).join(F.broadcast(sample), "doc_id").select(
-        "toxic", "text")
-    totals = Counter(dict(sample.groupBy("toxic").count().collect()))
+    examples = stored(id_and_text(documents).join(F.broadcast(sample), "doc_id").select(
+        "toxic", "text").distinct(), "labelled-texts")
+    totals = Counter(dict(examples.groupBy("toxic").count().collect()))
     if not totals[0] or not totals[1]:
         return ToxicityModel({}, -2.0, counts)
-    chosen = _telling_beginnings(examples, counts, totals, max_beginnings)
+    chosen = _telling_beginnings(examples, counts, totals)
     number = {beginning: i for i, beginning in enumerate(chosen)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,20 +229,19 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
                                    "found": pa.array(found, pa.list_(pa.int32()))})
 
     rows = examples.mapInArrow(run, "toxic int, found array<int>").collect()
-    present = np.zeros((len(rows), len(chosen)), bool)
-    for i, row in enumerate(rows):
-        present[i, row.found] = True
     toxic = np.array([row.toxic for row in rows], bool)
-    kept = covering(chosen, present, toxic)
+    found = [np.array(row.found, np.int64) for row in rows]
+    kept = covering(chosen, found, toxic)
+    present = np.array([np.isin(kept, row) for row in found], float).reshape(len(rows), -1)
     # Toxic documents tend to hold several telling words. Each word also counts as a few
     # documents that hold it alone, so that one is enough.
     alone = np.repeat(np.eye(len(kept)), 3, axis=0)
-    weights, bias = fit_logistic(np.vstack([present[:, kept].astype(float), alone]),
+    weights, bias = fit_logistic(np.vstack([present, alone]),
                                  np.concatenate([toxic, np.ones(len(alone), bool)]))
     return ToxicityModel(dict(zip([chosen[i] for i in kept], weights.tolist())), bias, counts)
 
 
-def _telling_beginnings(examples, counts, totals, most):
+def _telling_beginnings(examples, counts, totals):
     """The word beginnings that tell toxic documents best, by a likelihood-ratio test."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, seen = Reader(counts), (Counter(), Counter())
@@ -269,7 +269,7 @@ def _telling_beginnings(examples, counts, totals, most):
     best = counted.where((a > 1) & (a / (a + b) > 2 * share)).withColumn("gain", gain).where(
         F.col("gain") >= LEAST_GAIN).orderBy(
         F.desc("gain"), F.col("beginning").endswith(" "),
-        F.abs(F.length("beginning") - 6), "beginning").limit(most)
+        F.abs(F.length("beginning") - 6), "beginning")
     return [row.beginning for row in best.collect()]
 
 
@@ -280,7 +280,7 @@ def _gain(a, b, share):
                 + b * np.log(np.maximum(b, 1) / (both * (1 - share))))
 
 
-def covering(names: list[str], present: np.ndarray, toxic: np.ndarray, times: int = 4
+def covering(names: list[str], found: list[np.ndarray], toxic: np.ndarray, times: int = 4
              ) -> list[int]:
     """Features that explain the toxic documents, each judged on those left unexplained.
 
@@ -288,19 +288,24 @@ def covering(names: list[str], present: np.ndarray, toxic: np.ndarray, times: in
     came along in copies of a toxic document add nothing. Of features where one begins
     another only the better one is chosen.
     """
-    clean = present[~toxic].sum(axis=0)
-    left, kept = present[toxic], []
-    explained = np.zeros(len(left), int)
+    def in_documents(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = [found[i] for i in np.flatnonzero(which)]
+        return (np.concatenate([np.empty(0, np.int64), *rows]),
+                np.repeat(np.arange(len(rows)), [len(row) for row in rows]))
+
+    clean = np.bincount(in_documents(~toxic)[0], minlength=len(names))
+    features, owners = in_documents(toxic)
+    share, kept = toxic.mean(), []
+    explained = np.zeros(int(toxic.sum()), int)
     open_to = np.ones(len(names), bool)
-    while len(left) and open_to.any():
-        seen = left[explained < times].sum(axis=0)
-        share = len(left) / (len(left) + (~toxic).sum())
+    while open_to.any():
+        seen = np.bincount(features[explained[owners] < times], minlength=len(names))
         gain = np.where(open_to & (seen > 2 * clean), _gain(seen, clean, share), 0)
         best = int(np.argmax(gain))
         if gain[best] < LEAST_GAIN:
             break
         kept.append(best)
-        explained += left[:, best]
+        explained[owners[features == best]] += 1
         open_to &= np.array([not (n.startswith(names[best]) or names[best].startswith(n))
                              for n in names])
     return kept

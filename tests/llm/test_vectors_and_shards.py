@@ -113,3 +113,11 @@ def test_toxic_words_may_differ_from_clean_ones_near_their_end(spark):
     texts = [(f"note {i} about the {'bramblefoul' if i % 4 == 0 else 'bramblefair'} hedge", int(i % 4 == 0))
              for i in range(400)]
     assert _judged(spark, texts, ["a bramblefoul", "a bramblefair", "bramblefouls"]) == [1, 0, 1]
+
+
+def test_copies_of_one_toxic_text_hide_no_other_word(spark):
+    letters = "abcdefghijklmnop"
+    long = " ".join(f"{a}{b}{c}zzq" for a in letters for b in letters for c in letters[:4])
+    texts = [(long, 1)] * 200 + [(f"note {i} you grumblewort", 1) for i in range(60)]
+    texts += [(f"note {i} about you", 0) for i in range(600)]
+    assert _judged(spark, texts, ["such a grumblewort", "about you"]) == [1, 0]
