@@ -3,8 +3,9 @@
 Copies are combined in three steps. Each map task first combines the copies it reads;
 what is left is grouped by digest, text and a salt taken from the document id, so that
 a text held by a third of all documents is spread over ``salts`` groups; the winners of
-the salts are then combined globally. Every step groups by the normalised text itself
-and not only by its digest, so two texts with one digest would stay apart.
+the salts are then combined globally. These steps group by the normalised text itself.
+Documents are then matched with their groups by the SHA-256 digest alone, so the result
+relies on no two different texts sharing one.
 """
 
 from __future__ import annotations
