@@ -1,7 +1,7 @@
 """Find phrases whose words occur together far more often than apart.
 
-1. Tasks count all phrases of their texts in automata, one for each language and some millions
-   of words (``seatledger.llm.phrase_automata``), and store them.
+1. Tasks count all phrases of their texts in automata, one for each language and about a
+   million words (``seatledger.llm.phrase_automata``), and store them.
 2. The phrases of a language are divided into ranges of about equal size, by marks that every
    automaton sets at equal steps. A very frequent word or phrase is thus divided among several
    ranges by the words that follow. Stretches of one range are united and their counts summed.
@@ -28,9 +28,9 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 GAPS = b" \t"
 NO_LANGUAGE = "und"
 #: Texts are read in stretches of about so many bytes, and counted after so many words.
-STRETCH, WORDS_HELD = 4_000_000, 2_000_000
+STRETCH, WORDS_HELD = 2_000_000, 1_000_000
 #: Phrases between two marks, and marks in a range.
-MARK, RANGE_MARKS = 50_000, 40
+MARK, RANGE_MARKS = 50_000, 20
 LOOKUPS = 200_000
 
 
@@ -83,7 +83,8 @@ def counted_shards(documents: DataFrame, lang_col: str, text_col: str, longest:
         held, n_held = defaultdict(list), 0
 
         def flushed() -> Iterator[pa.RecordBatch]:
-            for lang, parts in held.items():
+            while held:
+                lang, parts = held.popitem()
                 words, pieces = zip(*parts)
                 # The next part begins a new piece.
                 last = np.cumsum([0, *(int(p[-1]) + 1 for p in pieces)])
@@ -107,7 +108,7 @@ def counted_shards(documents: DataFrame, lang_col: str, text_col: str, longest:
                             n_held += len(words)
                         if n_held >= words_held:
                             yield from flushed()
-                            held, n_held = defaultdict(list), 0
+                            n_held = 0
         yield from flushed()
 
     return documents.select(

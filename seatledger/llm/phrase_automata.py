@@ -86,7 +86,8 @@ class Automaton:
             keys = [state[one.parents[length]] * len(words) + number[one.codes[length]]
                     for one, state, number in zip(automata, states, numbers)]
             found, places, counts = _summed(
-                np.concatenate(keys), np.concatenate([one.counts[length] for one in automata]))
+                np.concatenate(keys),
+                np.concatenate([one.counts[length] for one in automata], dtype=np.int64))
             states = np.split(places, np.cumsum([len(key) for key in keys])[:-1])
             built._add(found, counts)
         return built
@@ -184,7 +185,7 @@ class Automaton:
         for step in range(length, -1, -1):
             rows.append(self.counts[step][places])
             places = self.parents[step][places]
-        return np.array(rows[::-1]).reshape(length + 1, -1)
+        return np.array(rows[::-1], np.int64).reshape(length + 1, -1)
 
     def look_up(self, phrases: pa.Array) -> np.ndarray:
         """How often each phrase (words joined by spaces) occurs, 0 if it is not here."""
@@ -218,5 +219,4 @@ class Automaton:
     def from_bytes(cls, data: bytes) -> Automaton:
         words, steps, codes, counts, context = pickle.loads(
             zstandard.ZstdDecompressor().decompress(data))
-        return cls(words, [np.cumsum(s, dtype=np.int64) for s in steps],
-                   [c.astype(np.int64) for c in codes], [c.astype(np.int64) for c in counts], context)
+        return cls(words, [np.cumsum(s, dtype=np.int64) for s in steps], codes, counts, context)
