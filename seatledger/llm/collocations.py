@@ -72,8 +72,10 @@ def stretches(data: np.ndarray, size: int = STRETCH) -> Iterator[np.ndarray]:
 
 
 def _marks(counted: Automaton, step: int) -> list[list[str]]:
+    """Every ``step``-th phrase, from a first one that varies, so that small automata count too."""
+    rng = np.random.default_rng([len(codes) for codes in counted.codes])
     return [phrase for length, codes in enumerate(counted.codes)
-            for phrase in counted.phrases(length, np.arange(step - 1, len(codes), step))]
+            for phrase in counted.phrases(length, np.arange(rng.integers(step), len(codes), step))]
 
 
 def counted_shards(documents: DataFrame, lang_col: str, text_col: str, longest: int,
@@ -230,9 +232,9 @@ def collocations(documents: DataFrame, lang_col: str = "lang", text_col: str = "
     others. A table without frequent phrases gives no rows.
     """
     shards = stored(counted_shards(documents, lang_col, text_col, longest, words_held, mark),
-                    "phrase-shards")
+                    "phrase-shards", large_rows=True)
     bounds = range_bounds(shards, range_marks)
-    frequent = stored(frequent_phrases(shards, bounds, least), "frequent-phrases")
+    frequent = stored(frequent_phrases(shards, bounds, least), "frequent-phrases", large_rows=True)
     cuts = stored(phrase_cuts(frequent, bounds), "phrase-cuts")
     counted = stored(with_rests_counted(cuts, frequent), "counted-cuts")
 

@@ -32,15 +32,21 @@ def ascii_lower(text: Column | str) -> Column:
         F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Parquet checks its buffers only every 100 rows, which is late when a row holds megabytes.
+LARGE_ROWS = {"parquet.block.size": 16_000_000, "parquet.enable.dictionary": False,
+              "parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1}
+
+
+def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 
     Later steps then read the files instead of repeating the work, also after an
-    executor is lost, and every one of them sees the same rows.
+    executor is lost, and every one of them sees the same rows. Say if ``large_rows`` hold
+    about a megabyte or more each.
     """
     spark = df.sparkSession
     path = job_folder(spark, name)
-    df.write.parquet(path)
+    df.write.options(**(LARGE_ROWS if large_rows else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
