@@ -14,7 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from seatledger import schemas
-from seatledger.plans import exposure, networks, quality, regression, spending, uploads
+from seatledger.plans import (exposure, histories, loyalty, networks, quality, regression, risk,
+                              spending, uploads)
 from seatledger.session import job_folder
 from seatledger.sources.csv_files import read_csv, write_csv, write_parquet
 from seatledger.sources.tables import read_table
@@ -121,6 +122,15 @@ def roster_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           _t(spark, tables_dir, "seating"))
 
 
+def exposure_call_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.exposure_call_list(_t(spark, tables_dir, "seating"),
+                                   _t(spark, tables_dir, "reports"))
+
+
+def outbreak_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.outbreak_tables(_t(spark, tables_dir, "attendees"))
+
+
 # --- purchase analytics ------------------------------------------------------------
 
 def _small(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,6 +238,43 @@ def orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      _t(spark, tables_dir, "customers"))
 
 
+# --- customers in the course of time ----------------------------------------------
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.customer_history(_t(spark, tables_dir, "customer_records"))
+
+
+def customer_at_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.customer_at_purchase(_t(spark, tables_dir, "purchases"),
+                                          _t(spark, tables_dir, "customer_records"))
+
+
+def customer_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.customer_visits(_t(spark, tables_dir, "purchases"))
+
+
+def overspend_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.overspend_dates(_small(spark, tables_dir), _t(spark, tables_dir, "customers"))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loyalty.customer_retention(_t(spark, tables_dir, "purchases"))
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Store a sketch of each day's buyers; estimate from these who bought in 7 and 30 days."""
+    out = out_dir or job_folder(spark, "daily_customers")
+    daily = loyalty.daily_customers(_t(spark, tables_dir, "purchases"))
+    write_parquet(daily, out)
+    return loyalty.rolling_active_customers(spark.read.schema(daily.schema).parquet(out))
+
+
+def next_month_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loyalty.next_month_spend_forecast(_t(spark, tables_dir, "purchases"),
+                                             _t(spark, tables_dir, "customers"))
+
+
 # --- uploads -----------------------------------------------------------------------
 
 def _ingested(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None) -> DataFrame:

@@ -46,6 +46,16 @@ UPLOAD_LINES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+CUSTOMER_RECORDS = T.StructType([T.StructField("record_id", T.LongType()), *CUSTOMERS.fields,
+                                 T.StructField("updated_at", T.TimestampType())])
+
+PURCHASE_FEED = T.StructType([
+    T.StructField("TransID", T.LongType()),
+    T.StructField("TransTotal", T.DoubleType()),
+    T.StructField("TransTime", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 TABLES = {
     "attendees": ATTENDEES,
     "seating": SEATING,
@@ -53,6 +63,8 @@ TABLES = {
     "customers": CUSTOMERS,
     "purchases": PURCHASES,
     "upload_lines": UPLOAD_LINES,
+    "customer_records": CUSTOMER_RECORDS,
+    "purchase_feed": PURCHASE_FEED,
 }
 
 ROSTER_COLUMNS = ["pi_id", "pi_name", "pi_table", "pi_test"]

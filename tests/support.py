@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = ["attendees", "seating", "reports", "customers", "purchases", "upload_lines",
-               "documents"]
+               "customer_records", "purchase_feed", "documents"]
 
 
 def data_root() -> str:
