@@ -2,9 +2,10 @@
 
 Every function here has the signature ``(spark, tables_dir)``.  Tables are read
 with their declared schemas; the work itself lives in ``seatledger.plans``.
-Jobs whose purpose includes storing a result write it to a fresh folder under the
-session's checkpoint root (see ``seatledger.session.job_folder``) and return what
-was stored, read back.
+Jobs whose purpose includes storing a result return what was stored, read back. They
+write to a fresh folder under the session's checkpoint root (see
+``seatledger.session.job_folder``) or, given an ``out_dir``, replace what an earlier run
+stored there (see ``seatledger.sources.versions``).
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from seatledger.plans import (exposure, histories, loyalty, networks, quality, r
                               spending, uploads)
 from seatledger.session import job_folder
 from seatledger.sources.csv_files import read_csv, write_csv, write_parquet
+from seatledger.sources import tables as stored_tables
 from seatledger.sources.tables import read_table
+from seatledger.sources.versions import (current_version, new_data_folder, record_version,
+                                         replace_table)
 
 log = logging.getLogger("seatledger.jobs")
 
@@ -59,9 +63,10 @@ def roster_without_tests(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Store the roster without test results as its own Parquet table; return it."""
     out = out_dir or job_folder(spark, "roster_without_tests")
-    rows = write_parquet(exposure.roster_without_tests(_t(spark, tables_dir, "attendees")), out)
+    folder, rows = replace_table(exposure.roster_without_tests(_t(spark, tables_dir, "attendees")),
+                                 out, write_parquet)
     log.info("roster_without_tests: %d rows written to %s", rows, out)
-    return spark.read.schema(schemas.SEATING).parquet(out)
+    return spark.read.schema(schemas.SEATING).parquet(folder)
 
 
 def reports_from_tests(spark: SparkSession, tables_dir: str,
@@ -69,9 +74,9 @@ def reports_from_tests(spark: SparkSession, tables_dir: str,
     """Store one positive report per sick roster row as its own Parquet table; return it."""
     out = out_dir or job_folder(spark, "reports_from_tests")
     result = exposure.reports_from_tests(_t(spark, tables_dir, "attendees"))
-    rows = write_parquet(result, out)
+    folder, rows = replace_table(result, out, write_parquet)
     log.info("reports_from_tests: %d rows written to %s", rows, out)
-    return spark.read.schema(result.schema).parquet(out)
+    return spark.read.schema(result.schema).parquet(folder)
 
 
 def sick_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,9 +145,9 @@ def _small(spark: SparkSession, tables_dir: str) -> DataFrame:
 def small_purchases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the small purchases as a CSV folder and return them as read back."""
     out = out_dir or job_folder(spark, "small_purchases")
-    rows = write_csv(_small(spark, tables_dir), out)
+    folder, rows = replace_table(_small(spark, tables_dir), out, write_csv)
     log.info("small_purchases: %d rows written to %s", rows, out)
-    return read_csv(spark, out, schemas.PURCHASES)
+    return read_csv(spark, folder, schemas.PURCHASES)
 
 
 def small_purchases_csv_round_trip(spark: SparkSession, tables_dir: str,
@@ -159,9 +164,9 @@ def cohort_spend(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Store the 18-21 cohort totals as a CSV folder and return them as read back."""
     out = out_dir or job_folder(spark, "cohort_spend")
     result = spending.cohort_spend(_small(spark, tables_dir), _t(spark, tables_dir, "customers"))
-    rows = write_csv(result, out)
+    folder, rows = replace_table(result, out, write_csv)
     log.info("cohort_spend: %d rows written to %s", rows, out)
-    return read_csv(spark, out, result.schema)
+    return read_csv(spark, folder, result.schema)
 
 
 def overspenders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,9 +233,10 @@ def distinct_purchases(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Store the de-duplicated purchases as a Parquet table and return it as read back."""
     out = out_dir or job_folder(spark, "distinct_purchases")
-    rows = write_parquet(spending.distinct_purchases(_t(spark, tables_dir, "purchases")), out)
+    folder, rows = replace_table(spending.distinct_purchases(_t(spark, tables_dir, "purchases")),
+                                 out, write_parquet)
     log.info("distinct_purchases: %d rows written to %s", rows, out)
-    return spark.read.schema(schemas.PURCHASES).parquet(out)
+    return spark.read.schema(schemas.PURCHASES).parquet(folder)
 
 
 def orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,8 +272,8 @@ def rolling_active_customers(spark: SparkSession, tables_dir: str,
     """Store a sketch of each day's buyers; estimate from these who bought in 7 and 30 days."""
     out = out_dir or job_folder(spark, "daily_customers")
     daily = loyalty.daily_customers(_t(spark, tables_dir, "purchases"))
-    write_parquet(daily, out)
-    return loyalty.rolling_active_customers(spark.read.schema(daily.schema).parquet(out))
+    folder, _ = replace_table(daily, out, write_parquet)
+    return loyalty.rolling_active_customers(spark.read.schema(daily.schema).parquet(folder))
 
 
 def next_month_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,6 +317,31 @@ def ingest_purchase_uploads(spark: SparkSession, tables_dir: str,
     return _ingested(spark, tables_dir, "ingest_purchase_uploads", out_dir)
 
 
+def merge_purchase_uploads(spark: SparkSession, tables_dir: str,
+                           table: str | None = None) -> DataFrame:
+    """Load uploaded purchases into the stored purchase table; return all of it.
+
+    ``table`` is the folder of that table. If it is new, it starts with the ``purchases``. Each
+    load adds one version with the transactions that were not there yet, so loading a file
+    again, or anew after a stop, adds nothing twice. The lines of each load are stored beside
+    it, also those in quarantine.
+    """
+    table = (table or job_folder(spark, "purchase_table")).rstrip("/")
+    if not current_version(spark, table)[0]:
+        replace_table(_t(spark, tables_dir, "purchases"), table, write_parquet)
+    version, folders = current_version(spark, table)
+    folder = new_data_folder(table)
+    loaded, counts = uploads.purchases_to_load(_t(spark, tables_dir, "upload_lines")).store(
+        folder.replace("/data-", "/lines-"))
+    current = spark.read.schema(schemas.PURCHASES).parquet(*folders)
+    added = write_parquet(uploads.new_purchases(loaded.rows, current), folder)
+    if added:
+        folders = [*folders, folder]
+        record_version(spark, table, folders, version)
+    log.info("merge_purchase_uploads: %s, %d transactions added to %s", counts, added, table)
+    return spark.read.schema(schemas.PURCHASES).parquet(*folders)
+
+
 def upload_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.upload_file_profile(_t(spark, tables_dir, "upload_lines"))
 
@@ -345,6 +376,12 @@ def customer_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.customer_latest_version(_t(spark, tables_dir, "customers"))
 
 
+def sql_over_tables(spark: SparkSession, tables_dir: str,
+                    query: str = spending.LAST_PURCHASES_SQL) -> DataFrame:
+    """Answer an SQL query over the tables; by default, when each customer last bought."""
+    return stored_tables.sql_over_tables(spark, tables_dir, query)
+
+
 # --- regression --------------------------------------------------------------------
 
 def purchase_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -240,6 +240,14 @@ FROM purchases p JOIN customers c ON p.CustID = c.CustID GROUP BY 1
 """
 
 
+#: When each customer last bought something, null if never.
+LAST_PURCHASES_SQL = """
+SELECT c.CustID, p.last_purchase FROM (SELECT DISTINCT CustID FROM customers) c
+LEFT JOIN (SELECT CustID, max(TransTime) AS last_purchase FROM purchases GROUP BY CustID) p
+ON p.CustID = c.CustID
+"""
+
+
 def top_customers_by_spend(purchases: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` customers with the highest exact spend, ranked 1..k (ties by CustID)."""
     spent = (purchases.where(F.col("CustID").isNotNull() & F.col("TransTotal").isNotNull())

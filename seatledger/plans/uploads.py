@@ -48,6 +48,26 @@ def ingest_purchase_uploads(lines: DataFrame) -> Ingested:
     return ingest_quoted(lines, PURCHASES_FILE, PURCHASE_FIELDS)
 
 
+def purchases_to_load(lines: DataFrame) -> Ingested:
+    """Like ``ingest_purchase_uploads``; lines without a TransID are quarantined as well."""
+    fields = [TypedField(f.name, f.kind, required=f.name == "TransID") for f in PURCHASE_FIELDS]
+    return ingest_quoted(lines, PURCHASES_FILE, fields)
+
+
+def new_purchases(uploaded: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The first uploaded row of each TransID that ``purchases`` lacks, without a time.
+
+    Uploads are few beside the purchases, so their ids are looked for in one scan of that
+    column, and only the ids found are compared again.
+    """
+    columns = [f.name for f in PURCHASE_FIELDS]
+    first = (uploaded.groupBy("TransID")
+             .agg(F.min_by(F.struct(*columns[1:]), F.struct("source_file", "line_no")).alias("row"))
+             .select("TransID", "row.*", F.lit(None).cast("timestamp").alias("TransTime")))
+    known = purchases.select("TransID").join(uploaded.select("TransID"), "TransID", "left_semi")
+    return first.join(known, "TransID", "left_anti")
+
+
 def _plain_sql(file_name: str, columns: list[str]) -> str:
     picks = ", ".join(f"{strip_sql(f'parts[{i + 1}]')} AS {c}" for i, c in enumerate(columns))
     return f"""

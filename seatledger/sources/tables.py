@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from seatledger import schemas
 
 
+#: Views that queries may use besides the tables: the purchases of at most 100.00.
+VIEWS = {"T1": "SELECT * FROM purchases WHERE TransTotal <= 100.0D"}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the path's Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -29,7 +33,7 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 
 
 def sql_over_tables(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
-    """The result of an SQL ``query`` in which the input tables go by their names.
+    """The result of an SQL ``query`` in which the tables and ``VIEWS`` go by their names.
 
     The names are views of a session of their own, so views of the caller's session are
     neither seen nor replaced.
@@ -39,4 +43,7 @@ def sql_over_tables(spark: SparkSession, tables_dir: str, query: str) -> DataFra
     for name in schemas.TABLES:
         if path_exists(session, table_path(tables_dir, name)):
             read_table(session, tables_dir, name).createOrReplaceTempView(name)
+    for name, view in VIEWS.items():
+        if session.catalog.tableExists("purchases"):
+            session.sql(view).createOrReplaceTempView(name)
     return session.sql(query)

@@ -192,6 +192,7 @@ def parse_plain_lines(classified: DataFrame, columns: list[str]) -> Ingested:
 class TypedField:
     name: str
     kind: str  # 'text', 'long', 'int' or 'double'
+    required: bool = False  # lines without a value go to quarantine
 
 
 def ingest_quoted(lines: DataFrame, file_name: str, fields: list[TypedField]) -> Ingested:
@@ -219,6 +220,10 @@ def parse_quoted_lines(classified: DataFrame, fields: list[TypedField]) -> Inges
             value, ok = parse_integer(raw, "long" if spec.kind == "long" else "int")
         values[spec.name] = value
         numbers_ok = numbers_ok & ok
+    missing = F.lit(False)
+    for spec in fields:
+        if spec.required:
+            missing = missing | values[spec.name].isNull()
     assessed = (classified
               .withColumn("_valid", quoting_is_valid("value"))
               .withColumn("_fields", F.when(F.col("_valid"), split_quoted("value")))
@@ -226,5 +231,6 @@ def parse_quoted_lines(classified: DataFrame, fields: list[TypedField]) -> Inges
                           F.when(F.col("kind") != F.lit(DATA), F.col("kind"))
                            .when(~F.col("_valid"), F.lit("bad quoting"))
                            .when(~numbers_ok, F.lit("bad number"))
+                           .when(missing, F.lit("missing value"))
                            .otherwise(F.lit(KEPT))))
     return _finish(assessed, values)

@@ -28,9 +28,10 @@ from pyspark.sql.types import StructType
 
 from seatledger import schemas
 from seatledger.functions.money import from_cents, sum_cents, to_cents
-from seatledger.functions.timeparts import utc_date
+from seatledger.functions.timeparts import MICROS_PER_HOUR, utc_date, utc_hour_start
 from seatledger.operators.skew import balanced_join
 from seatledger.plans import exposure, spending, uploads
+from seatledger.plans.sqltext import amount_sql, cents_sql
 from seatledger.plans.uploads import PURCHASE_FIELDS, PURCHASES_FILE
 from seatledger.session import checkpoint_root, job_folder
 from seatledger.sources.csv_files import WRITE_OPTIONS, read_csv
@@ -148,6 +149,50 @@ def stream_hourly_totals_with_watermark(spark: SparkSession, tables_dir: str) ->
     return spark.read.parquet(out)
 
 
+def late_purchases(feed: DataFrame, allowed_delay_hours: int = 2) -> DataFrame:
+    """Rows that arrived when the hour of their purchase was already closed, with that hour."""
+    hour = utc_hour_start("TransTime")
+    closed = F.unix_micros(hour) + (1 + allowed_delay_hours) * MICROS_PER_HOUR
+    return feed.where(F.unix_micros("received_at") >= closed).withColumn("hour_start", hour)
+
+
+def late_totals(late: DataFrame) -> DataFrame:
+    """What late purchases add to each hour."""
+    return (late.groupBy("hour_start")
+            .agg(F.count(F.lit(1)).alias("num_late"), sum_cents("TransTotal").alias("cents"),
+                 F.max("received_at").alias("last_received_at"))
+            .select("hour_start", "num_late", from_cents("cents").alias("late_spent"),
+                    "last_received_at"))
+
+
+LATE_PURCHASES_SQL = f"""
+WITH f AS (SELECT *, epoch_us(TransTime) // 3600000000 * 3600000000 AS hour FROM purchase_feed)
+SELECT make_timestamp(hour) AS hour_start, count(*) AS num_late,
+       {amount_sql(f"sum({cents_sql('TransTotal')})")} AS late_spent,
+       max(received_at) AS last_received_at
+FROM f WHERE epoch_us(received_at) >= hour + 3 * 3600000000 GROUP BY hour
+"""
+
+
+def start_late_purchases(feed: DataFrame, out: str, checkpoint: str, allowed_delay_hours: int = 2,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Append late purchases to a table of their own, each once.
+
+    A row's own arrival time says whether it is late, so no state is kept, and a replay after a
+    stop finds the same rows late.
+    """
+    writer = (late_purchases(feed, allowed_delay_hours).writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _trigger(writer, trigger).start(out)
+
+
+def stream_late_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _folders(spark, "stream_late_purchases")
+    _finish(start_late_purchases(_stream(spark, tables_dir, "purchase_feed"), out, ckpt))
+    schema = late_purchases(_static(spark, tables_dir, "purchase_feed")).schema
+    return late_totals(spark.read.schema(schema).parquet(out))
+
+
 # --- running results kept as snapshots ---------------------------------------------
 
 def _snapshot_sink(df: DataFrame, out: str, checkpoint: str, mode: str,
