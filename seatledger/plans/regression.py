@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.hashing import hash_fold, split_side
 from seatledger.functions.money import from_cents, sum_cents
+from seatledger.operators.least_squares import (error_metrics, fit_from_sums, fit_ols, score,
+                                                sum_columns)
+from seatledger.operators.sizing import broadcast_if_small
 from seatledger.operators.skew import balanced_join
-from seatledger.operators.least_squares import (error_metrics, fit_from_sums, fit_ols,
-                                                normal_equation_sums, score, sum_columns)
 from seatledger.plans.sqltext import md5_prefix_sql
 from seatledger.plans.spending import age_band
 from seatledger.session import checkpoint_root
@@ -108,6 +109,40 @@ def _xx(first: str, second: str):
     return F.col(first).cast("double") * F.col(second).cast("double") * F.col("m_n")
 
 
+def above_lowest(joined: DataFrame, features: list[str],
+                 keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``joined`` with the customers' features counted from the lowest value of each group.
+
+    Salaries that differ by cents would drown in the rounding of their squares; differences
+    from the lowest one do not. Also returns these values, for ``from_zero``.
+    """
+    checkpoint_root(joined.sparkSession)
+    joined = joined.checkpoint()
+    own = [f for f in features if f not in PURCHASE_SIDE]
+    lowest = joined.groupBy(*keys).agg(*[F.min(f).alias(f"low_{f}") for f in own]).checkpoint()
+    if keys:
+        joined, low = joined.join(broadcast_if_small(lowest), keys), F.col
+    else:
+        row = lowest.select(F.struct("*")).scalar()
+        low = row.getField
+    return joined.withColumns({f: F.col(f) - low(f"low_{f}") for f in own}), lowest
+
+
+def from_zero(models: DataFrame, lowest: DataFrame, keys: list[str]) -> DataFrame:
+    """Models of features counted ``above_lowest`` as models of the features themselves."""
+    columns = models.columns
+    if keys:
+        models, low = models.join(lowest, keys), F.col
+    else:
+        row = lowest.select(F.struct("*")).scalar()
+        low = row.getField
+    moved = F.col("intercept")
+    for name in lowest.columns:
+        if name not in keys:
+            moved = moved - low(name) * F.col(f"coef_{name.removeprefix('low_')}")
+    return models.select(*[moved.alias(c) if c == "intercept" else c for c in columns])
+
+
 def model_sums(joined: DataFrame, features: list[str], group_cols: list[str]) -> DataFrame:
     """Normal-equation sums over joined rows, from purchase moments joined to customers.
 
@@ -164,10 +199,12 @@ def fit_purchase_model(rows: DataFrame) -> DataFrame:
     return fit_ols(train, FEATURES, LABEL)
 
 
-def _split_sums(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+def _train_model(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """The one-row model of the training side."""
     moments = purchase_moments(purchases.withColumn("split", split_side("TransID")), "split")
     joined = moments.join(customer_features(customers), "CustID")
-    return model_sums(joined.where(F.col("split") == F.lit("train")), FEATURES, [])
+    counted, lowest = above_lowest(joined.where(F.col("split") == F.lit("train")), FEATURES, [])
+    return from_zero(fit_from_sums(model_sums(counted, FEATURES, []), FEATURES), lowest, [])
 
 
 def purchase_total_regression(purchases: DataFrame, customers: DataFrame) -> DataFrame:
@@ -178,7 +215,7 @@ def purchase_total_regression(purchases: DataFrame, customers: DataFrame) -> Dat
     """
     checkpoint_root(purchases.sparkSession)
     # One row, computed once; the test-side errors read it as a scalar subquery.
-    model = fit_from_sums(_split_sums(purchases, customers), FEATURES).checkpoint()
+    model = _train_model(purchases, customers).checkpoint()
     test = model_rows(purchases.where(split_side("TransID") == F.lit("test")), customers)
     errors = error_metrics(score(test, model, FEATURES), LABEL)
     held_out = errors.select(F.struct("n_scored", "rmse", "mae").alias("e")).scalar()
@@ -194,7 +231,7 @@ def purchase_total_regression(purchases: DataFrame, customers: DataFrame) -> Dat
 def score_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Every joined row, train and test, with its split, label and model prediction."""
     checkpoint_root(purchases.sparkSession)
-    model = fit_from_sums(_split_sums(purchases, customers), FEATURES).checkpoint()
+    model = _train_model(purchases, customers).checkpoint()
     rows = model_rows(purchases, customers).withColumn("split", split_side("TransID"))
     return score(rows, model, FEATURES).select(
         "TransID", "split", F.col(LABEL).alias("label"), "prediction")
@@ -211,7 +248,8 @@ def regression_cross_validation(purchases: DataFrame, customers: DataFrame,
     checkpoint_root(purchases.sparkSession)
     moments = purchase_moments(purchases.withColumn("fold", hash_fold("TransID", folds)), "fold")
     joined = moments.join(customer_features(customers), "CustID")
-    per_fold = model_sums(joined, FEATURES, ["fold"]).checkpoint()
+    counted, lowest = above_lowest(joined, FEATURES, [])
+    per_fold = model_sums(counted, FEATURES, ["fold"]).checkpoint()
     cols = sum_columns(FEATURES)
     totals = per_fold.select(F.struct(*[F.sum(c).alias(c) for c in cols]).alias("t")).scalar()
     # A fold without rows of its own is trained on all rows.
@@ -219,7 +257,7 @@ def regression_cross_validation(purchases: DataFrame, customers: DataFrame,
     complement = all_folds.join(per_fold, "fold", "left").select(
         "fold", *[F.coalesce(totals.getField(c) - F.coalesce(c, F.lit(0.0)), F.lit(0.0)).alias(c)
                   for c in cols]).where("n > 0")
-    models = fit_from_sums(complement, FEATURES, ["fold"])
+    models = from_zero(fit_from_sums(complement, FEATURES, ["fold"]), lowest, [])
     rows = model_rows(purchases, customers).withColumn("fold", hash_fold("TransID", folds))
     metrics = error_metrics(score(rows, models, FEATURES, ["fold"]), LABEL, ["fold"])
     return (all_folds.join(models.select("fold", "n_rows"), "fold", "left")
@@ -236,10 +274,11 @@ def regression_by_age_band(purchases: DataFrame, customers: DataFrame) -> DataFr
     """
     joined = (purchase_moments(purchases).join(customer_features(customers), "CustID")
               .withColumn("age_band", age_band()))
-    sums = model_sums(joined, BAND_FEATURES, ["age_band"])
+    counted, lowest = above_lowest(joined, BAND_FEATURES, ["age_band"])
+    sums = model_sums(counted, BAND_FEATURES, ["age_band"])
     models = fit_from_sums(sums, BAND_FEATURES, ["age_band"])
     errors = rmse_from_sums(sums, models, BAND_FEATURES, ["age_band"])
-    return (models.join(errors, "age_band", "left")
+    return (from_zero(models, lowest, ["age_band"]).join(errors, "age_band", "left")
             .select("age_band", "n_rows",
                     F.col("coef_Salary").alias("coef_salary"),
                     F.col("coef_TransNumItems").alias("coef_items"), "intercept",

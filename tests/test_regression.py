@@ -143,6 +143,27 @@ def test_any_constant_salary_gives_no_model(spark):
     assert models.where("intercept IS NOT NULL").count() == 0
 
 
+@pytest.mark.parametrize("job", ["band", "all"])
+def test_salaries_a_cent_apart_still_give_a_model(spark, job):
+    # Invented rows: totals follow salary and items exactly; ages matter only for one model.
+    purchases = spark.range(4000).select(
+        F.col("id").alias("TransID"), (F.col("id") % 40).alias("CustID"),
+        (F.col("id") % 7 + 1).cast("int").alias("TransNumItems"),
+        (3 + 2 * (F.col("id") % 7 + 1) + 5.0 * (F.col("id") % 2)).alias("TransTotal"))
+    customers = spark.range(40).select(
+        F.col("id").alias("CustID"), (F.lit(30) + F.col("id") % 9).cast("int").alias("Age"),
+        (F.when(F.col("id") % 2 == 1, 9000.01).otherwise(9000.0)).alias("Salary"))
+    if job == "band":
+        row = R.regression_by_age_band(purchases, customers).first()
+        assert row.age_band == 30 and row.rmse < 1e-3
+    else:
+        row = R.purchase_total_regression(purchases, customers).first()
+        assert abs(row.coef_age) < 1e-6 and row.rmse < 1e-3
+    assert row.coef_salary == pytest.approx(500, rel=1e-6)
+    assert row.coef_items == pytest.approx(2, rel=1e-6)
+    assert row.intercept == pytest.approx(3 - 500 * 9000, rel=1e-6)
+
+
 def test_empty_fold_is_trained_on_all_rows(spark):
     from seatledger.functions.hashing import hash_fold
     # Invented rows without any purchase in fold 3.
