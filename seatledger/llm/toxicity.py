@@ -43,7 +43,9 @@ DISGUISED = re.compile(
 SPACED = rf"(?:^|\s)(?:\pL|{SIGN})(?: +(?:\pL|{SIGN})){{2,}}(?:$|[\s.,!?;:])"
 SPACED_OUT = re.compile(rf"(?<!\S)(?:{LETTER}|{SIGN})(?: +(?:{LETTER}|{SIGN})){{2,}}(?!\w)")
 BEGINNINGS = range(4, 11)
-WORDS_HELD = 250_000
+WORDS_HELD = 100_000
+#: Texts read together, and characters and word beginnings counted together.
+TEXTS, CHARACTERS, COUNTS_HELD = 64, 1_000_000, 50_000
 #: A word beginning must tell toxic from clean documents at least this well.
 LEAST_GAIN = 20.0
 
@@ -58,6 +60,10 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TEXTS) for at in range(0, len(batch), TEXTS))
+
+
 def letter_counts(documents: DataFrame, text_col: str = "text") -> np.ndarray:
     """How often each three kinds of characters follow one another, over all documents.
 
@@ -66,13 +72,17 @@ def letter_counts(documents: DataFrame, text_col: str = "text") -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds, total = _kinds(), np.zeros(KINDS**3, np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 128):
-                text = " ".join(batch["text"].slice(at, 128).to_pylist())
-                signs = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
-                seen = kinds[np.minimum(signs, 0xFFFF)]
-                seen = seen[np.concatenate([[True], (seen[1:] > 0) | (seen[:-1] > 0)])]
-                triples = (seen[:-2] * KINDS + seen[1:-1]) * KINDS + seen[2:]
-                total += np.bincount(triples, minlength=KINDS**3)
+            for part in _parts(batch):
+                text, start = " ".join(part["text"].to_pylist()), 0
+                while start < len(text):
+                    stop = text.find(" ", start + CHARACTERS)
+                    stop = len(text) if stop < 0 else stop
+                    signs = np.frombuffer(f" {text[start:stop]} ".encode("utf-32-le"), np.uint32)
+                    seen = kinds[np.minimum(signs, 0xFFFF)]
+                    seen = seen[np.concatenate([[True], (seen[1:] > 0) | (seen[:-1] > 0)])]
+                    triples = (seen[:-2] * KINDS + seen[1:-1]) * KINDS + seen[2:]
+                    total += np.bincount(triples, minlength=KINDS**3)
+                    start = stop
         found = np.flatnonzero(total)
         yield pa.record_batch({"triple": pa.array(found.astype(np.int32)),
                                "n": pa.array(total[found])})
@@ -224,9 +234,10 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(counts, number)
         for batch in batches:
-            found = [sorted(s) for s in reader.read(batch["text"])]
-            yield pa.record_batch({"toxic": batch["toxic"],
-                                   "found": pa.array(found, pa.list_(pa.int32()))})
+            for part in _parts(batch):
+                found = [sorted(s) for s in reader.read(part["text"])]
+                yield pa.record_batch({"toxic": part["toxic"],
+                                       "found": pa.array(found, pa.list_(pa.int32()))})
 
     rows = examples.mapInArrow(run, "toxic int, found array<int>").collect()
     toxic = np.array([row.toxic for row in rows], bool)
@@ -245,19 +256,23 @@ def _telling_beginnings(examples, counts, totals):
     """The word beginnings that tell toxic documents best, by a likelihood-ratio test."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, seen = Reader(counts), (Counter(), Counter())
+
+        def counted() -> pa.RecordBatch:
+            names = sorted(seen[0].keys() | seen[1].keys())
+            return pa.record_batch({
+                "beginning": pa.array(names, pa.string()),
+                "toxic": pa.array([seen[1][n] for n in names], pa.int64()),
+                "clean": pa.array([seen[0][n] for n in names], pa.int64())})
+
         for batch in batches:
-            for toxic, found in zip(batch["toxic"].to_pylist(), reader.read(batch["text"])):
-                seen[toxic].update(found)
-        names = sorted(seen[1])
-        yield pa.record_batch({
-            "beginning": pa.array(names, pa.string()),
-            "toxic": pa.array([seen[1][n] for n in names], pa.int64()),
-            "clean": pa.array([0 for _ in names], pa.int64())})
-        names = sorted(seen[0])
-        yield pa.record_batch({
-            "beginning": pa.array(names, pa.string()),
-            "toxic": pa.array([0 for _ in names], pa.int64()),
-            "clean": pa.array([seen[0][n] for n in names], pa.int64())})
+            for part in _parts(batch):
+                for toxic, found in zip(part["toxic"].to_pylist(), reader.read(part["text"])):
+                    seen[toxic].update(found)
+                    # Spark adds the counts up, so they need not be kept until the end.
+                    if len(seen[0]) + len(seen[1]) > COUNTS_HELD:
+                        yield counted()
+                        seen = (Counter(), Counter())
+        yield counted()
 
     a, b = F.col("toxic"), F.col("clean")
     share = F.lit(totals[1] / (totals[0] + totals[1]))
@@ -344,8 +359,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         reader = Reader(model.counts, number)
         for texts in batches:
             logits = [model.bias + sum(weights[i] for i in sorted(found))
-                      for at in range(0, len(texts), 1024)
-                      for found in reader.read(texts.slice(at, 1024))]
+                      for at in range(0, len(texts), 4 * TEXTS)
+                      for found in reader.read(texts.slice(at, 4 * TEXTS))]
             yield pa.array(1 / (1 + np.exp(-np.array(logits, float))), pa.float64())
 
     return F.arrow_udf(score, "double")(F.coalesce(text, F.lit("")))
