@@ -12,9 +12,13 @@ exact answer comes from sorting suffixes, but only those that can have an equal:
    prefix hashes and binary search. Neighbours that agree over ``width`` bytes are compared
    byte by byte before they count as equal.
 
+An anchor with very many different runs is made longer before anything is sorted: its windows
+are parted by their distance from the anchor, and those at nearly the same distance have most
+of their bytes in common, which together are the new anchor. Windows that reach beyond a
+repeated passage then drop out by counting. In the last step the anchor is the whole window.
+
 Runs, and not texts, are joined and counted, with map-side counts and joins between stored
-tables that adaptive execution can split. Anchors with very many distinct runs are sorted in
-blocks, and what a block leaves unmatched is matched between blocks by digest.
+tables that adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -37,7 +41,9 @@ STRETCH = 2_000_000
 BASE = 0x9E3779B97F4A7C15
 NO_ID = -2**63
 RUNS = "anchor long, context long, id long, digest long, start long, windows int, before int"
-SPANS = "id long, digest long, start long, stop long, anchor long, window long"
+SPANS = "id long, digest long, start long, stop long"
+#: How many distances longer anchors stand for, step by step.
+NARROWER = (16, 4, 1)
 
 
 def _powers(base: int, size: int) -> np.ndarray:
@@ -194,12 +200,9 @@ class Suffixes:
 
 
 def match_windows(table: pa.Table, width: int = WIDTH) -> pa.Table:
-    """Spans of the runs in ``table`` whose windows have an equal in another run of it.
-
-    Runs of anchors dealt to several blocks also give one row for each distinct window.
-    """
+    """Spans of the runs in ``table`` whose windows have an equal in another run of it."""
     columns = {name: table[name].to_numpy() for name in (
-        "anchor", "id", "digest", "start", "windows", "before", "blocks")}
+        "anchor", "id", "digest", "start", "windows", "before")}
     pieces = table["bytes"].to_pylist()
     data = np.frombuffer(b"".join(pieces), np.uint8)
     begins = np.cumsum([0] + [len(p) for p in pieces[:-1]])
@@ -218,8 +221,6 @@ def match_windows(table: pa.Table, width: int = WIDTH) -> pa.Table:
     near = near[suffixes.equal(at[near], at[near + 1])]
     matched = np.zeros(len(data) + 1, bool)
     matched[at[near]] = matched[at[near + 1]] = True
-    leader = np.ones(len(at), bool)
-    leader[near + 1] = False
 
     position = begins[run] + nth
     hit = matched[position]
@@ -227,23 +228,37 @@ def match_windows(table: pa.Table, width: int = WIDTH) -> pa.Table:
     same_run = np.concatenate([[True], run[1:] != run[:-1], [True]])
     opens = np.flatnonzero(hit & ((edge[:-1] == 1) | same_run[:-1]))
     closes = np.flatnonzero(hit & ((edge[1:] == -1) | same_run[1:]))
-    rows = [(run[opens], nth[opens], nth[closes] + width, np.zeros(len(opens), np.int64),
-             np.zeros(len(opens), bool))]
-    if (columns["blocks"] > 1).any():
-        where = at[leader]
-        owner = np.searchsorted(begins, where, "right") - 1
-        split = columns["blocks"][owner] > 1
-        where, owner = where[split], owner[split]
-        digests = np.array([xxhash.xxh3_64_intdigest(data[p:p + width].tobytes())
-                            for p in where.tolist()], np.uint64).view(np.int64)
-        rows.append((owner, where - begins[owner], where - begins[owner] + width, digests,
-                     np.ones(len(where), bool)))
-    owner, first, last, digests, between = (np.concatenate(c) for c in zip(*rows))
+    owner = run[opens]
     return pa.table({
         "id": columns["id"][owner], "digest": columns["digest"][owner],
-        "start": columns["start"][owner] + first, "stop": columns["start"][owner] + last,
-        "anchor": columns["anchor"][owner],
-        "window": pa.array(digests, pa.int64(), mask=~between)})
+        "start": columns["start"][owner] + nth[opens],
+        "stop": columns["start"][owner] + nth[closes] + width})
+
+
+def longer_anchors(table: pa.RecordBatch, distances: int, width: int = WIDTH) -> pa.RecordBatch:
+    """The runs of ``table`` cut where the distance to the anchor passes a multiple of
+    ``distances``, each with the bytes that all windows at such distances share as its anchor."""
+    rows = []
+    for anchor, id_, digest, start, windows, before, data in zip(
+            *(table[c].to_pylist() for c in ("anchor", "id", "digest", "start", "windows",
+                                             "before", "bytes"))):
+        nth = 0
+        while nth < windows:
+            distance = before - nth
+            low = distance // distances * distances
+            count = min(distance - low + 1, windows - nth)
+            shared = data[max(0, before - low):before - low - distances + 1 + width]
+            own = data[nth:nth + count + width - 1]
+            rows.append((xxhash.xxh3_64_intdigest(shared, (anchor + low) % 2**64),
+                         xxhash.xxh3_64_intdigest(own, distance), id_, digest, start + nth, count,
+                         distance))
+            nth += count
+    columns = list(zip(*rows)) or [[]] * 7
+    hashes = [pa.array(np.array(c, np.uint64).view(np.int64)) for c in columns[:2]]
+    return pa.record_batch(
+        [*hashes, *(pa.array(c, pa.int64()) for c in columns[2:5]),
+         *(pa.array(c, pa.int32()) for c in columns[5:])],
+        names=[column.split()[0] for column in RUNS.split(", ")])
 
 
 def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -257,7 +272,27 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """Byte spans to remove: ``id, digest, start, stop``, where ``digest`` tells texts of one
     id apart. Spans may overlap."""
     texts = _texts(documents, id_col, text_col)
-    all_runs = runs(texts, width)
+    spans, contents = _repeats_by_counting(runs(texts, width), width)
+    for distances in NARROWER:
+        sizes = stored(_anchors_to_compare(contents), "anchors-to-compare")
+        spans = spans.unionByName(_repeats_by_sorting(contents.join(
+            sizes.where(F.col("runs") <= runs_per_block), "anchor"), texts, width, runs_per_block))
+        busy = sizes.where(F.col("runs") > runs_per_block)
+        if busy.isEmpty():
+            return spans
+        longer = _with_bytes(contents.join(busy, "anchor"), texts, width).mapInArrow(
+            lambda batches: (longer_anchors(batch, distances, width) for batch in batches), RUNS)
+        more, contents = _repeats_by_counting(stored(longer, "longer-anchors"), width)
+        spans = spans.unionByName(more)
+    # Anchors are whole windows now, so counting has found all repeats.
+    return spans
+
+
+def _repeats_by_counting(all_runs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of runs whose whole content repeats, and what is left to compare.
+
+    The latter has one run for each content of an anchor: ``anchor, context, n, run``.
+    """
     anchors = stored(all_runs.groupBy("anchor").agg(
         F.count("*").alias("n"),
         (F.min("context") != F.max("context")).alias("mixed")).where("n > 1").drop("n"),
@@ -265,39 +300,35 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = stored(all_runs.join(anchors, "anchor"), "shared-runs")
     end = F.col("start") + F.col("windows") + (width - 1)
     spans = shared.where("NOT mixed").select("id", "digest", "start", end.alias("stop"))
-
     mixed = shared.where("mixed").drop("mixed")
     contents = stored(mixed.groupBy("anchor", "context").agg(
         F.count("*").alias("n"),
         F.min(F.struct("id", "digest", "start", "windows", "before")).alias("run")),
         "distinct-runs")
     repeated = contents.where("n > 1").select("anchor", "context")
-    spans = spans.unionByName(mixed.join(repeated, ["anchor", "context"]).select(
-        "id", "digest", "start", end.alias("stop")))
-
-    single = stored(contents.groupBy("anchor").agg(
-        F.min("n").alias("fewest"),
-        F.ceil(F.count("*") / runs_per_block).alias("blocks")).where("fewest = 1"),
-        "anchors-to-sort")
-    open_runs = stored(contents.join(single.drop("fewest"), "anchor").select(
-        "anchor", "run.*", "blocks",
-        F.pmod("context", "blocks").alias("block")), "open-runs")
+    return spans.unionByName(mixed.join(repeated, ["anchor", "context"]).select(
+        "id", "digest", "start", end.alias("stop"))), contents
+
+
+def _anchors_to_compare(contents: DataFrame) -> DataFrame:
+    """``anchor, runs``: how many different runs the anchors have that left some unmatched."""
+    return contents.groupBy("anchor").agg(
+        F.min("n").alias("fewest"), F.count("*").alias("runs")).where("fewest = 1").drop("fewest")
+
+
+def _repeats_by_sorting(open_runs: DataFrame, texts: DataFrame, width: int,
+                        runs_per_block: int) -> DataFrame:
+    open_runs = stored(open_runs, "open-runs")
     parts = parts_for(open_runs.count(), runs_per_block)
-    found = stored(_with_bytes(open_runs, texts, width).groupBy(
-        F.pmod(F.xxhash64("anchor", "block"), F.lit(parts))).applyInArrow(
+    return stored(_with_bytes(open_runs, texts, width).groupBy(
+        F.pmod(F.xxhash64("anchor"), F.lit(parts))).applyInArrow(
         lambda table: match_windows(table, width), SPANS), "matched-windows")
-    between = found.where("window IS NOT NULL")
-    several = stored(between.groupBy("anchor", "window").count().where("count > 1")
-                     .drop("count"), "windows-between-blocks")
-    columns = ["id", "digest", "start", "stop"]
-    return spans.unionByName(found.where("window IS NULL").select(columns)).unionByName(
-        between.join(several, ["anchor", "window"]).select(columns))
 
 
 def _with_bytes(open_runs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Add to each run the bytes that its windows cover."""
-    fields = ["anchor", "start", "windows", "before", "blocks", "block"]
-    wanted = open_runs.groupBy("id", "digest").agg(
+    """The runs, each with the bytes that its windows cover."""
+    fields = ["anchor", "run.start", "run.windows", "run.before"]
+    wanted = open_runs.groupBy("run.id", "run.digest").agg(
         F.collect_list(F.struct(*fields)).alias("runs"))
     # Rows that repeat both id and text give the same bytes; one of them is enough.
     rows = texts.join(wanted, ["id", "digest"]).select(

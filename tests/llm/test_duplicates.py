@@ -1,6 +1,7 @@
 """Exact, near and passage de-duplication against plain counts over small tables."""
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -111,6 +112,27 @@ def test_repeated_passages(odd_documents, passages, runs_per_block, monkeypatch)
     assert Counter(map(tuple, substring_dedup.repeat_report(odd_documents).collect())) == wanted
 
 
+def test_spans_grow_with_the_texts_that_share_a_passage(spark):
+    # Made-up texts: one passage with other words around it each time.
+    rng = random.Random(6)
+    passage = "".join(rng.choices("abcdefgh ", k=500))
+    texts = [(i, "".join(rng.choices("klmnopqr ", k=300)) + passage
+              + "".join(rng.choices("stuvwxyz ", k=300))) for i in range(800)]
+    counts = []
+    for n in (200, 800):
+        spans = substring_dedup.repeated_spans(
+            spark.createDataFrame(texts[:n], "doc_id long, text string"), runs_per_block=50).collect()
+        reach = {}
+        for span in spans:
+            low, high = reach.get(span.id, (span.start, span.stop))
+            reach[span.id] = min(low, span.start), max(high, span.stop)
+        # A few letters beside the passage agree by chance.
+        assert reach.keys() == set(range(n))
+        assert all(290 < low <= 300 and 800 <= high < 810 for low, high in reach.values())
+        counts.append(len(spans))
+    assert counts[1] < 5 * counts[0]
+
+
 def test_passages_are_cut_from_texts(odd_documents, passages):
     rows = substring_dedup.remove_repeats(odd_documents)
     assert rows.columns == odd_documents.columns and rows.count() == len(passages)
