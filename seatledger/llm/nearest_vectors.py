@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from seatledger.llm.tables import read_input, stored
 
 KEYED = "bucket long, vector_id long, embedding array<double>"
+#: As many probes as this reach every bucket of a table with one hash.
+ALL_AXES = 2**31
 
 
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -117,6 +119,32 @@ def _compare(queries: pa.Table, candidates: pa.Table, nearest: int) -> pa.Table:
                      "score": pa.array(score, pa.float64())})
 
 
+def _search(distinct: DataFrame, wanted: DataFrame, nearest: int, tables: int, hashes: int,
+            probes: int, block: int) -> DataFrame:
+    """``query, vector, score``: the best candidates of ``wanted`` within each bucket."""
+    candidates = stored(_keyed(distinct, tables, hashes, 1), "indexed-vectors")
+    probing = stored(_keyed(wanted, tables, hashes, probes), "probing-vectors")
+
+    def blocks(keyed: DataFrame, name: str) -> DataFrame:
+        return keyed.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias(name))
+
+    sizes = stored(blocks(candidates, "mine").join(blocks(probing, "theirs"), "bucket"),
+                   "bucket-sizes")
+
+    def dealt(keyed: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        return keyed.join(sizes, "bucket").select(
+            "bucket", "vector_id", "embedding",
+            F.pmod(F.xxhash64("vector_id"), own).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    keys = ["bucket", "mine", "theirs"]
+    return dealt(probing, "theirs", "mine").groupBy(keys).cogroup(
+        dealt(candidates, "mine", "theirs").groupBy(keys)).applyInArrow(
+        lambda queries, some: _compare(queries, some, nearest + 1),
+        "query long, vector long, score double")
+
+
 def nearest_vectors(rows: DataFrame, is_query, id_col: str = "vec_id",
                     vector_col: str = "embedding", nearest: int = 20, tables: int = 10,
                     hashes: int = 1, probes: int = 12, block: int = 4096) -> DataFrame:
@@ -127,7 +155,8 @@ def nearest_vectors(rows: DataFrame, is_query, id_col: str = "vec_id",
     double precision, ties going to the smaller id. Equal vectors are searched once, under
     their smallest ids, so a vector that very many rows share costs no more than others.
     Buckets are compared in blocks of about ``block`` candidates by as many queries. A query
-    without candidates gives no rows.
+    that meets fewer than ``nearest`` candidates looks under every axis of one more table, so
+    its list is only shorter if there are no more candidates.
     """
     vectors = usable_vectors(rows, id_col, vector_col)
     by_vector = Window.partitionBy("embedding").orderBy("id")
@@ -141,34 +170,24 @@ def nearest_vectors(rows: DataFrame, is_query, id_col: str = "vec_id",
         distinct.select("embedding", "vector_id"), "embedding").select("id", "vector_id"),
         "queries")
     wanted = distinct.join(asked.select("vector_id").distinct(), "vector_id", "left_semi")
-
-    candidates = stored(_keyed(distinct, tables, hashes, 1), "indexed-vectors")
-    probing = stored(_keyed(wanted, tables, hashes, probes), "probing-vectors")
-
-    def blocks(keyed: DataFrame, name: str) -> DataFrame:
-        return keyed.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias(name))
-
-    sizes = stored(blocks(candidates, "mine").join(blocks(probing, "theirs"), "bucket"),
-                   "bucket-sizes")
-
-    def dealt(keyed: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        return keyed.join(sizes, "bucket").select(
-            "bucket", "vector_id", "embedding",
-            F.pmod(F.xxhash64("vector_id"), own).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
-
-    keys = ["bucket", "mine", "theirs"]
-    found = dealt(probing, "theirs", "mine").groupBy(keys).cogroup(
-        dealt(candidates, "mine", "theirs").groupBy(keys)).applyInArrow(
-        lambda queries, some: _compare(queries, some, nearest + 1),
-        "query long, vector long, score double")
-    found = found.groupBy("query", "vector").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vector")
-    found = found.withColumn("place", F.row_number().over(best)).where(
-        F.col("place") <= nearest + 1)
-    lists = found.join(distinct.select(F.col("vector_id").alias("vector"), "ids"), "vector")
-    ranked = asked.join(lists, F.col("vector_id") == F.col("query")).select(
+    ids = distinct.select(F.col("vector_id").alias("vector"), "ids")
+
+    def lists(found: DataFrame) -> DataFrame:
+        found = found.groupBy("query", "vector").agg(F.max("score").alias("score"))
+        return stored(found.withColumn("place", F.row_number().over(best)).where(
+            F.col("place") <= nearest + 1).join(ids, "vector"), "nearest-found")
+
+    found = lists(_search(distinct, wanted, nearest, tables, hashes, probes, block))
+    # Every query also finds itself.
+    full = found.groupBy("query").agg(F.sum(F.size("ids")).alias("met")).where(
+        F.col("met") > nearest).select(F.col("query").alias("vector_id"))
+    short = stored(wanted.join(full, "vector_id", "left_anti"), "short-of-candidates")
+    if not short.isEmpty():
+        everything = lists(_search(distinct, short, nearest, 1, 1, ALL_AXES, block))
+        found = found.join(short.select(F.col("vector_id").alias("query")), "query",
+                           "left_anti").unionByName(everything)
+    ranked = asked.join(found, F.col("vector_id") == F.col("query")).select(
         F.col("id").alias("query_id"), "score", F.explode("ids").alias("vec_id")).where(
         "query_id <> vec_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

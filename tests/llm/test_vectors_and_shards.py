@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from seatledger.llm import chat_format, nearest_vectors, shard_tree, toxicity
@@ -34,6 +35,18 @@ def test_vector_search_finds_most_true_neighbours(spark):
     assert nearest_vectors.nearest_vectors(table.where("false"), F.col("id") >= 0).count() == 0
 
 
+@pytest.mark.parametrize("count", [1, 2, 21, 40])
+def test_small_tables_give_full_lists(spark, count):
+    vectors = np.random.default_rng(count).normal(size=(count, 64))
+    # Further columns may carry the names that the search uses itself.
+    table = spark.createDataFrame(
+        [(i, v.tolist(), "x", 1.5) for i, v in enumerate(vectors)],
+        "vec_id long, embedding array<double>, bucket string, score double")
+    found = nearest_vectors.nearest_vectors(table, F.col("id") % 7 == 0).collect()
+    sizes = Counter(row.query_id for row in found)
+    assert sizes == {i: min(20, count - 1) for i in range(0, count, 7) if count > 1}
+
+
 def test_growing_moves_rows_only_to_the_new_shard(odd_documents, passages, no_documents):
     def assign(documents):
         return shard_tree.assign_shards(documents, shard_tree.EIGHT_SHARDS,
