@@ -165,6 +165,46 @@ def test_lines_with_one_changed_word_are_found(spark):
         doc_id for doc_id, _ in rows if doc_id % 2}
 
 
+def _plain_edits(one, other):
+    row = list(range(len(other) + 1))
+    for i, sign in enumerate(one, 1):
+        left = row
+        row = [i]
+        for j, mine in enumerate(other, 1):
+            row.append(min(left[j] + 1, row[-1] + 1, left[j - 1] + (sign != mine)))
+    return row[-1]
+
+
+def test_lines_with_scattered_typing_errors_are_found(spark):
+    # Made-up lines; each copy has one letter changed in every third or fourth word.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(2000)]
+    rows = []
+    for number in range(200):
+        line = rng.choices(words, k=rng.randint(12, 60))
+        copy = [word[:1] + "z" + word[2:] if i % (3 + number % 2) == 0 else word
+                for i, word in enumerate(line)]
+        rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(copy))]
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    removed = {row.doc_id for row in found.collect() if row.n_removed}
+    assert all(doc_id % 2 for doc_id in removed) and len(removed) >= 180
+
+
+def test_many_edit_distances_at_once():
+    rng = random.Random(1)
+    ones = ["".join(rng.choices("abcé漢 ", k=rng.randint(65, 128))) for _ in range(40)]
+    others = []
+    for line in ones:
+        for _ in range(rng.randint(0, 60)):
+            at = rng.randrange(len(line))
+            line = line[:at] + "".join(rng.choices("abcé漢 ", k=rng.randint(0, 2))) + line[at + 1:]
+        others.append(line)
+    plain = np.array([_plain_edits(a, b) for a, b in zip(ones, others)])
+    for most in (500, 20):
+        found = fuzzy_lines.many_edits(ones, others, np.full(40, most))
+        assert (np.minimum(found, most + 1) == np.minimum(plain, most + 1)).all()
+
+
 def test_edit_distance():
     assert fuzzy_lines.edits("kitten", "sitting", 5) == 3
     assert fuzzy_lines.edits("kitten", "sitting", 2) > 2
