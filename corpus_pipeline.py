@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents for the next one, which
 are written to shared storage and read again in between. ``sf_dir`` is the folder of the
-input tables; the first stage reads its labels there.
+input tables; the first stage reads its labels there. A missing text counts as an empty one,
+rows that repeat an id are kept or dropped by their own texts, and empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -36,8 +37,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes and more that still occur more than once."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut passages of 200 bytes and more that still occur more than once.
+
+    Documents without any text left are dropped.
+    """
+    return remove_repeats(docs).where("text <> ''").withColumn(
+        "n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
