@@ -107,13 +107,16 @@ def slices(texts: pa.Array, chars: int = CHARS_AT_ONCE) -> Iterator[tuple[int, i
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text",
+                 chars_at_once: int = CHARS_AT_ONCE) -> DataFrame:
     """Every document's ids with a closing 0, cut into pieces of at most ``capacity``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        # Spark reuses Python workers, which may still hold the memory of earlier tasks.
+        pa.default_memory_pool().release_unused()
         encoder = WordEncoder(tokenizer_path)
         for batch in batches:
-            for first, last in slices(batch["text"]):
+            for first, last in slices(batch["text"], chars_at_once):
                 ids, starts = encoder.encode(batch["text"][first:last])
                 rows = []
                 for doc_id, a, b in zip(batch["doc_id"][first:last].to_pylist(),
@@ -244,16 +247,18 @@ def _migrate(state: DataFrame, islands: int) -> DataFrame:
 
 def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 2048,
          id_col: str = "doc_id", text_col: str = "text", block_pieces: int = 4096,
-         islands: int = 2, epochs: int = 2, population: int = 4, generations: int = 8
-         ) -> DataFrame:
+         islands: int = 2, epochs: int = 2, population: int = 4, generations: int = 8,
+         chars_at_once: int = CHARS_AT_ONCE) -> DataFrame:
     """One row per piece of a document with its sequence and its place there.
 
     Columns: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. A document
     is its token ids followed by id 0, so an empty or null text is the single id 0. Rows
     that repeat an id are packed as documents of their own. ``ids_crc32`` is taken over the
-    piece's ids as little-endian unsigned 32-bit numbers. An empty table gives no rows.
+    piece's ids as little-endian unsigned 32-bit numbers. An empty table gives no rows. A
+    task encodes about ``chars_at_once`` bytes of text at a time; fewer need less memory.
     """
-    pieces = stored(token_pieces(documents, tokenizer_path, capacity, id_col, text_col)
+    pieces = stored(token_pieces(documents, tokenizer_path, capacity, id_col, text_col,
+                                 chars_at_once)
                     .withColumn("row", F.monotonically_increasing_id()), "token-pieces")
     loose = pieces.where(F.col("length") < capacity)
     blocks = parts_for(loose.count(), block_pieces)
