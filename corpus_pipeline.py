@@ -47,7 +47,8 @@ def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise what is left and pack it into sequences of 2048 tokens."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                chars_at_once=2_000_000)
 
 
 STAGES = [
