@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -190,6 +191,24 @@ def test_lines_with_scattered_typing_errors_are_found(spark):
     assert all(doc_id % 2 for doc_id in removed) and len(removed) >= 180
 
 
+def _shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    files = blocks.diskBlockManager().getAllFiles().mkString("\n").split("\n")
+    return {name for name in files if "shuffle_" in name}
+
+
+def test_searching_similar_lines_leaves_no_shuffle_files(spark):
+    rows = [(i, f"a made-up line of words and then number {i}\nsecond line {i % 7}")
+            for i in range(50)]
+    before = _shuffle_files(spark)
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    end = time.monotonic() + 20
+    while (left := _shuffle_files(spark) - before) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left
+    assert found.count() == 50
+
+
 def test_many_edit_distances_at_once():
     rng = random.Random(1)
     ones = ["".join(rng.choices("abcé漢 ", k=rng.randint(65, 128))) for _ in range(40)]
