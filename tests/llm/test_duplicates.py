@@ -224,6 +224,26 @@ def test_many_edit_distances_at_once():
         assert (np.minimum(found, most + 1) == np.minimum(plain, most + 1)).all()
 
 
+def test_unlike_lines_are_told_apart_without_counting_all_edits(monkeypatch):
+    # Made-up lines: 100 pairs with few edits and 100 unlike ones of about the same length.
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("etaoinshr é漢", k=rng.randint(300, 900))) for _ in range(100)]
+    for line in texts[:100]:
+        for _ in range(len(line) // 12):
+            at = rng.randrange(len(line))
+            line = line[:at] + "".join(rng.choices("etaoin", k=rng.randint(0, 2))) + line[at + 1:]
+        texts.append(line)
+    texts += ["".join(rng.choices("etaoinshr é漢", k=len(line))) for line in texts[:100]]
+    a, b = np.tile(np.arange(100), 2), np.arange(100, 300)
+    most = np.array([len(texts[i]) // 5 for i in a])
+    counted, many_edits = [], fuzzy_lines.many_edits
+    monkeypatch.setattr(fuzzy_lines, "many_edits", lambda ones, others, most: (
+        counted.extend(ones), many_edits(ones, others, most))[1])
+    found = fuzzy_lines.are_similar(texts, a, b, most)
+    assert found.tolist() == [True] * 100 + [False] * 100
+    assert len(counted) <= 100
+
+
 def test_edit_distance():
     assert fuzzy_lines.edits("kitten", "sitting", 5) == 3
     assert fuzzy_lines.edits("kitten", "sitting", 2) > 2
